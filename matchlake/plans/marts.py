@@ -24,6 +24,14 @@ MART_SOURCES = {
     "player_statistics": ("goals_assists", "cards"),
 }
 
+# In a view, these gold tables stand in for the statements that compute them.
+_STORED_AS = {
+    "silver_match_score": "match_score",
+    "silver_team_info": "team_info",
+    "gold_goals_assists": "goals_assists",
+    "gold_cards": "cards",
+}
+
 LEADERS_SCORERS = """
     SELECT leader.competition_id, leader.season, leader.team, leader.points,
            player.player_id, player.player_last_name, player.goals, player.assists
@@ -43,8 +51,8 @@ def publish_mart(warehouse: Warehouse, mart: str, as_view: bool = False) -> Data
     """
     sources = MART_SOURCES[mart]
     if as_view:
-        tables = {name: warehouse.gold.sql_name(name) for name in sources}
-        warehouse.analytics.define(mart, statement(mart, **tables))
+        tables = {name: warehouse.gold.sql_name(table) for name, table in _STORED_AS.items()}
+        warehouse.analytics.define(mart, statement(f"{mart}_mart", **tables))
     elif mart == "league_table":
         warehouse.analytics.store(mart, standings.league_table(*map(warehouse.gold.read, sources)))
     else:

@@ -23,6 +23,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def names_matching(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The names directly inside ``folder`` that end in ``suffix``, without that ending."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = sorted(entry.getPath().getName() for entry in entries)
+    return [name.removesuffix(suffix) for name in names if name.endswith(suffix)]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme."""
     file_system, location = locate(spark, path)

@@ -6,9 +6,13 @@ for the relation that ``name.sql`` computes.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
-_PACKAGES = ("matchlake.plans", "matchlake.streaming")
+
+def statement_names() -> set[str]:
+    """The names of all statements."""
+    return set(_texts())
 
 
 def statement(name: str, **relations: str) -> str:
@@ -17,8 +21,13 @@ def statement(name: str, **relations: str) -> str:
     def relation(found: re.Match) -> str:
         return relations.get(found[1]) or f"(\n{statement(found[1], **relations)})"
 
-    for package in _PACKAGES:
-        file = files(package) / "sql" / f"{name}.sql"
-        if file.is_file():
-            return re.sub(r"\$\{(\w+)\}", relation, file.read_text(encoding="utf-8"))
-    raise KeyError(f"no SQL statement named {name!r}")
+    return re.sub(r"\$\{(\w+)\}", relation, _texts()[name])
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for package in ("matchlake.plans", "matchlake.streaming")
+        for file in (files(package) / "sql").iterdir()
+    }
