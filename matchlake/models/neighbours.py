@@ -35,9 +35,10 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int) -> DataFr
         .withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
         .select("neighbour", "other", cell.alias("cell"))
     )
+    # Both sides are exploded and so larger than Spark thinks; the hint rules out a broadcast.
     within_radius = (
         _touched_cells(spread(searches), dimensions)
-        .join(residents, "cell")
+        .join(residents.hint("merge"), "cell")
         .withColumn("distance", _distance(F.col("position"), F.col("other"), dimensions))
         .where(F.col("distance") <= F.col("radius"))
     )

@@ -16,7 +16,8 @@ class Lookup:
     Adaptive execution already splits keys that are frequent among the incoming rows. It cannot split
     a key that is frequent in the table, such as a common surname or the placeholder id, and it does
     not see how much output such a key makes. So keys with more than ``fan_out`` table rows are dealt
-    into chunks that are joined separately. Without any, this is a plain join.
+    into chunks that are joined separately. Without any, or for a table so small that the rows are
+    not shuffled at all, this is a plain join.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], fan_out: int = 256):
@@ -25,7 +26,8 @@ class Lookup:
         crowded = self.table.groupBy(*keys).count().where(F.col("count") > fan_out)
         chunks = F.least(F.ceil(F.col("count") / fan_out), F.lit(MAX_CHUNKS_PER_KEY))
         crowded = crowded.select(*keys, chunks.alias("_chunks"))
-        self.crowded = None if crowded.isEmpty() else materialize(crowded)
+        plain = _will_be_broadcast(self.table) or crowded.isEmpty()
+        self.crowded = None if plain else materialize(crowded)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's other columns."""
@@ -53,3 +55,9 @@ class Lookup:
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
             .drop("_chunks", "_chunk", "_copies", "_copy")
         )
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's limit for broadcast joins."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

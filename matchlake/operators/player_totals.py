@@ -58,28 +58,13 @@ def surname_tallies(documents: DataFrame) -> DataFrame:
 def player_statistics(totals: DataFrame) -> DataFrame:
     """The player mart: each listing's scoring beside the cards of the same player's listings.
 
-    Two listings are the same player if they share the id and either part of the name. Everybody
-    without a photo shares one id, so each name part is made a join key; comparing all listings of
-    that id with each other would be quadratic.
+    Two listings are the same player if they share the id and either part of the name. Most ids have
+    a single listing, whose totals are its mart row as they stand.
     """
-    totals = materialize(totals).withColumn("listing", F.struct(*LISTING))
-
-    def by_name_part(kinds: Sequence[str], role: str) -> DataFrame:
-        parts = F.posexplode(F.array("first_name", "player_last_name")).alias("part", "name")
-        active = totals.where(F.greatest(*kinds) > 0)
-        return active.select(*SCOPE, "player_id", parts, F.col("listing").alias(role), *kinds)
-
-    scorer, booked = F.col("scorer"), F.col("booked")
-    met_by_first_name = (scorer.first_name == booked.first_name).eqNullSafe(True)
-    pairs = (
-        by_name_part(_SCORING, "scorer")
-        .join(by_name_part(_DISCIPLINE, "booked"), [*SCOPE, "player_id", "part", "name"])
-        .where((F.col("part") == 0) | ~met_by_first_name)
-    )
-    paired = pairs.select(F.explode(F.array(scorer, booked)).alias("listing")).distinct()
-    alone = totals.join(paired, "listing", "left_anti").drop("listing")
-    merged = (F.coalesce(scorer[name], booked[name]).alias(name) for name in LISTING)
-    return pairs.select(*merged, *EVENT_KINDS).unionByName(alone)
+    totals, player = materialize(totals), [*SCOPE, "player_id"]
+    relisted = totals.groupBy(*player).count().where(F.col("count") > 1)
+    paired = _pair_listings(materialize(totals.join(relisted, player, "left_semi")))
+    return totals.join(relisted, player, "left_anti").unionByName(paired)
 
 
 def totals_by_player_id(matches: DataFrame, player_info: DataFrame) -> DataFrame:
@@ -128,5 +113,29 @@ def career_totals(matches: DataFrame, players: DataFrame) -> DataFrame:
     return careers.where(F.col("appearances") > 0)
 
 
+def _pair_listings(totals: DataFrame) -> DataFrame:
+    """Everybody without a photo shares one id, and comparing all of its listings with each other
+    would be quadratic. So each part of the name becomes a join key of its own.
+    """
+    totals = totals.withColumn("listing", F.struct(*LISTING))
+
+    def by_name_part(kinds: Sequence[str], role: str) -> DataFrame:
+        parts = F.posexplode(F.array("first_name", "player_last_name")).alias("part", "name")
+        active = totals.where(F.greatest(*kinds) > 0)
+        return active.select(*SCOPE, "player_id", parts, F.col("listing").alias(role), *kinds)
+
+    scorer, booked = F.col("scorer"), F.col("booked")
+    met_by_first_name = (scorer.first_name == booked.first_name).eqNullSafe(True)
+    pairs = (
+        by_name_part(_SCORING, "scorer")
+        .join(by_name_part(_DISCIPLINE, "booked"), [*SCOPE, "player_id", "part", "name"])
+        .where((F.col("part") == 0) | ~met_by_first_name)
+    )
+    paired = pairs.select(F.explode(F.array(scorer, booked)).alias("listing")).distinct()
+    alone = totals.join(paired, "listing", "left_anti").drop("listing")
+    merged = (F.coalesce(scorer[name], booked[name]).alias(name) for name in LISTING)
+    return pairs.select(*merged, *EVENT_KINDS).unionByName(alone)
+
+
 def _kind_counts() -> list[Column]:
     return [F.count_if(F.col("kind") == kind).alias(kind) for kind in EVENT_KINDS]

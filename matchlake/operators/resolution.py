@@ -46,9 +46,10 @@ def credit_by_lineup(matches: DataFrame, players: DataFrame) -> DataFrame:
     the work does not grow with the number of namesakes in a league.
     """
     lineups = fielded(matches, F.col("id").alias("match_id"), _event_names().alias("mentioned"))
+    # Spark underrates the size of exploded rows. Staying an outer join rules out their broadcast.
     candidates = (
-        lineups.join(_surnames(players).distinct(), [*SCOPE, "player_id"])
-        .where(F.array_contains("mentioned", F.col("name")))
+        lineups.join(_surnames(players).distinct(), [*SCOPE, "player_id"], "left")
+        .where(F.array_contains("mentioned", F.col("name")).eqNullSafe(True))
         .groupBy("match_id", "name")
         .agg(F.count("*").cast("int").alias("candidates"), F.min("player_id").alias("player_id"))
     )
@@ -76,21 +77,21 @@ def propose_name_repairs(
     Only players fielded in a match that shows the name are compared with it.
     """
     name_key = [*SCOPE, "name"]
-    mentions = documents.select(*SCOPE, "startings", "subs", F.explode(_event_names()).alias("name"))
+    mentions = documents.withColumn("name", F.explode(_event_names()))
     names = mentions.select(*name_key).dropna().distinct()
     unmatched = names.join(_surnames(players).select(*name_key).distinct(), name_key, "left_anti")
     unmatched = materialize(unmatched.withColumn("core", name_core(F.col("name"))))
 
-    candidates = fielded(mentions.join(unmatched, name_key), "name", "core").distinct()
-    squads = players.select(*SCOPE, "player_id", F.col("name").alias("player_name")).distinct()
+    squads = players.select(*SCOPE, "player_id", name_core(F.col("name")).alias("player_core"))
     distance = F.levenshtein("core", "player_core")
+    close = F.when(distance <= max_distance, F.struct(distance.alias("distance"), "player_id"))
     closest = (
-        candidates.join(
-            squads.withColumn("player_core", name_core(F.col("player_name"))), [*SCOPE, "player_id"]
-        )
-        .where(distance <= max_distance)
+        fielded(mentions.join(unmatched, name_key), "name", "core")
+        .join(squads.distinct(), [*SCOPE, "player_id"], "left")
+        .select(*name_key, close.alias("best"))
+        .dropna()
         .groupBy(*name_key)
-        .agg(F.min(F.struct(distance.alias("distance"), "player_id")).alias("best"))
+        .agg(F.min("best").alias("best"))
     )
     repairs = unmatched.join(closest, name_key, "left")
     return repairs.select(*name_key, "best.player_id", "best.distance")

@@ -121,6 +121,12 @@ class ParquetTable:
         others = nearby.join(groups, keys, "left_anti")
         return self._rewrite_partitions(combine(stored.unionByName(changes)), others, partitions)
 
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> WriteReport:
+        """Replace the stored rows by a transformation of them, in well-sized files."""
+        stored = self.current_rows()
+        nothing_else = self._conform(self._no_rows())
+        return self._rewrite_partitions(transform(stored), nothing_else, self._partitions_of(stored))
+
     def _rewrite_partitions(
         self, rows: DataFrame, others: DataFrame, partitions: set[str]
     ) -> WriteReport:

@@ -31,7 +31,7 @@ def stream_standings(
     crawls = as_first_crawls(feed.stream("match_docs"))
     crawls = crawls.unionByName(as_recrawls(feed.stream("match_recrawls")))
     standings = live_standings(feed.lake)
-    feed.for_each_batch(crawls.select(*standings.matches.schema.names), standings.apply)
+    feed.for_each_batch(crawls.select(standings.columns), standings.apply)
     return standings.read()
 
 
@@ -42,7 +42,7 @@ def stream_player_statistics(
     feed = Feed(spark, "player_statistics", data_dir, out_dir, interval)
     crawls = as_first_crawls(feed.stream("match_docs"))
     totals = live_player_totals(feed.lake, facts.player_info(feed.inputs["players"]))
-    feed.for_each_batch(crawls.select(*totals.matches.schema.names), totals.apply)
+    feed.for_each_batch(crawls.select(totals.columns), totals.apply)
     return totals.read()
 
 

@@ -139,6 +139,11 @@ def test_standings_refresh_survives_a_stop_and_spares_other_seasons(
     assert_same_rows(standings.read().select("competition_id", "team_id", "points"), expected)
     assert untouched and set(tmp_path.glob("**/season=2020/**/*.parquet")) == untouched
 
+    assert standings.compact().row_count == 5
+    standings.apply(as_recrawls(table(spark, "match_recrawls", [match("late", "3", "5")])))
+    expected[2] = (7, "3", 6)
+    assert_same_rows(standings.read().select("competition_id", "team_id", "points"), expected)
+
 
 @pytest.mark.parametrize(
     "job",
