@@ -22,6 +22,7 @@ from matchlake.extraction.match_tabs import (
 from matchlake.extraction.rejects import Extracted, as_rejects
 from matchlake.functions.lists import or_empty
 from matchlake.functions.urls import link_id
+from matchlake.operators.joins import skew_safe_join
 from matchlake.runtime import materialize, run_together
 from matchlake.schemas import EVENT_KINDS, SCOPE, SIDES
 
@@ -45,7 +46,7 @@ def match_documents(fixture_pages: DataFrame, match_pages: DataFrame) -> Extract
         readable = or_empty(readable_events(F.col("events"), kind))
         return F.transform(readable, lambda event: event.dropFields("kind", "side", "text"))
 
-    documents = fixtures.rows.join(gather_parts(tabs, *parts), "link", "left").select(
+    documents = skew_safe_join(fixtures.rows, gather_parts(tabs, *parts), ["link"], "left").select(
         *fixtures.rows.drop("link").columns,
         *(events(kind).alias(kind) for kind in EVENT_KINDS),
         or_empty("lineups.starting.id").alias("startings"),
@@ -61,7 +62,7 @@ def documents_by_side(fixture_pages: DataFrame, match_pages: DataFrame) -> DataF
     """A document per fixture card that keeps home and away apart, from all four tabs."""
     fixtures = fixtures_by_short_name(read_fixture_lists(fixture_pages))
     sides = (F.struct(F.col(side).alias("name"), *_side(side)).alias(side) for side in SIDES)
-    return fixtures.join(_all_tabs(match_pages), "link", "left").select(
+    return skew_safe_join(fixtures, _all_tabs(match_pages), ["link"], "left").select(
         *SCOPE,
         F.col("id").alias("match_id"),
         *sides,

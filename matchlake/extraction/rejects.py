@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.extraction.markup import Selector
 from matchlake.extraction.selectors import IS_BLANK, extract, holds
+from matchlake.operators.joins import skew_safe_join
 from matchlake.runtime import materialize
 from matchlake.schemas import SCOPE
 
@@ -54,8 +55,7 @@ def rejected_pages(judged: DataFrame) -> DataFrame:
     good = judged.where(F.col("reason").isNull())
     last_good = good.groupBy("source", "url").agg(F.max(fetch).alias("last_good"))
     recovered = F.coalesce(F.col("last_good") > fetch, F.lit(False))
-    return (
-        judged.where(F.col("reason").isNotNull())
-        .join(last_good, ["source", "url"], "left")
-        .select("source", "page_id", "url", "reason", recovered.alias("recovered"), "html")
+    rejected = judged.where(F.col("reason").isNotNull())
+    return skew_safe_join(rejected, last_good, ["source", "url"], "left").select(
+        "source", "page_id", "url", "reason", recovered.alias("recovered"), "html"
     )

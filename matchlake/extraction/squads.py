@@ -15,6 +15,7 @@ from matchlake.extraction.selectors import (
     record,
 )
 from matchlake.functions.urls import image_id, query_parameter, resized_image, site_url
+from matchlake.operators.joins import skew_safe_join
 from matchlake.operators.versions import latest_pages
 from matchlake.schemas import SCOPE
 
@@ -84,4 +85,4 @@ def player_profiles(player_pages: DataFrame) -> DataFrame:
 
 def with_profiles(entries: DataFrame, profiles: DataFrame, how: str = "left") -> DataFrame:
     """Squad entries with their profiles. ``how="inner"`` drops entries that have none."""
-    return entries.join(profiles, "profile_url", how).drop("profile_url")
+    return skew_safe_join(entries, profiles, ["profile_url"], how).drop("profile_url")

@@ -3,12 +3,14 @@
 Each pass is stored in shared storage, which cuts the lineage and survives the loss of executors.
 """
 
-from itertools import count
+from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.operators.joins import skew_safe_join
 from matchlake.runtime import ScratchTable, materialize
 
 LINKS_PER_CHUNK = 100_000
@@ -18,48 +20,43 @@ STEPS_PER_PASS = 8
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that an edge (``source``, ``target``) ties to another.
 
-    A component is named after an arbitrary member. In every pass each node merges into its neighbour
-    of lowest hash, so even a long chain takes only logarithmically many passes, on ever fewer edges.
+    A component is named after an arbitrary member. In every pass each node merges into the node of
+    lowest hash within two steps (local contraction). That ends stars and cliques at once, and takes
+    logarithmically many passes, on ever fewer edges, even for a long chain.
     """
-    source, target = F.col("source"), F.col("target")
-    merges = []
-    for attempt in count():
-        edges = materialize(
-            edges.where(source != target)
-            .select(F.least(source, target).alias("source"), F.greatest(source, target).alias("target"))
-            .distinct()
-        )
-        if merges and edges.isEmpty():
-            break
-        ranked = (F.struct(F.xxhash64(end, F.lit(attempt)), end.alias("id")) for end in (source, target))
-        leaders = materialize(
-            edges.select(F.explode(F.array(source, target)).alias("node"), F.least(*ranked).alias("best"))
-            .groupBy("node")
-            .agg(F.min("best").id.alias("component"))
-        )
+    neighbours, merges = _neighbours(edges), []
+    while not merges or not neighbours.isEmpty():
+        leaders = _leaders(neighbours, seed=len(merges))
         merges.append(leaders)
-        for end in ("source", "target"):
-            edges = edges.join(leaders.withColumnRenamed("node", end), end)
-            edges = edges.drop(end).withColumnRenamed("component", end)
+        contracted = neighbours.join(leaders.toDF("node", "source"), "node")
+        neighbours = _neighbours(contracted.join(leaders.toDF("neighbour", "target"), "neighbour"))
 
     components = merges.pop()
     for earlier in reversed(merges):
-        merged = earlier.join(components.toDF("component", "merged_into"), "component", "left")
-        components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        merged = earlier.join(components.toDF("component", "later"), "component", "left")
+        components = merged.select("node", F.coalesce("later", "component").alias("component"))
     return components
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    is_relay: Callable[[Column], Column] = lambda node: F.lit(False),
+) -> DataFrame:
     """The PageRank ``score`` of each ``node`` of the edges (``source``, ``target``, ``weight``).
 
+    A relay has no score and passes on all it gets, which ties many nodes to many with few edges.
     Spreading the score of dead ends evenly only rescales the solution, so it is left to the final
     normalisation.
     """
+    edges = materialize(edges)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = edges.join(outgoing, "source").select("source", "target", share)
+    passed_on = F.when(is_relay(F.col("source")), 1.0).otherwise(damping)
+    share = (passed_on * F.col("weight") / F.col("outgoing")).alias("share")
+    links = skew_safe_join(edges, outgoing, ["source"]).select("source", "target", share)
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    values = steady_state(nodes.withColumn("base", F.lit(1.0)), links)
+    ranked = ~is_relay(F.col("node"))
+    values = steady_state(nodes.withColumn("base", ranked.cast("double")), links).where(ranked)
     total = values.agg(F.sum("value")).scalar()
     return values.select("node", (F.col("value") / total).alias("score"))
 
@@ -69,71 +66,85 @@ def steady_state(
 ) -> DataFrame:
     """Solve ``value[target] = base[target] + sum(share * value[source])`` for every ``node``.
 
-    A source's shares must sum to less than 1. Each pass pushes the remaining error along the links
+    Whatever is passed along the links must fade. Each pass pushes the remaining error along them
     several times and then takes the combination of those steps that cancels most of it (restarted
     GMRES). That needs far fewer shuffles than plain iteration, which remains the fallback.
     """
     links = _chunked_links(nodes, links)
-    steps = [F.col(f"step_{i}") for i in range(STEPS_PER_PASS + 1)]
-    drops = [before - after for before, after in zip(steps, steps[1:])]
-    state = links.where("own").select(F.col("source").alias("node"), "chunks").join(nodes, "node")
-    state = state.select("node", "chunks", F.lit(0.0).alias("value"), F.col("base").alias("step_0"))
-    stored = None
+    state = links.where("own").selectExpr("source", "chunks", "0D AS value", "base AS step_0")
+    links, stored = links.drop("chunks", "base"), None
     for _ in range(max_passes):
         for step in range(STEPS_PER_PASS):
             state = _push(state, links, step)
         previous, stored = stored, ScratchTable(state)
         if previous:
             previous.discard()
-
-        options = [_least_squares(stored.rows, drops, steps[0]), [1.0] * STEPS_PER_PASS]
-        errors = [steps[0] - _combination(weights, drops) for weights in options]
-        sizes = (F.array(F.sum(F.abs(error)), F.max(F.abs(error))) for error in errors)
-        sizes = [[size or 0.0 for size in pair] for pair in stored.rows.agg(*sizes).first()]
-        best = sizes.index(min(sizes))
-        value = F.col("value") + _combination(options[best], steps)
-        state = stored.rows.select("node", "chunks", value.alias("value"), errors[best].alias("step_0"))
-        if sizes[best][1] <= tolerance:
+        state, largest_error = _combine_steps(stored.rows)
+        if largest_error <= tolerance:
             stored.discard_at_exit()
-            return state.select("node", "value")
+            return state.selectExpr("source AS node", "value")
     raise ArithmeticError(f"no steady state within {max_passes} passes")
 
 
+def _neighbours(edges: DataFrame) -> DataFrame:
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
+    return materialize(edges.where(F.col("source") != F.col("target")).select(both_ways).distinct())
+
+
+def _leaders(neighbours: DataFrame, seed: int) -> DataFrame:
+    def rank(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id"))
+
+    near = neighbours.groupBy("node").agg(F.min(F.least(rank("node"), rank("neighbour"))))
+    further = skew_safe_join(neighbours, near.toDF("neighbour", "best"), ["neighbour"])
+    return materialize(further.groupBy("node").agg(F.min("best").id.alias("component")))
+
+
 def _chunked_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Split the links of hubs into chunks, and give each node an ``own`` link to carry its state."""
-    node = F.col("node")
-    own = nodes.select(node.alias("source"), node.alias("target"), F.lit(0.0).alias("share"))
-    links = links.withColumn("own", F.lit(False)).unionByName(own.withColumn("own", F.lit(True)))
+    """Split the links of hubs into chunks, and give each node an ``own`` link for its state."""
+    own = nodes.selectExpr("node AS source", "node AS target", "0D AS share", "true AS own", "base")
+    links = own.unionByName(links, allowMissingColumns=True)
     chunks = links.groupBy("source").agg(F.ceil(F.count("*") / LINKS_PER_CHUNK).alias("chunks"))
     chunk = F.pmod(F.xxhash64("target"), F.col("chunks"))
-    return materialize(links.join(chunks, "source").withColumn("chunk", chunk))
+    return materialize(skew_safe_join(links, chunks, ["source"]).withColumn("chunk", chunk))
 
 
 def _push(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
     """Add the next step's column by sending the last one along the links."""
-    carried = (F.sum(F.when(F.col("own"), F.col(name))).alias(name) for name in state.columns[1:])
+    carried = (F.expr(f"sum(if(own, {name}, 0)) AS {name}") for name in state.columns[1:])
     return (
-        state.withColumnRenamed("node", "source")
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .join(links.drop("chunks"), ["source", "chunk"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(*carried, F.sum(F.col("share") * F.col(f"step_{step}")).alias(f"step_{step + 1}"))
+        state.selectExpr("*", "explode(sequence(0, chunks - 1)) AS chunk")
+        .join(links, ["source", "chunk"])
+        .groupBy(F.col("target").alias("source"))
+        .agg(*carried, F.expr(f"sum(share * step_{step}) AS step_{step + 1}"))
     )
 
 
-def _least_squares(rows: DataFrame, columns: list[Column], goal: Column) -> list[float]:
-    """The weights with which ``columns`` best add up to ``goal``, from their inner products."""
-    vector = F.array(*columns, goal)
+def _combine_steps(pushed: DataFrame) -> tuple[DataFrame, float]:
+    """The state after a pass and its largest error, by whichever weights leave less error in all."""
+    steps = [f"step_{step}" for step in range(STEPS_PER_PASS + 1)]
+    drops = [f"({before} - {after})" for before, after in pairwise(steps)]
+
+    def weighted(weights: list[float], terms: list[str]) -> str:
+        return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms))
+
+    options = [_least_squares(pushed, drops, "step_0"), [1.0] * STEPS_PER_PASS]
+    errors = [f"step_0 - ({weighted(weights, drops)})" for weights in options]
+    sizes = pushed.selectExpr(*(f"array(sum(abs({e})), max(abs({e})))" for e in errors)).first()
+    best = sizes.index(min(sizes))
+    value = f"value + {weighted(options[best], steps)} AS value"
+    state = pushed.selectExpr("source", "chunks", value, f"{errors[best]} AS step_0")
+    return state, sizes[best][1] or 0.0
+
+
+def _least_squares(rows: DataFrame, terms: list[str], goal: str) -> list[float]:
+    """The weights with which ``terms`` best add up to ``goal``, from their inner products."""
     products = (
-        rows.select(vector.alias("vector"), F.posexplode(vector))
+        rows.selectExpr("*", f"posexplode(array({', '.join(terms)}, {goal}))")
         .groupBy("pos")
-        .agg(*(F.sum(F.col("col") * F.col("vector")[i]) for i in range(len(columns))))
+        .agg(*(F.expr(f"sum(col * {term})") for term in terms))
     )
-    gram = np.zeros((len(columns) + 1, len(columns)))
+    gram = np.zeros((len(terms) + 1, len(terms)))
     for position, *sums in products.collect():
         gram[position] = sums
     return np.linalg.lstsq(gram[:-1], gram[-1])[0].tolist()
-
-
-def _combination(weights: list[float], columns: list[Column]) -> Column:
-    return sum(weight * column for weight, column in zip(weights, columns))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.operators.joins import skew_safe_join
 from matchlake.operators.ordering import top_rows
 from matchlake.runtime import materialize, spread
 
@@ -49,7 +50,7 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int) -> DataFr
     )
     others = F.slice(F.filter("closest", lambda found: found.neighbour != F.col("id")), 1, k)
     return (
-        points.join(closest, "position")
+        skew_safe_join(points, closest, ["position"])
         .select("id", F.posexplode(others).alias("at", "found"))
         .select("id", (F.col("at") + 1).alias("place"), "found.neighbour", "found.distance")
     )

@@ -5,24 +5,43 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.names import identifies_player, normalized_name
 from matchlake.models.graph import connected_components, page_rank
-from matchlake.operators.history import transfers
-from matchlake.operators.reshape import both_sides
+from matchlake.operators.history import squad_changes
+from matchlake.operators.joins import skew_safe_join
 from matchlake.runtime import materialize
 
 
 def transfer_pull(players: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each club's moves in and out, and its PageRank ``score`` in the network of moves."""
-    moves = materialize(transfers(players))
-    none = F.lit(0).cast("bigint")
-    traffic = (
-        both_sides(
-            moves, [], team_id=("source", "target"), arrived=(none, "moves"), left=("moves", none)
-        )
-        .groupBy("team_id")
-        .agg(F.sum("arrived").alias("moves_in"), F.sum("left").alias("moves_out"))
+    """Each club's moves in and out, and its PageRank ``score`` in the network of moves.
+
+    A move pairs a team that a player left in a summer with one that they joined. The pairs are not
+    listed one by one: a player's summer is a star around a hub, which is the only team on one side
+    or, with several on both, a relay.
+    """
+    summer, left = ["player_id", "summer"], F.col("left")
+    team, hub = F.concat(F.lit("team/"), "team_id"), F.col("hub")
+    departures, arrivals = F.count_if(left), F.count_if(~left)
+    changes = materialize(squad_changes(players))
+    stars = changes.groupBy(*summer).agg(
+        departures.alias("departures"),
+        arrivals.alias("arrivals"),
+        F.when(departures == 1, F.max(F.when(left, team)))
+        .when(arrivals == 1, F.max(F.when(~left, team)))
+        .otherwise(F.concat_ws("/", F.lit("relay"), *summer))
+        .alias("hub"),
     )
-    scores = page_rank(moves.withColumnRenamed("moves", "weight"), damping)
-    return traffic.join(scores.withColumnRenamed("node", "team_id"), "team_id")
+    moves = F.when(left, F.col("arrivals")).otherwise(F.col("departures")).alias("moves")
+    spokes = skew_safe_join(changes, stars.where("departures > 0 AND arrivals > 0"), summer)
+    spokes = materialize(spokes.select("team_id", left, hub, moves))
+
+    source, target = F.when(left, team).otherwise(hub), F.when(left, hub).otherwise(team)
+    edges = spokes.where(team != hub).groupBy(source.alias("source"), target.alias("target"))
+    edges = edges.agg(F.sum("moves").alias("weight"))
+    scores = page_rank(edges, damping, is_relay=lambda node: node.startswith("relay/"))
+    traffic = spokes.groupBy("team_id").agg(
+        F.sum(F.when(left, 0).otherwise(F.col("moves"))).alias("moves_in"),
+        F.sum(F.when(left, F.col("moves")).otherwise(0)).alias("moves_out"),
+    )
+    return traffic.join(scores, team == F.col("node")).drop("node")
 
 
 def identities(players: DataFrame) -> DataFrame:
@@ -39,8 +58,10 @@ def identities(players: DataFrame) -> DataFrame:
         .distinct()
     )
     named = listings.where((F.col("name") != "") & (F.col("nation") != ""))
-    shared = named.groupBy(*signature).agg(F.min("player_id").alias("target"), F.count("*").alias("ids"))
-    edges = named.join(shared.where(F.col("ids") > 1), signature)
+    groups = named.groupBy(*signature).agg(
+        F.min("player_id").alias("target"), F.count("*").alias("ids")
+    )
+    edges = skew_safe_join(named, groups.where(F.col("ids") > 1), signature)
     components = connected_components(edges.select(F.col("player_id").alias("source"), "target"))
     linked = materialize(components.withColumnRenamed("node", "player_id"))
     people = linked.groupBy("component").agg(
@@ -49,7 +70,7 @@ def identities(players: DataFrame) -> DataFrame:
     return (
         listings.select("player_id")
         .distinct()
-        .join(linked.join(people, "component"), "player_id", "left")
+        .join(skew_safe_join(linked, people, ["component"]), "player_id", "left")
         .select(
             "player_id",
             F.coalesce("person_id", "player_id").alias("person_id"),

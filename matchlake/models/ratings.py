@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlake.models.graph import connected_components, steady_state
 from matchlake.operators.facts import team_results
+from matchlake.operators.joins import outside_groups, within_groups
 from matchlake.operators.reshape import both_sides
 from matchlake.operators.standings import TEAM
 from matchlake.runtime import ScratchTable, materialize
@@ -100,9 +101,8 @@ def _rate_groups(
     if largest <= rows_per_task:
         return in_tasks(rows)
     large = materialize(sizes.where(F.col("count") > rows_per_task).select(*group))
-    return in_tasks(rows.join(large, list(group), "left_anti")).unionByName(
-        across_cluster(rows.join(large, list(group), "left_semi"))
-    )
+    rated = in_tasks(outside_groups(rows, large))
+    return rated.unionByName(across_cluster(within_groups(rows, large)))
 
 
 def _elo_in_task(start: float, k: float, scale: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -137,7 +137,8 @@ def _elo_across_cluster(games: DataFrame, elo: Elo) -> DataFrame:
     for season, week in sorted(games.select("season", "week").distinct().collect()):
         rated = games.where((F.col("season") == season) & (F.col("week") == week))
         for side in ("home", "away"):
-            rated = rated.join(ratings.rows.select("team_id", "rating").toDF(side, f"{side}_rating"), side)
+            of_side = ratings.rows.select("team_id", "rating").toDF(side, f"{side}_rating")
+            rated = rated.join(of_side, side)
         gains = both_sides(rated, [], team_id=("home", "away"), gain=(gain, -gain))
         gains = gains.groupBy("team_id").agg(F.sum("gain").alias("gain"))
         updated = ratings.rows.join(gains, "team_id", "left")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.names import identifies_player
+from matchlake.operators.joins import within_groups
 from matchlake.operators.ordering import with_previous
 from matchlake.operators.versions import as_first_crawls, as_recrawls, latest
 from matchlake.runtime import materialize
@@ -22,7 +23,7 @@ def crawl_changes(documents: DataFrame, recrawls: DataFrame) -> DataFrame:
     crawls = as_first_crawls(documents).unionByName(as_recrawls(recrawls))
     again = (F.min("crawled_at") < F.max("crawled_at")).alias("again")
     crawled_again = materialize(crawls.groupBy("id").agg(again).where("again").select("id"))
-    versions = latest(crawls.join(crawled_again, "id"), ["id", "crawled_at"], ["recrawled"])
+    versions = latest(within_groups(crawls, crawled_again), ["id", "crawled_at"], ["recrawled"])
     fields = (*_PLAIN_FIELDS, *_LIST_FIELDS)
     steps = with_previous(versions, ["id"], ["crawled_at"], ["crawled_at", *fields])
 
@@ -66,24 +67,18 @@ def club_spells(players: DataFrame) -> DataFrame:
     return spells.select(*stint, "from_season", "to_season", is_current.alias("is_current"), "club")
 
 
-def transfers(players: DataFrame) -> DataFrame:
-    """The number of ``moves`` from one team (``source``) to another (``target``) between seasons.
-
-    A move pairs a team that stopped listing a player with one that began to in the same summer.
-    """
-    season = F.col("season")
+def squad_changes(players: DataFrame) -> DataFrame:
+    """Each team that a player ``left``, or else joined, in the ``summer`` after a season."""
+    season, before = F.col("season"), F.col("listed_before")
     summers = F.stack(F.lit(2), season, F.lit(True), season - 1, F.lit(False))
-    changes = materialize(
+    return (
         _known(players)
-        .select("player_id", "team_id", summers.alias("summer", "before"))
+        .select("player_id", "team_id", summers.alias("summer", "listed_before"))
         .groupBy("player_id", "summer", "team_id")
-        .agg(F.every("before").alias("left"), F.every(~F.col("before")).alias("joined"))
+        .agg(F.every(before).alias("left"), F.every(~before).alias("joined"))
         .where(F.col("left") | F.col("joined"))
+        .drop("joined")
     )
-    departures = changes.where(F.col("left")).withColumnRenamed("team_id", "source")
-    arrivals = changes.where(F.col("joined")).withColumnRenamed("team_id", "target")
-    moves = departures.join(arrivals, ["player_id", "summer"])
-    return moves.groupBy("source", "target").agg(F.count("*").alias("moves"))
 
 
 def _known(players: DataFrame) -> DataFrame:

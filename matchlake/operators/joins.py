@@ -1,4 +1,4 @@
-"""A left join for tables whose keys repeat."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,29 @@ from pyspark.sql import functions as F
 from matchlake.runtime import materialize
 
 MAX_CHUNKS_PER_KEY = 4096
+_MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
+
+
+def skew_safe_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join in which adaptive execution is free to split the keys that are frequent in ``rows``.
+
+    It does not split them if ``other`` is still partitioned by the keys from an aggregation, nor if
+    a later step would reuse the join's partitioning. A coalesce that merges nothing hides both.
+    """
+    other = other.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+    return rows.join(other, list(keys), how).coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
+def within_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``groups`` in all of its columns."""
+    return skew_safe_join(rows, groups, groups.columns, "left_semi")
+
+
+def outside_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows that ``within_groups`` leaves out."""
+    return skew_safe_join(rows, groups, groups.columns, "left_anti")
 
 
 class Lookup:

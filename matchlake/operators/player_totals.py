@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.facts import events
+from matchlake.operators.joins import outside_groups, skew_safe_join, within_groups
 from matchlake.operators.ordering import top_rows
 from matchlake.operators.reshape import union_by_name
 from matchlake.operators.resolution import credit_by_lineup, fielded
@@ -44,7 +45,7 @@ def totals_from_documents(documents: DataFrame, player_info: DataFrame) -> DataF
     names = {"last_name": "player_last_name", "img_url": "link_img_player"}
     listings = player_info.withColumnsRenamed(names).groupBy(*LISTING).count()
     tallies = surname_tallies(documents).withColumnsRenamed(names)
-    return listings.join(tallies, [*SCOPE, "player_last_name"]).select(
+    return skew_safe_join(listings, tallies, [*SCOPE, "player_last_name"]).select(
         *LISTING, *((F.col(kind) * F.col("count")).alias(kind) for kind in EVENT_KINDS)
     )
 
@@ -61,16 +62,16 @@ def player_statistics(totals: DataFrame) -> DataFrame:
     Two listings are the same player if they share the id and either part of the name. Most ids have
     a single listing, whose totals are its mart row as they stand.
     """
-    totals, player = materialize(totals), [*SCOPE, "player_id"]
-    relisted = totals.groupBy(*player).count().where(F.col("count") > 1)
-    paired = _pair_listings(materialize(totals.join(relisted, player, "left_semi")))
-    return totals.join(relisted, player, "left_anti").unionByName(paired)
+    totals = materialize(totals)
+    relisted = totals.groupBy(*SCOPE, "player_id").count().where(F.col("count") > 1).drop("count")
+    paired = _pair_listings(materialize(within_groups(totals, relisted)))
+    return paired.unionByName(outside_groups(totals, relisted))
 
 
 def totals_by_player_id(matches: DataFrame, player_info: DataFrame) -> DataFrame:
     """The four counts per season and player id. Each namesake is credited once per event."""
     surnames = player_info.select(*SCOPE, "last_name", "player_id").distinct()
-    credited = surname_tallies(matches).join(surnames, [*SCOPE, "last_name"])
+    credited = skew_safe_join(surnames, surname_tallies(matches), [*SCOPE, "last_name"])
     sums = (F.sum(kind).alias(kind) for kind in EVENT_KINDS)
     return credited.groupBy(*SCOPE, "player_id").agg(*sums)
 

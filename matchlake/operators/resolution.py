@@ -85,9 +85,9 @@ def propose_name_repairs(
     squads = players.select(*SCOPE, "player_id", name_core(F.col("name")).alias("player_core"))
     distance = F.levenshtein("core", "player_core")
     close = F.when(distance <= max_distance, F.struct(distance.alias("distance"), "player_id"))
+    candidates = fielded(mentions.join(unmatched, name_key), "name", "core")
     closest = (
-        fielded(mentions.join(unmatched, name_key), "name", "core")
-        .join(squads.distinct(), [*SCOPE, "player_id"], "left")
+        candidates.join(squads.distinct(), [*SCOPE, "player_id"], "left")
         .select(*name_key, close.alias("best"))
         .dropna()
         .groupBy(*name_key)

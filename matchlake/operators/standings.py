@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.operators.facts import team_results
-from matchlake.operators.joins import Lookup
+from matchlake.operators.joins import Lookup, skew_safe_join
 from matchlake.operators.ordering import numbered, running_totals
 from matchlake.operators.reshape import both_sides
 from matchlake.runtime import materialize
@@ -94,7 +94,7 @@ def weekly_standings(results: DataFrame, scoring: Scoring = Scoring()) -> DataFr
     )
     since, until = F.col("since"), F.col("until")
     valid = F.filter("calendar", lambda week: (week >= since) & (until.isNull() | (week < until)))
-    tables = totals.join(calendars, list(SCOPE)).select(
+    tables = skew_safe_join(totals, calendars, SCOPE).select(
         *SCOPE, F.explode(valid).alias("week"), "team_id", *measures
     )
     return numbered(tables, WEEK, _league_order("team_id"))

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.operators.joins import within_groups
 from matchlake.operators.reshape import union_by_name
 from matchlake.plans.bronze import extract_matches, extract_players, extract_teams
 from matchlake.plans.layers import (
@@ -47,7 +48,7 @@ def backfill(
     matches = delivered("matches")
     chosen = materialize(weeks_of(matches) if weeks is None else _chosen_weeks(matches, list(weeks)))
     if weeks is not None:
-        matches = matches.join(chosen, list(WEEK), "left_semi")
+        matches = within_groups(matches, chosen)
     load = Load(
         Lake.within(spark, out_dir),
         lambda name: matches if name == "matches" else delivered(name),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from matchlake.operators.joins import outside_groups, within_groups
 from matchlake.runtime import ScratchTable, run_together
 from matchlake.sources import storage
 
@@ -78,7 +79,7 @@ class ParquetTable:
         if not self.exists():
             return self._no_rows()
         nearby = self._scan_partitions(self._partitions_of(groups))
-        return nearby.join(groups, groups.columns, "left_semi").select(*self.schema.names)
+        return within_groups(nearby, groups).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> WriteReport:
         """Make ``rows`` the whole table."""
@@ -98,7 +99,7 @@ class ParquetTable:
             return self.replace(rows)
         self._finish_stopped_update()
         partitions = self._partitions_of(groups)
-        others = self._scan_partitions(partitions).join(groups, groups.columns, "left_anti")
+        others = outside_groups(self._scan_partitions(partitions), groups)
         if others.isEmpty():
             return self._overwrite_partitions(self._conform(rows), partitions)
         return self._rewrite_partitions(rows, others, partitions)
@@ -111,14 +112,13 @@ class ParquetTable:
         if not self.exists():
             return self.replace(combine(changes))
         self._finish_stopped_update()
-        keys = list(keys)
         groups = changes.select(*keys).distinct()
         partitions = self._partitions_of(changes)
         if not self._placed_by <= set(keys):
-            partitions |= self._partitions_of(self._scan().join(groups, keys, "left_semi"))
+            partitions |= self._partitions_of(within_groups(self._scan(), groups))
         nearby = self._scan_partitions(partitions)
-        stored = nearby.join(groups, keys, "left_semi").select(*self.schema.names)
-        others = nearby.join(groups, keys, "left_anti")
+        stored = within_groups(nearby, groups).select(*self.schema.names)
+        others = outside_groups(nearby, groups)
         return self._rewrite_partitions(combine(stored.unionByName(changes)), others, partitions)
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> WriteReport:

@@ -5,6 +5,7 @@ import pytest
 
 from matchlake.schemas import INPUT_TABLES
 from matchlake.session import build_session
+from tests.helpers import settings
 from tests.odd_tables import write_odd_tables
 
 
@@ -52,12 +53,9 @@ def duck(data_dir):
 @pytest.fixture
 def many_partitions(spark):
     """Keep tiny inputs spread over tasks and joined by shuffle, as large inputs are."""
-    settings = {
+    like_large_inputs = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with settings(spark, like_large_inputs):
+        yield

@@ -61,6 +61,10 @@ PLAYERS = [
     player("z1", "Ana S", "3", season=2021, nation="Ardel"),
     player("b0", "ana s", "3", season=2019, nation="Ardel"),
     player("b0", "ana s", "3", season=2017, nation=""),
+    *(player("w1", "Wandering Star", team_id, season=2022) for team_id in "1234"),
+    *(player("w1", "Wandering Star", team_id, season=2023) for team_id in "456"),
+    player("w1", "Wandering Star", "1"),
+    player("w1", "Wandering Star", "6", season=2021),
 ]
 
 TEAMS = [

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake.functions import dates, labels, lists, names, text, urls
+from tests.helpers import settings
 
 
 def pair(function):
@@ -92,9 +93,8 @@ CASES = {
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def session(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield spark
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield spark
 
 
 @pytest.mark.parametrize("case", CASES)

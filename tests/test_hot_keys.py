@@ -5,10 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchlake.operators import ordering
-from matchlake.operators.joins import Lookup
+from matchlake.operators.joins import Lookup, skew_safe_join
 from matchlake.plans import marts, recrawls, teams
 from matchlake.statements import statement
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import assert_same_rows, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -57,6 +57,19 @@ def test_lookup_with_crowded_keys_and_copies(spark, rows, fan_out):
     assert_same_rows(lookup.attach(asked), asked.join(table, "group", "left"))
 
 
+def test_a_hot_key_is_split_even_between_two_aggregations(spark, rows):
+    sizes = rows.groupBy("group").count()
+    totals = skew_safe_join(rows, sizes, ["group"]).groupBy("group").agg(F.sum("id"), F.max("count"))
+    tiny_limits = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, tiny_limits):
+        assert ("hot", sum(range(0, 4000, 2)), 2000) in map(tuple, totals.collect())
+    assert "skew=true" in plan_of(totals)
+
+
 @pytest.mark.parametrize(
     "job",
     [
