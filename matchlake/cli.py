@@ -48,7 +48,7 @@ def _pages(arguments: argparse.Namespace) -> None:
 
 def _backfill(arguments: argparse.Namespace) -> None:
     """Take weeks of extracted match documents through the lake into the warehouse."""
-    backfill(_session(arguments), arguments.input, arguments.output, arguments.weeks)
+    backfill(_session(arguments), arguments.input, arguments.output, arguments.weeks, arguments.resume)
 
 
 def _marts(arguments: argparse.Namespace) -> None:
@@ -91,9 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--output", help="where a job that writes keeps its tables")
     add("pages", _pages, reads, writes)
-    add("backfill", _backfill, reads, writes).add_argument(
-        "--weeks", type=_week, nargs="+", help="WEEK or COMPETITION/SEASON/WEEK; all by default"
-    )
+    load = add("backfill", _backfill, reads, writes)
+    load.add_argument("--weeks", type=_week, nargs="+", help="WEEK or COMPETITION/SEASON/WEEK; default all")
+    load.add_argument("--resume", action="store_true", help="skip weeks that an earlier run finished")
     add("marts", _marts, writes)
     add("sql", _sql, writes, returns).add_argument("sql", nargs="?")
     return parser

@@ -19,10 +19,11 @@ from matchlake.extraction.match_tabs import (
     readable_events,
     skipped_events,
 )
-from matchlake.extraction.rejects import Extracted, as_rejects
+from matchlake.extraction.rejects import Extracted, unhealthy_pages
 from matchlake.functions.lists import or_empty
 from matchlake.functions.urls import link_id
 from matchlake.operators.joins import skew_safe_join
+from matchlake.operators.reshape import union_by_name
 from matchlake.runtime import materialize, run_together
 from matchlake.schemas import EVENT_KINDS, SCOPE, SIDES
 
@@ -53,8 +54,7 @@ def match_documents(fixture_pages: DataFrame, match_pages: DataFrame) -> Extract
         or_empty("lineups.subs.id").alias("subs"),
         F.col("best_player.id").alias("motm"),
     )
-    blank_tabs = as_rejects(tabs, "match_pages", F.when(F.col("blank"), "blank page"))
-    rejects = fixtures.rejects.unionByName(blank_tabs).unionByName(skipped_events(tabs))
+    rejects = union_by_name([fixtures.rejects, unhealthy_pages(tabs, "match_pages"), skipped_events(tabs)])
     return Extracted(documents, rejects)
 
 

@@ -4,17 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.extraction.markup import Selector
-from matchlake.extraction.rejects import Extracted, as_rejects
-from matchlake.extraction.selectors import (
-    IMAGE_SOURCE,
-    IS_BLANK,
-    attribute,
-    every,
-    extract,
-    first,
-    marked,
-    record,
-)
+from matchlake.extraction.rejects import Extracted, as_rejects, page_health, unhealthy_pages
+from matchlake.extraction.selectors import IMAGE_SOURCE, attribute, every, extract, first, marked, record
 from matchlake.functions.urls import image_id, link_id, site_url
 from matchlake.operators.versions import latest_pages
 from matchlake.schemas import WEEK
@@ -40,7 +31,7 @@ _DAYS = every(DAY_BLOCK, record(date=first(DAY_HEADING), cards=every(MATCH_CARD,
 
 def read_fixture_lists(fixture_pages: DataFrame) -> DataFrame:
     """The latest fetch of each fixture list, with its day blocks in place of its html."""
-    return extract(latest_pages(fixture_pages), days=_DAYS, blank=IS_BLANK)
+    return extract(latest_pages(fixture_pages), days=_DAYS, health=page_health(*CONTENT))
 
 
 def fixtures_by_team_id(fixture_lists: DataFrame) -> Extracted:
@@ -52,8 +43,7 @@ def fixtures_by_team_id(fixture_lists: DataFrame) -> Extracted:
         *WEEK, "id", "date", home.alias("home"), away.alias("away"), "score", "link"
     )
     bad_cards = as_rejects(cards, "fixture_pages", F.col("defect"), F.col("href"))
-    blank = as_rejects(fixture_lists, "fixture_pages", F.when(F.col("blank"), "blank page"))
-    return Extracted(rows, bad_cards.unionByName(blank))
+    return Extracted(rows, bad_cards.unionByName(unhealthy_pages(fixture_lists, "fixture_pages")))
 
 
 def fixtures_by_short_name(fixture_lists: DataFrame) -> DataFrame:

@@ -111,6 +111,10 @@ class Page:
         nodes = self._texts[at + 1 : self._ends[at] + 1]
         return "".join([unescape(node).strip() for node in nodes if node])
 
+    def is_blank(self) -> bool:
+        """Whether the page has no text at all."""
+        return not any(unescape(node).strip() for node in self._texts if node)
+
     def leading_text(self, at: int) -> str | None:
         """An element's first child node, stripped, provided that it is text."""
         node = self._texts[at + 1] if self._ends[at] > at else ""

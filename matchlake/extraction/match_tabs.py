@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.extraction.markup import Selector
-from matchlake.extraction.rejects import as_rejects
+from matchlake.extraction.rejects import as_rejects, page_health
 from matchlake.extraction.selectors import (
     IMAGE_SOURCE,
-    IS_BLANK,
     LEADING_TEXT,
     TEXT,
     Field,
@@ -188,12 +187,12 @@ DETAILS = Part(
 
 
 def read_parts(match_pages: DataFrame, *parts: Part, latest_only: bool = False) -> DataFrame:
-    """The pages of the parts' tabs, with ``match_id``, ``tab``, ``blank`` and a column per part."""
+    """The pages of the parts' tabs, with ``match_id``, ``tab``, ``health`` and a column per part."""
     url = F.col("url")
     pages = match_pages.where(tab_name(url).isin(sorted({part.tab for part in parts})))
     read = extract(
         latest_pages(pages) if latest_only else pages,
-        blank=IS_BLANK,
+        health=page_health(*CONTENT),
         **{part.name: part.field for part in parts},
     ).withColumn("tab", tab_name(url))
     cleaned = (
@@ -201,7 +200,7 @@ def read_parts(match_pages: DataFrame, *parts: Part, latest_only: bool = False)
         for part in parts
     )
     match_id = link_id(url).alias("match_id")
-    return read.select("page_id", *SCOPE, "url", match_id, "tab", "blank", *cleaned)
+    return read.select("page_id", *SCOPE, "url", match_id, "tab", "health", *cleaned)
 
 
 def gather_parts(tabs: DataFrame, *parts: Part) -> DataFrame:

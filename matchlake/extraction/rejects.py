@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.extraction.markup import Selector
-from matchlake.extraction.selectors import IS_BLANK, extract, holds
+from matchlake.extraction.selectors import IS_BLANK, Field, extract, holds, record
 from matchlake.operators.joins import skew_safe_join
 from matchlake.runtime import materialize
 from matchlake.schemas import SCOPE
@@ -33,11 +33,20 @@ def as_rejects(
     )
 
 
+def page_health(*content: Selector) -> Field:
+    """The field to extract as ``health``: whether a page is blank, and whether it shows any content."""
+    return record(blank=IS_BLANK, has_content=holds(*content))
+
+
+def unhealthy_pages(pages: DataFrame, source: str) -> DataFrame:
+    """The blank and contentless pages as rejects."""
+    return as_rejects(pages, source, _page_defect())
+
+
 def judge_pages(pages: DataFrame, source: str, *content: Selector) -> DataFrame:
     """Each fetch with the ``reason`` against it, if any. Only rejected pages keep their html."""
     pages = pages.select("page_id", "url", "fetched_at", "html")
-    read = extract(pages, keep_html=True, blank=IS_BLANK, has_content=holds(*content))
-    reason = F.when(F.col("blank"), "blank").when(~F.col("has_content"), "no_content")
+    read, reason = extract(pages, keep_html=True, health=page_health(*content)), _page_defect()
     return read.select(
         F.lit(source).alias("source"),
         "page_id",
@@ -59,3 +68,7 @@ def rejected_pages(judged: DataFrame) -> DataFrame:
     return skew_safe_join(rejected, last_good, ["source", "url"], "left").select(
         "source", "page_id", "url", "reason", recovered.alias("recovered"), "html"
     )
+
+
+def _page_defect() -> Column:
+    return F.when(F.col("health.blank"), "blank").when(~F.col("health.has_content"), "no_content")

@@ -33,7 +33,7 @@ class Field:
 TEXT = Field(StringType(), Page.text)
 LEADING_TEXT = Field(StringType(), Page.leading_text)
 TAG_NAME = Field(StringType(), Page.tag)
-IS_BLANK = Field(BooleanType(), lambda page, at: not page.text(at))
+IS_BLANK = Field(BooleanType(), lambda page, _: page.is_blank())
 
 
 def marked(tag: str, test_id: str, inside: Selector | None = None) -> Selector:

@@ -4,16 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.extraction.markup import Selector
-from matchlake.extraction.rejects import Extracted, as_rejects
-from matchlake.extraction.selectors import (
-    IMAGE_SOURCE,
-    IS_BLANK,
-    attribute,
-    every,
-    extract,
-    first,
-    record,
-)
+from matchlake.extraction.rejects import Extracted, as_rejects, page_health, unhealthy_pages
+from matchlake.extraction.selectors import IMAGE_SOURCE, attribute, every, extract, first, record
 from matchlake.functions.urls import image_id, query_parameter, resized_image, site_url
 from matchlake.operators.joins import skew_safe_join
 from matchlake.operators.versions import latest_pages
@@ -43,7 +35,8 @@ _ENTRY = record(
 
 def read_squad_listings(squad_pages: DataFrame) -> DataFrame:
     """The latest fetch of each listing page, with its entries in place of its html."""
-    return extract(latest_pages(squad_pages), entries=every(LISTING_ROW, _ENTRY), blank=IS_BLANK)
+    entries = every(LISTING_ROW, _ENTRY)
+    return extract(latest_pages(squad_pages), entries=entries, health=page_health(*LISTING_CONTENT))
 
 
 def squad_entries(listings: DataFrame) -> Extracted:
@@ -63,9 +56,8 @@ def squad_entries(listings: DataFrame) -> Extracted:
         resized_image(image).alias("img_url"),
         site_url(F.col("href")).alias("profile_url"),
     )
-    entry = F.to_json(F.struct(*LISTING_CELLS, "image"))
-    blank = as_rejects(listings, "squad_pages", F.when(F.col("blank"), "blank page"))
-    return Extracted(rows, as_rejects(entries, "squad_pages", defect, entry).unionByName(blank))
+    bad_rows = as_rejects(entries, "squad_pages", defect, F.to_json(F.struct(*LISTING_CELLS, "image")))
+    return Extracted(rows, bad_rows.unionByName(unhealthy_pages(listings, "squad_pages")))
 
 
 def player_profiles(player_pages: DataFrame) -> DataFrame:

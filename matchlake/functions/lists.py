@@ -20,11 +20,18 @@ def joined(items: Column | str) -> Column:
 
 
 def last_per_key(entries: Column, key: str = "key") -> Column:
-    """Of the structs that share a value in field ``key``, keep only the last."""
-    backwards = F.reverse(entries)
-    return F.reverse(
-        F.filter(backwards, lambda entry, at: F.array_position(backwards[key], entry[key]) > at)
-    )
+    """Of the structs that share a value in field ``key``, keep only the last, in their order."""
+
+    def keyed(entry: Column, at: Column) -> Column:
+        placed = F.struct(at.alias("at"), entry.alias("entry"))
+        return F.struct(entry[key].alias("key"), placed.alias("placed"))
+
+    def run_ends(by_key: Column) -> Column:
+        return F.filter(by_key, lambda item, at: ~item.key.eqNullSafe(F.get(by_key, at + 1).key))
+
+    # Passing the sorted list through a lambda evaluates it once, not once per entry.
+    kept = F.transform(F.array(F.sort_array(F.transform(entries, keyed))), run_ends)[0]
+    return F.sort_array(kept.placed).entry
 
 
 def zip_shortest(**lists: Column) -> Column:

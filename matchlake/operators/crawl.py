@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.text import listed_items
-from matchlake.functions.urls import DOCUMENT_TABS, club_url, match_link, squad_url, tab_name
+from matchlake.functions.urls import DOCUMENT_TABS, club_url, match_link, squad_url, tab_name, tab_url
 from matchlake.operators.reshape import union_by_name
-from matchlake.schemas import SCOPE
+from matchlake.schemas import SCOPE, WEEK
 
 
 def club_backlog(requests: DataFrame, club_pages: DataFrame, squad_pages: DataFrame) -> DataFrame:
@@ -36,14 +36,29 @@ def club_backlog(requests: DataFrame, club_pages: DataFrame, squad_pages: DataFr
     )
 
 
+def tab_backlog(fixtures: DataFrame, match_pages: DataFrame) -> DataFrame:
+    """The tabs that listed matches still need: never fetched, or empty at their latest fetch."""
+    fetch = F.struct("fetched_at", "page_id", _is_empty_answer().alias("empty"))
+    fetched = match_pages.select("url", fetch.alias("fetch")).groupBy("url")
+    fetched = fetched.agg(F.count("*").alias("fetches"), F.max("fetch").alias("latest"))
+    return (
+        fixtures.select(*WEEK, F.col("id").alias("match_id"), "link")
+        .distinct()
+        .withColumn("tab", F.explode(F.lit(list(DOCUMENT_TABS))))
+        .withColumn("url", tab_url(F.col("link"), F.col("tab")))
+        .join(fetched, "url", "left")
+        .where(F.coalesce("latest.empty", F.lit(True)))
+        .select(*WEEK, "match_id", "tab", "url", F.zeroifnull("fetches").alias("fetches"))
+    )
+
+
 def hourly_health(match_pages: DataFrame) -> DataFrame:
     """Fetches, empty answers and bytes per hour and tab. Works on tables and on streams."""
-    html = F.coalesce("html", F.lit(""))
-    size = F.octet_length(html).cast("bigint")
+    size = F.zeroifnull(F.octet_length("html")).cast("bigint")
     tab = F.coalesce(tab_name(F.col("url")), F.lit("none")).alias("tab")
     hours = match_pages.groupBy(F.window("fetched_at", "1 hour"), tab).agg(
         F.count("*").alias("fetches"),
-        F.count_if(F.btrim(html, F.lit(" \t\n\r")) == "").alias("empty_pages"),
+        F.count_if(_is_empty_answer()).alias("empty_pages"),
         F.sum(size).alias("total_bytes"),
         F.max(size).alias("max_bytes"),
     )
@@ -73,3 +88,7 @@ def tab_readiness(match_pages: DataFrame) -> DataFrame:
             F.when(complete, F.greatest(*first_seen)).alias("ready_at"),
         )
     )
+
+
+def _is_empty_answer() -> Column:
+    return ~F.coalesce("html", F.lit("")).rlike(r"[^ \t\n\r]")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.runtime import materialize
+from matchlake.runtime import estimated_bytes, materialize
 
 MAX_CHUNKS_PER_KEY = 4096
 _MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
@@ -82,5 +82,4 @@ class Lookup:
 
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for broadcast joins."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.names import identifies_player
 from matchlake.operators.facts import events
 from matchlake.operators.joins import outside_groups, skew_safe_join, within_groups
 from matchlake.operators.ordering import top_rows
@@ -87,31 +88,33 @@ def leaderboards(
     return leaders.select(*SCOPE, "measure", "place", *player, "value")
 
 
-def career_totals(matches: DataFrame, players: DataFrame) -> DataFrame:
-    """Totals over all seasons of everybody who was ever fielded. Namesakes are never credited."""
-    lineups = fielded(matches, "startings").select(
-        "player_id",
-        "season",
-        F.lit("appearance").alias("kind"),
-        F.array_contains("startings", F.col("player_id")).alias("started"),
-    )
-    credits = credit_by_lineup(matches, players).select("player_id", "season", "kind")
-    awards = matches.select(F.col("motm").alias("player_id"), "season", F.lit("award").alias("kind"))
-    seasons = (
+def season_totals(matches: DataFrame, players: DataFrame) -> DataFrame:
+    """Each player's appearances, events and awards per season. Namesakes are never credited."""
+    player = (*SCOPE, "player_id")
+    started = F.array_contains("startings", F.col("player_id")).alias("started")
+    lineups = fielded(matches, "startings").select(*player, F.lit(True).alias("appeared"), started)
+    credits = credit_by_lineup(matches, players).select(*player, "kind")
+    awards = matches.select(*SCOPE, F.col("motm").alias("player_id"), F.lit(True).alias("awarded"))
+    return (
         union_by_name([lineups, credits, awards])
-        .where(F.col("player_id").isNotNull())
-        .groupBy("player_id", "season")
+        .where(identifies_player(F.col("player_id")))
+        .groupBy(*player)
         .agg(
-            F.count_if(F.col("kind") == "appearance").alias("appearances"),
+            F.count_if("appeared").alias("appearances"),
             F.count_if("started").alias("starts"),
             *_kind_counts(),
-            F.count_if(F.col("kind") == "award").alias("awards"),
+            F.count_if("awarded").alias("awards"),
         )
-        .withColumn("seasons", (F.col("appearances") > 0).cast("int"))
     )
-    measures = ("appearances", "starts", "seasons", *EVENT_KINDS, "awards")
-    careers = seasons.groupBy("player_id").agg(*(F.sum(name).alias(name) for name in measures))
-    return careers.where(F.col("appearances") > 0)
+
+
+def career_totals(matches: DataFrame, players: DataFrame) -> DataFrame:
+    """The sums of ``season_totals`` for everybody who was ever fielded."""
+    sums = [F.sum(name).alias(name) for name in ("appearances", "starts", *EVENT_KINDS, "awards")]
+    years = season_totals(matches, players).groupBy("player_id", "season").agg(*sums)
+    played = F.col("appearances") > 0
+    careers = years.groupBy("player_id").agg(*sums[:2], F.count_if(played).alias("seasons"), *sums[2:])
+    return careers.where(played)
 
 
 def _pair_listings(totals: DataFrame) -> DataFrame:

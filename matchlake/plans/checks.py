@@ -50,6 +50,11 @@ def orphan_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_ids(inputs["match_docs"], inputs["teams"], inputs["players"])
 
 
+def missing_week_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks that a season skips, which need a crawl and a backfill."""
+    return quality.week_gaps(Inputs(spark, data_dir)["match_docs"])
+
+
 def score_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches whose score, events and line-ups disagree, which are worth crawling again."""
     return quality.contradictions(latest_matches(Inputs(spark, data_dir)["match_docs"]))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import within_groups
+from matchlake.operators.joins import outside_groups, within_groups
 from matchlake.operators.reshape import union_by_name
 from matchlake.plans.bronze import extract_matches, extract_players, extract_teams
 from matchlake.plans.layers import (
@@ -18,11 +18,11 @@ from matchlake.plans.layers import (
     silver_table,
 )
 from matchlake.plans.marts import MART_SOURCES, publish_mart
-from matchlake.runtime import materialize, output_folder, run_together
+from matchlake.runtime import materialize, output_folder, run_together, stored_meanwhile
 from matchlake.schemas import SCOPE, WEEK, WEEK_COLUMNS
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake, weeks_of
-from matchlake.sources.table import WriteReport
+from matchlake.sources.table import ParquetTable, WriteReport
 from matchlake.sources.warehouse import Warehouse, split_by_text_limits
 
 # The longest text, in characters, that the warehouse's two declared tables accept.
@@ -36,25 +36,35 @@ Week = int | tuple[int, int, int]
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, out_dir: str, weeks: Iterable[Week] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    weeks: Iterable[Week] | None = None,
+    resume: bool = False,
 ) -> list[WriteReport]:
     """Take weeks from bronze through silver and gold into the warehouse, and report every write.
 
     A week is a (competition, season, week) triple, or a bare number for that week of every season.
     Without ``weeks``, all are loaded. Each write replaces its weeks or its whole dimension, so a run
-    that stopped anywhere is completed by running it again.
+    that stopped anywhere is completed by running it again. With ``resume``, weeks that an earlier run
+    took all the way are skipped.
     """
-    delivered = delivered_bronze(spark, data_dir)
+    lake, delivered = Lake.within(spark, out_dir), delivered_bronze(spark, data_dir)
+    finished = ParquetTable(spark, lake.path("gold", "loaded_weeks"), WEEK_COLUMNS)
     matches = delivered("matches")
-    chosen = materialize(weeks_of(matches) if weeks is None else _chosen_weeks(matches, list(weeks)))
-    if weeks is not None:
-        matches = within_groups(matches, chosen)
-    load = Load(
-        Lake.within(spark, out_dir),
-        lambda name: matches if name == "matches" else delivered(name),
-        chosen,
-    )
-    return _promote(load, Warehouse.within(spark, out_dir), [*DIMENSIONS, *WEEKLY_TABLES])
+    chosen = weeks_of(matches) if weeks is None else _chosen_weeks(matches, list(weeks))
+    chosen = materialize(outside_groups(chosen, finished.current_rows()) if resume else chosen)
+    # Weeks count as unfinished for as long as they are being replaced.
+    with stored_meanwhile(outside_groups(finished.current_rows(), chosen)) as untouched:
+        finished.replace(untouched)
+
+    # The filter on week numbers reaches the scan, which the join alone would not.
+    numbers = [week for (week,) in chosen.select("week").distinct().collect()]
+    matches = within_groups(matches.where(F.col("week").isin(numbers)), chosen)
+    load = Load(lake, lambda name: matches if name == "matches" else delivered(name), chosen)
+    reports = _promote(load, Warehouse.within(spark, out_dir), [*DIMENSIONS, *WEEKLY_TABLES])
+    finished.append(chosen)
+    return reports
 
 
 def publish_from_pages(
@@ -129,7 +139,7 @@ def weekly_backfill_resume(
     out_dir = output_folder(spark, out_dir)
     numbers = Inputs(spark, data_dir)["match_docs"].select("week").distinct().collect()
     backfill(spark, data_dir, out_dir, [week for (week,) in numbers if week <= stop_after_week])
-    backfill(spark, data_dir, out_dir)
+    backfill(spark, data_dir, out_dir, resume=True)
     gold = Warehouse.within(spark, out_dir).gold
     loaded = (gold.read(name).select(F.lit(name).alias("table_name"), *WEEK) for name in WEEKLY_TABLES)
     return union_by_name(loaded).groupBy("table_name", *WEEK).agg(F.count("*").alias("row_count"))

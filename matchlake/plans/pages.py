@@ -22,7 +22,7 @@ from matchlake.extraction.rejects import judge_pages, rejected_pages
 from matchlake.extraction.selectors import TAG_NAME, Field, attribute, every, extract, first
 from matchlake.functions.lists import joined
 from matchlake.functions.urls import match_link
-from matchlake.operators.crawl import club_backlog
+from matchlake.operators.crawl import club_backlog, tab_backlog
 from matchlake.operators.page_statistics import referee_records, stat_averages
 from matchlake.operators.reshape import flatten_to_columns, union_by_name
 from matchlake.runtime import materialize
@@ -141,3 +141,10 @@ def crawl_url_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page urls of all requested clubs, and which of them are still to be fetched."""
     inputs = Inputs(spark, data_dir)
     return club_backlog(inputs["crawl_requests"], inputs["club_pages"], inputs["squad_pages"])
+
+
+def match_tab_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tabs of listed matches that the crawler has yet to fetch, or to fetch again."""
+    inputs = Inputs(spark, data_dir)
+    cards = fixtures.fixtures_by_team_id(fixtures.read_fixture_lists(inputs["fixture_pages"]))
+    return tab_backlog(cards.rows, inputs["match_pages"])

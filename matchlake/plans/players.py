@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.models import networks, player_profiles
 from matchlake.operators import facts, history, lineups
-from matchlake.operators.player_totals import career_totals
+from matchlake.operators.player_totals import career_totals, season_totals
 from matchlake.operators.versions import latest_matches
 from matchlake.sources.inputs import Inputs
 
@@ -15,6 +15,12 @@ def player_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return career_totals(latest_matches(inputs["match_docs"]), inputs["players"])
 
 
+def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player mart's counts without its namesake errors, beside appearances and awards."""
+    inputs = Inputs(spark, data_dir)
+    return season_totals(latest_matches(inputs["match_docs"]), inputs["players"])
+
+
 def player_club_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's spells at clubs, from the season snapshots of squads."""
     return history.club_spells(Inputs(spark, data_dir)["players"])

@@ -19,6 +19,7 @@ from matchlake.sources import storage
 T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,9 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="matchlake-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="matchlake-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -79,16 +79,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return table.rows
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and keep its rows, partition by partition, in shared storage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own size estimate, from file sizes and without running anything."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of costly per-row work when the input has too few files for that."""
+    """Give every core a share of costly per-row work when the input is a few small files."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores else frame
+    if estimated_bytes(frame) < cores * ROW_GROUP_BYTES and len(frame.inputFiles()) < cores:
+        return frame.repartition(cores)
+    return frame
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -58,8 +58,7 @@ class Lake:
 
     def read_week(self, layer: str, name: str, season: int, week: int) -> DataFrame:
         """One week of a table over all competitions. No other week's files are opened."""
-        rows = self.read(layer, name)
-        return rows.where((rows.season == season) & (rows.week == week))
+        return self.table(layer, name).read_partition(season=season, week=week)
 
     def quarantine(self, name: str, rejects: DataFrame) -> WriteReport:
         """Keep what the latest load of ``name`` had to set aside."""

@@ -23,12 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
-def names_matching(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """The names directly inside ``folder`` that end in ``suffix``, without that ending."""
-    file_system, location = locate(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    names = sorted(entry.getPath().getName() for entry in entries)
-    return [name.removesuffix(suffix) for name in names if name.endswith(suffix)]
+def glob(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The paths below ``folder`` that match ``pattern``, relative to it."""
+    file_system, location = locate(spark, f"{folder}/{pattern}")
+    depth = len(pattern.split("/"))
+    paths = (entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+    return {"/".join(path.split("/")[-depth:]) for path in paths}
 
 
 def qualified(spark: SparkSession, path: str) -> str:

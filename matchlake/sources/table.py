@@ -76,11 +76,14 @@ class ParquetTable:
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The rows that equal a row of ``groups`` in all of its columns."""
-        if not self.exists():
-            return self._no_rows()
-        nearby = self._scan_partitions(self._partitions_of(groups))
+        nearby = self._scan(self._partitions_holding(groups))
         return within_groups(nearby, groups).select(*self.schema.names)
 
+    def read_partition(self, **values: int) -> DataFrame:
+        """The rows of one partition. No other partition's files are even listed."""
+        folder = "/".join(f"{name}={int(values[name])}" for name in self.partition_by)
+        return self._scan(storage.glob(self.spark, self.path, folder)).select(*self.schema.names)
+
     def replace(self, rows: DataFrame) -> WriteReport:
         """Make ``rows`` the whole table."""
         return self._write(self._conform(rows), "overwrite", "static")[0]
@@ -98,8 +101,8 @@ class ParquetTable:
         if not self.exists():
             return self.replace(rows)
         self._finish_stopped_update()
-        partitions = self._partitions_of(groups)
-        others = outside_groups(self._scan_partitions(partitions), groups)
+        partitions = self._partitions_holding(groups)
+        others = outside_groups(self._scan(partitions), groups)
         if others.isEmpty():
             return self._overwrite_partitions(self._conform(rows), partitions)
         return self._rewrite_partitions(rows, others, partitions)
@@ -113,10 +116,10 @@ class ParquetTable:
             return self.replace(combine(changes))
         self._finish_stopped_update()
         groups = changes.select(*keys).distinct()
-        partitions = self._partitions_of(changes)
+        partitions = self._partitions_holding(changes)
         if not self._placed_by <= set(keys):
-            partitions |= self._partitions_of(within_groups(self._scan(), groups))
-        nearby = self._scan_partitions(partitions)
+            partitions |= self._partitions_holding(within_groups(self.read(), groups))
+        nearby = self._scan(partitions)
         stored = within_groups(nearby, groups).select(*self.schema.names)
         others = outside_groups(nearby, groups)
         return self._rewrite_partitions(combine(stored.unionByName(changes)), others, partitions)
@@ -124,8 +127,8 @@ class ParquetTable:
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> WriteReport:
         """Replace the stored rows by a transformation of them, in well-sized files."""
         stored = self.current_rows()
-        nothing_else = self._conform(self._no_rows())
-        return self._rewrite_partitions(transform(stored), nothing_else, self._partitions_of(stored))
+        partitions = self._partitions_holding(stored)
+        return self._rewrite_partitions(transform(stored), self._scan(set()), partitions)
 
     def _rewrite_partitions(
         self, rows: DataFrame, others: DataFrame, partitions: set[str]
@@ -171,8 +174,7 @@ class ParquetTable:
         return report.logged(), set(seen.get("partitions", "").split())
 
     def _write_empty(self, folder: str) -> None:
-        if storage.exists(self.spark, folder):
-            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+        self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
     def _partition(self) -> Column:
         """A row's partition folder, such as ``season=2024/week=5``."""
@@ -180,16 +182,20 @@ class ParquetTable:
             raise ValueError(f"{self.path} has no partitions and can only be replaced whole")
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.partition_by))
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
+    def _partitions_holding(self, rows: DataFrame) -> set[str]:
+        """The stored partition folders in which ``rows`` belong. There are few, however many rows."""
+        folder = self._partition()
+        stored = storage.glob(self.spark, self.path, "/".join(f"{name}=*" for name in self.partition_by))
         values = self._with_shard(rows).select(*self.partition_by).distinct()
-        return {folder for (folder,) in values.select(self._partition()).collect()}
+        return stored and stored & {name for (name,) in values.select(folder).collect()}
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, partitions: set[str] | None = None) -> DataFrame:
+        if partitions == set():
+            return self._with_shard(self._no_rows())
         shard = [StructField("shard", IntegerType())] if self.shard_by else []
-        return self.spark.read.schema(StructType([*self.schema, *shard])).parquet(self.path)
-
-    def _scan_partitions(self, partitions: set[str]) -> DataFrame:
-        return self._scan().where(self._partition().isin(sorted(partitions)))
+        reader = self.spark.read.schema(StructType([*self.schema, *shard])).option("basePath", self.path)
+        folders = [f"{self.path}/{name}" for name in sorted(partitions)] if partitions else [self.path]
+        return reader.parquet(*folders)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return self._with_shard(rows.select(*self.schema.names).to(self.schema))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from matchlake.runtime import output_folder, stored_meanwhile
 from matchlake.schemas import INPUT_TABLES
+from matchlake.session import settings
 from matchlake.sources import storage
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake
@@ -15,6 +16,14 @@ from matchlake.sources.lake import Lake
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+# No row is ever too late, so state is never evicted and has to live off the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Feed:
     """The input, lake and checkpoint of one streaming job.
@@ -52,7 +61,9 @@ class Feed:
         """Start or resume the query and wait for it."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        query = writer.start()
+        # A query copies the session's settings when it starts and keeps them in its checkpoint.
+        with settings(self.spark, self._state_settings()):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
@@ -67,6 +78,15 @@ class Feed:
 
         self.run(stream.writeStream.outputMode("update").foreachBatch(handle))
 
+    def _state_settings(self) -> dict[str, str]:
+        conf, context = self.spark.conf, self.spark.sparkContext
+        chosen = {name: conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+        if context.master.startswith("local"):
+            # Every state partition is committed in every batch, and they are never merged.
+            partitions = min(int(conf.get("spark.sql.shuffle.partitions")), context.defaultParallelism)
+            chosen["spark.sql.shuffle.partitions"] = str(partitions)
+        return chosen
+
     def _split_into_files(self, table: str) -> str:
         """A file source watches a folder, so a table delivered as one file is split up, once."""
         landing = f"{self.folder}/landing/{table}"

@@ -4,8 +4,7 @@ import duckdb
 import pytest
 
 from matchlake.schemas import INPUT_TABLES
-from matchlake.session import build_session
-from tests.helpers import settings
+from matchlake.session import build_session, settings
 from tests.odd_tables import write_odd_tables
 
 

@@ -1,7 +1,6 @@
 """Building small inputs and comparing rows."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
@@ -76,20 +75,5 @@ def assert_same_rows(actual, expected) -> None:
     assert floats(actual) == pytest.approx(floats(expected), rel=1e-9, abs=1e-9)
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()

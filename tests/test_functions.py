@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake.functions import dates, labels, lists, names, text, urls
-from tests.helpers import settings
+from matchlake.session import settings
 
 
 def pair(function):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from matchlake.operators import ordering
 from matchlake.operators.joins import Lookup, skew_safe_join
 from matchlake.plans import marts, recrawls, teams
+from matchlake.session import settings
 from matchlake.statements import statement
-from tests.helpers import assert_same_rows, plan_of, settings
+from tests.helpers import assert_same_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -51,7 +52,7 @@ def test_head_and_tail_of_a_short_table(rows):
 @pytest.mark.parametrize("fan_out", [3, 500, 5000])
 def test_lookup_with_crowded_keys_and_copies(spark, rows, fan_out):
     table = rows.drop("id")
-    asked = spark.createDataFrame([("hot", 1), ("hot", 1), ("1", 2), ("?", 3), (None, 4)], "group STRING, n INT")
+    asked = spark.createDataFrame([("hot", 1), ("hot", 1), ("1", 2), ("?", 3), (None, 4)], ["group", "n"])
     lookup = Lookup(table, ["group"], fan_out)
     assert (lookup.crowded is None) == (fan_out == 5000)
     assert_same_rows(lookup.attach(asked), asked.join(table, "group", "left"))

@@ -3,6 +3,7 @@
 import pytest
 
 from matchlake.jobs import all_jobs
+from matchlake.plans import marts
 from matchlake.statements import statement, statement_names
 from tests.helpers import assert_same_rows, plan_of
 
@@ -18,3 +19,14 @@ def test_job_equals_its_statement(spark, duck, data_dir, name):
     assert rows
     assert_same_rows(result, rows)
     assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
+
+
+def test_completed_table_is_the_table_of_the_scored_matches(spark, duck, data_dir):
+    scored = f"(SELECT * FROM ({statement('silver_match_score')}) WHERE home_score + away_score IS NOT NULL)"
+    expected = duck.sql(statement("league_table_mart", silver_match_score=scored))
+    assert_same_rows(marts.completed_league_table(spark, data_dir), expected.fetchall())
+
+
+@pytest.mark.parametrize("job", [marts.league_table_mart, marts.player_statistics_mart])
+def test_mart_as_a_view(spark, duck, data_dir, job):
+    assert_same_rows(job(spark, data_dir, as_view=True), duck.sql(statement(job.__name__)).fetchall())

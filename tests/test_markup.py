@@ -26,7 +26,7 @@ PATHS = {
 @given(st.lists(st.sampled_from(PIECES), max_size=40).map("".join))
 def test_agrees_with_an_element_tree(html):
     page, tree = Page(html), parse(html)
-    assert page.text(WHOLE_PAGE) == tree.text
+    assert (page.text(WHOLE_PAGE), page.is_blank()) == (tree.text, not tree.text)
     for path, selector in PATHS.items():
         found = [(page.attributes(at), page.text(at)) for at in page.find(selector)]
         assert found == [(node.attrs, node.text) for node in tree.all(path)]

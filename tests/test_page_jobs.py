@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
@@ -213,14 +213,14 @@ def test_bronze_matches(spark, data_dir, tmp_path):
             ("fixture_pages", -1, "card without score label", "/en/match/o4/x"),
             ("fixture_pages", -1, "card without match id", "no-slash"),
             ("fixture_pages", -1, "card without match id", None),
-            ("fixture_pages", -2, "blank page", None),
+            ("fixture_pages", -2, "blank", None),
             ("match_pages", -1, "unreadable entry in goals", "Bold1'"),
             ("match_pages", -1, "unreadable entry in goals", "Alone"),
             ("match_pages", -1, "unreadable entry in assists", "Kato (Assist)"),
             ("match_pages", -1, "unreadable entry in red_cards", "No\N{NO-BREAK SPACE}space"),
-            ("match_pages", -2, "blank page", None),
-            ("match_pages", -6, "blank page", None),
-            ("match_pages", -8, "blank page", None),
+            ("match_pages", -2, "blank", None),
+            ("match_pages", -6, "blank", None),
+            ("match_pages", -8, "blank", None),
         ],
     )
 
@@ -353,6 +353,18 @@ def test_reject_report(spark, data_dir, tmp_path):
     assert_same_rows(Lake.within(spark, str(tmp_path)).quarantined("pages"), expected)
 
 
+def test_tab_backlog(spark, data_dir):
+    fetches = Counter(row["url"] for row in stored(data_dir, "match_pages"))
+    expected = set()
+    for card in cards(data_dir):
+        for name in ("stats", "lineups", "recap"):
+            url = f"{card['link']}?tab={name}"
+            if not (latest(data_dir, "match_pages").get(url, {}).get("html") or "").strip(" \t\n\r"):
+                expected.add((*card["week"], card["id"], name, url, fetches[url]))
+    assert expected
+    assert_same_rows(pages.match_tab_backlog(spark, data_dir), expected)
+
+
 def test_page_outline(spark, data_dir):
     expected = []
     for row in stored(data_dir, "pages"):

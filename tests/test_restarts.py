@@ -70,6 +70,18 @@ def test_backfill_resumes_and_replaces_only_chosen_weeks(spark, tmp_path, monkey
             assert sorted(row.match_id for row in stored.collect()) == ["A", "c", "d"]
 
 
+def test_resuming_skips_finished_weeks_only(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    backfill(spark, deliver(spark, tmp_path, [match("a"), match("b", week=2)]), out)
+    data = deliver(spark, tmp_path, [match(name, week=week) for week, name in enumerate("ABC", 1)])
+    stop_after_write(monkeypatch, 3)
+    with pytest.raises(InterruptedError):
+        backfill(spark, data, out, [2])
+    backfill(spark, data, out, resume=True)
+    loaded = Warehouse.within(spark, out).gold.read("match_score")
+    assert sorted(row.match_id for row in loaded.collect()) == ["B", "C", "a"]
+
+
 def test_command_line_from_backfill_to_answer(spark, tmp_path, capsys):
     data = deliver(spark, tmp_path, [match("a", goals=events("Kato@1'")), match("b", week=2)])
     out = ["--output", str(tmp_path / "out")]

@@ -128,10 +128,10 @@ def test_a_view_follows_its_source_and_a_table_does_not(spark, tmp_path, frame):
     assert schema.describe()["live"] == {"n": "bigint"}
 
 
-def test_somebody_elses_managed_table_is_left_alone(spark, tmp_path, frame):
+def test_somebody_elses_table_is_left_alone(spark, tmp_path, frame):
     schema = SqlSchema(spark, str(tmp_path), "occupied")
     frame((1, 2024, 1, "theirs")).write.saveAsTable("occupied.t")
-    with pytest.raises(ValueError, match="managed"):
+    with pytest.raises(ValueError, match="somebody else"):
         schema.store("t", frame((1, 2024, 1, "ours")))
     assert rows_of(spark.table("occupied.t"), "name") == [("theirs",)]
 
