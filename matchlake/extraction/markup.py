@@ -15,13 +15,13 @@ WHOLE_PAGE = -1
 
 _MARKUP = re.compile(
     r"""<(?:
-        ((script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+)     # a tag's name,
-        ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>   # its attributes,
-        (?(2).*?(?=</\2[\s/>]|\Z))                        # and all of a script or style;
-      | !--.*?(?:-->|\Z)                                  # or a comment;
-      | [!?/a-z][^>]*+>?                                  # or a declaration or cut-off tag
+        (((?i:script|style))(?=[\s/>]) | /?[A-Za-z][^\s/>]*+)      # a tag's name,
+        ([^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+)>        # its attributes,
+        (?(2).*?(?=</(?i:\2)[\s/>]|\Z))                            # and all of a script or style;
+      | !--.*?(?:-->|\Z)                                           # or a comment;
+      | [!?/A-Za-z][^>]*+>?                                        # or a declaration or cut-off tag
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 

@@ -17,6 +17,7 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
     # Listing a local folder directly is faster than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

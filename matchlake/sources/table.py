@@ -164,6 +164,7 @@ class ParquetTable:
         metrics = [F.count_if("_new" if "_new" in rows.columns else F.lit(True)).alias("rows")]
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
+        if extent == "dynamic":
             metrics.append(F.concat_ws(" ", F.collect_set(self._partition())).alias("partitions"))
         observation = Observation()
         writer = rows.observe(observation, *metrics).drop("_new").write.mode(mode)

@@ -7,6 +7,12 @@ from matchlake.schemas import INPUT_TABLES
 from matchlake.session import build_session, settings
 from tests.odd_tables import write_odd_tables
 
+# Tiny inputs spend their time compiling plans and creating files, not processing rows.
+JVM_OPTIONS = (
+    "-Xms3g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +20,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
         },
