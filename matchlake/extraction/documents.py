@@ -74,6 +74,7 @@ def documents_by_side(fixture_pages: DataFrame, match_pages: DataFrame) -> DataF
 def match_reports(match_pages: DataFrame) -> DataFrame:
     """A document by side for every match with a stored tab, whether or not a fixture lists it."""
     return _all_tabs(match_pages).select(
+        "scope.*",
         link_id(F.col("link")).alias("match_id"),
         "link",
         F.col("best_player.id").alias("motm"),

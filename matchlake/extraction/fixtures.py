@@ -47,17 +47,11 @@ def fixtures_by_team_id(fixture_lists: DataFrame) -> Extracted:
 
 
 def fixtures_by_short_name(fixture_lists: DataFrame) -> DataFrame:
-    """One row per usable match card that shows two short club names."""
-    cards = _cards(fixture_lists)
-    return cards.where(F.col("defect").isNull() & (F.array_size("short_names") >= 2)).select(
-        *WEEK,
-        "id",
-        "date",
-        F.get("short_names", 0).alias("home"),
-        F.get("short_names", 1).alias("away"),
-        "score",
-        "link",
-    )
+    """One row per usable match card that shows two short club names. Empty text is null."""
+    cards = _cards(fixture_lists).where(F.col("defect").isNull() & (F.array_size("short_names") >= 2))
+    cards = cards.withColumns({"home": F.get("short_names", 0), "away": F.get("short_names", 1)})
+    texts = ("id", "date", "home", "away", "score", "link")
+    return cards.select(*WEEK, *(F.nullif(name, F.lit("")).alias(name) for name in texts))
 
 
 def _cards(fixture_lists: DataFrame) -> DataFrame:

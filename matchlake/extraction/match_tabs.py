@@ -206,7 +206,8 @@ def read_parts(match_pages: DataFrame, *parts: Part, latest_only: bool = False)
 def gather_parts(tabs: DataFrame, *parts: Part) -> DataFrame:
     """One row per match ``link`` from its latest tabs. The parts of a missing tab are null."""
     return tabs.groupBy(match_link(F.col("url")).alias("link")).agg(
-        *(F.any_value(part.name, True).alias(part.name) for part in parts)
+        F.min(F.struct(*SCOPE)).alias("scope"),
+        *(F.any_value(part.name, True).alias(part.name) for part in parts),
     )
 
 

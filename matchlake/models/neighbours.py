@@ -19,6 +19,7 @@ from matchlake.runtime import materialize, spread
 # The curve resolves standardised coordinates within this range. It affects speed, not results.
 _CURVE_RANGE = 8.0
 _FINEST_LEVEL = -20
+_EVERYWHERE = 1e100
 
 
 def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
@@ -60,14 +61,15 @@ def _with_radius(points: DataFrame, dimensions: range, k: int) -> DataFrame:
     """Add a ``radius`` that holds ``k`` other points, or all, and the grid ``level`` to match it."""
     position = F.col("position")
     along_curve = Window.partitionBy("stretch").orderBy("curve", position)
-    nearby = F.collect_list(position).over(along_curve.rowsBetween(-4 * k, 4 * k))
-    distances = F.transform("nearby", lambda other: _distance(position, other, dimensions))
-    radius = F.coalesce(F.get(F.sort_array(distances), k), F.lit(1e100))
+    steps = enumerate(range(-3 * k, 3 * k + 1))
+    nearby = {f"nearby_{at}": F.lag(position, step).over(along_curve) for at, step in steps}
+    distances = (_distance(position, F.col(other), dimensions) for other in nearby)
+    radius = F.sort_array(F.array(*(F.coalesce(gap, F.lit(_EVERYWHERE)) for gap in distances)))[k]
     return (
         points.withColumn("curve", _z_order(position, dimensions))
         .repartitionByRange("curve", position)
         .withColumn("stretch", F.spark_partition_id())
-        .withColumn("nearby", nearby)
+        .withColumns(nearby)
         .select(*points.columns, radius.alias("radius"))
         .withColumn("level", F.greatest(F.ceil(F.log2("radius")), F.lit(_FINEST_LEVEL)))
     )

@@ -3,7 +3,7 @@
 Nothing is de-duplicated here. Repeated documents, entries and dimension rows all count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.dates import match_date, opening_day, week_and_day
@@ -101,7 +101,7 @@ def results(documents: DataFrame) -> DataFrame:
     return completed(latest_matches(documents))
 
 
-def team_results(matches: DataFrame, **pairs) -> DataFrame:
+def team_results(matches: DataFrame, **pairs: tuple[Column | str, Column | str]) -> DataFrame:
     """Each completed match from both teams' view, with further home and away ``pairs`` of values."""
     return both_sides(
         matches,
@@ -113,7 +113,7 @@ def team_results(matches: DataFrame, **pairs) -> DataFrame:
     )
 
 
-def _match_key() -> list:
+def _match_key() -> list[Column | str]:
     return [*WEEK, F.col("id").alias("match_id")]
 
 

@@ -7,7 +7,7 @@ the one group that continues from each slice into the next hands over a single s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.runtime import materialize
@@ -81,7 +81,7 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
-def _within_slice(group: Sequence[str], order: Order):
+def _within_slice(group: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*group, "_slice").orderBy(*order)
 
 

@@ -1,6 +1,6 @@
 """Finding the player behind an event, which names nobody but by a displayed surname."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.lists import or_empty
@@ -43,13 +43,19 @@ def credit_by_lineup(matches: DataFrame, players: DataFrame) -> DataFrame:
     """Each event with the number of ``candidates`` of its surname who played, and the only one.
 
     ``matches`` holds one document per match. Squads are joined by player id and events by match, so
-    the work does not grow with the number of namesakes in a league.
+    the work does not grow with the number of namesakes in a league. Each line-up row carries a 64-bit
+    filter of its match's event names, which drops most uninvolved players before the second shuffle.
     """
-    lineups = fielded(matches, F.col("id").alias("match_id"), _event_names().alias("mentioned"))
-    # Spark underrates the size of exploded rows. Staying an outer join rules out their broadcast.
+
+    def bit(name: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(name))
+
+    mentioned = F.aggregate(_event_names(), F.lit(0).cast("bigint"), lambda bits, n: bits.bitwiseOR(bit(n)))
+    lineups = fielded(matches, F.col("id").alias("match_id"), mentioned.alias("mentioned"))
+    # Spark underrates the size of exploded rows. An outer join rules out their broadcast.
     candidates = (
         lineups.join(_surnames(players).distinct(), [*SCOPE, "player_id"], "left")
-        .where(F.array_contains("mentioned", F.col("name")).eqNullSafe(True))
+        .where(F.col("mentioned").bitwiseAND(bit(F.col("name"))) != 0)
         .groupBy("match_id", "name")
         .agg(F.count("*").cast("int").alias("candidates"), F.min("player_id").alias("player_id"))
     )
@@ -97,7 +103,7 @@ def propose_name_repairs(
     return repairs.select(*name_key, "best.player_id", "best.distance")
 
 
-def fielded(documents: DataFrame, *keep) -> DataFrame:
+def fielded(documents: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per document and distinct, identifiable ``player_id`` who started or came on."""
     listed = F.array_union(or_empty("startings"), or_empty("subs"))
     entries = documents.select(*SCOPE, *keep, listed.alias("_listed"))
@@ -105,7 +111,7 @@ def fielded(documents: DataFrame, *keep) -> DataFrame:
     return entries.where(identifies_player(F.col("player_id")))
 
 
-def _event_names():
+def _event_names() -> Column:
     return F.array_distinct(F.concat(*(or_empty(f"{kind}.name") for kind in EVENT_KINDS)))
 
 

@@ -122,7 +122,7 @@ def warehouse_append_load(
         return fates.withColumn("table_name", F.lit(name))
 
     fates = run_together(spark, (partial(load, name) for name in (*WEEKLY_TABLES, *DIMENSIONS)))
-    return (
+    return materialize(
         union_by_name(fates)
         .groupBy("table_name", *SCOPE)
         .agg(
@@ -142,7 +142,8 @@ def weekly_backfill_resume(
     backfill(spark, data_dir, out_dir, resume=True)
     gold = Warehouse.within(spark, out_dir).gold
     loaded = (gold.read(name).select(F.lit(name).alias("table_name"), *WEEK) for name in WEEKLY_TABLES)
-    return union_by_name(loaded).groupBy("table_name", *WEEK).agg(F.count("*").alias("row_count"))
+    counts = union_by_name(loaded).groupBy("table_name", *WEEK).agg(F.count("*").alias("row_count"))
+    return materialize(counts)
 
 
 def pages_to_league_table(

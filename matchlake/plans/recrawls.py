@@ -1,6 +1,6 @@
 """Keeping stored match documents and standings in step with later crawls."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.lists import length_of
@@ -48,5 +48,5 @@ def recrawl_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_changes(inputs["match_docs"], inputs["match_recrawls"])
 
 
-def _digest() -> list:
+def _digest() -> list[Column | str]:
     return ["crawled_at", "score", "motm", length_of("goals").alias("goal_count")]

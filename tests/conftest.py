@@ -9,7 +9,7 @@ from tests.odd_tables import write_odd_tables
 
 # Tiny inputs spend their time compiling plans and creating files, not processing rows.
 JVM_OPTIONS = (
-    "-Xms3g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:InitialRAMPercentage=10 -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
     "-Djdk.lang.Process.launchMechanism=VFORK"
 )
 
