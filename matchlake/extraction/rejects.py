@@ -43,7 +43,7 @@ def unhealthy_pages(pages: DataFrame, source: str) -> DataFrame:
     return as_rejects(pages, source, _page_defect())
 
 
-def judge_pages(pages: DataFrame, source: str, *content: Selector) -> DataFrame:
+def classify_pages(pages: DataFrame, source: str, *content: Selector) -> DataFrame:
     """Each fetch with the ``reason`` against it, if any. Only rejected pages keep their html."""
     pages = pages.select("page_id", "url", "fetched_at", "html")
     read, reason = extract(pages, keep_html=True, health=page_health(*content)), _page_defect()
@@ -57,14 +57,14 @@ def judge_pages(pages: DataFrame, source: str, *content: Selector) -> DataFrame:
     )
 
 
-def rejected_pages(judged: DataFrame) -> DataFrame:
-    """The rejects among judged pages, and whether a later fetch of the url was good."""
-    judged = materialize(judged)
+def rejected_pages(classified: DataFrame) -> DataFrame:
+    """The rejects among classified pages, and whether a later fetch of the url was good."""
+    classified = materialize(classified)
     fetch = F.struct("fetched_at", "page_id")
-    good = judged.where(F.col("reason").isNull())
+    good = classified.where(F.col("reason").isNull())
     last_good = good.groupBy("source", "url").agg(F.max(fetch).alias("last_good"))
     recovered = F.coalesce(F.col("last_good") > fetch, F.lit(False))
-    rejected = judged.where(F.col("reason").isNotNull())
+    rejected = classified.where(F.col("reason").isNotNull())
     return skew_safe_join(rejected, last_good, ["source", "url"], "left").select(
         "source", "page_id", "url", "reason", recovered.alias("recovered"), "html"
     )

@@ -17,7 +17,7 @@ from matchlake.schemas import SIDES, WEEK
 
 OUTCOMES = ("home", "draw", "away")
 
-# Strength is judged on about two seasons of weeks. Every team also starts with a few imagined
+# Strength is measured over about two seasons of weeks. Every team also starts with a few imagined
 # matches of a typical score, which keeps a short history from being over-read.
 REMEMBERED_WEEKS = 76
 PRIOR_MATCHES, TYPICAL_GOALS = 8, 1.4

@@ -52,7 +52,7 @@ def credit_by_lineup(matches: DataFrame, players: DataFrame) -> DataFrame:
 
     mentioned = F.aggregate(_event_names(), F.lit(0).cast("bigint"), lambda bits, n: bits.bitwiseOR(bit(n)))
     lineups = fielded(matches, F.col("id").alias("match_id"), mentioned.alias("mentioned"))
-    # Spark underrates the size of exploded rows. An outer join rules out their broadcast.
+    # Spark underrates the size of exploded rows. The outer join and the hint rule out their broadcast.
     candidates = (
         lineups.join(_surnames(players).distinct(), [*SCOPE, "player_id"], "left")
         .where(F.col("mentioned").bitwiseAND(bit(F.col("name"))) != 0)
@@ -61,7 +61,7 @@ def credit_by_lineup(matches: DataFrame, players: DataFrame) -> DataFrame:
     )
     return (
         events(matches)
-        .join(candidates, ["match_id", "name"], "left")
+        .join(candidates.hint("merge"), ["match_id", "name"], "left")
         .select(
             *SCOPE,
             "match_id",

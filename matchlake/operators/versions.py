@@ -1,7 +1,8 @@
 """Pages are fetched and matches are crawled more than once; these pick the version that counts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,23 @@ def latest_matches(documents: DataFrame) -> DataFrame:
     return latest(documents.where(F.col("id").isNotNull()), ["id"], order)
 
 
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream without redelivered rows, however late they come.
+
+    Streaming de-duplication sends every copy of a row to the task that holds its key. So copies are
+    first thinned out where they are read, and a row delivered endlessly cannot swamp one task.
+    """
+    keys = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(range(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
 def as_first_crawls(documents: DataFrame) -> DataFrame:
     """Mark documents as coming from a week's regular crawl."""
     return documents.withColumn("recrawled", F.lit(False))

@@ -20,6 +20,7 @@ from matchlake.plans.layers import (
 from matchlake.plans.marts import MART_SOURCES, publish_mart
 from matchlake.runtime import materialize, output_folder, run_together, stored_meanwhile
 from matchlake.schemas import SCOPE, WEEK, WEEK_COLUMNS
+from matchlake.sources.database import Database
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake, weeks_of
 from matchlake.sources.table import ParquetTable, WriteReport
@@ -104,6 +105,13 @@ def append_to_warehouse(
     return [warehouse.gold.append(name, rows) for rows in batches]
 
 
+def append_to_database(spark: SparkSession, data_dir: str, database: Database, schema: str = "gold") -> None:
+    """Append the six gold tables to a warehouse in a SQL database, creating the missing ones."""
+    silver = partial(silver_table, bronze=delivered_bronze(spark, data_dir))
+    for name in (*DIMENSIONS, *WEEKLY_TABLES):
+        database.append(f"{schema}.{name}", gold_table(name, silver))
+
+
 def warehouse_append_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, current_season: int = 2024
 ) -> DataFrame:

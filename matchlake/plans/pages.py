@@ -18,7 +18,7 @@ from matchlake.extraction.match_tabs import (
     read_parts,
     readable_events,
 )
-from matchlake.extraction.rejects import judge_pages, rejected_pages
+from matchlake.extraction.rejects import classify_pages, rejected_pages
 from matchlake.extraction.selectors import TAG_NAME, Field, attribute, every, extract, first
 from matchlake.functions.lists import joined
 from matchlake.functions.urls import match_link
@@ -132,8 +132,8 @@ def referee_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_reject_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine blank and contentless pages, and say whether a later fetch repaired each."""
     inputs, lake = Inputs(spark, data_dir), Lake.within(spark, out_dir)
-    judged = (judge_pages(inputs[name], name, *content) for name, content in EXPECTED_CONTENT.items())
-    lake.quarantine("pages", rejected_pages(union_by_name(judged)))
+    classified = (classify_pages(inputs[name], name, *content) for name, content in EXPECTED_CONTENT.items())
+    lake.quarantine("pages", rejected_pages(union_by_name(classified)))
     return lake.quarantined("pages").drop("html")
 
 

@@ -17,12 +17,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is missing or has nothing in it."""
+    file_system, location = locate(spark, folder)
+    return not (file_system.exists(location) and file_system.listStatus(location))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a single file rather than a folder."""
     file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isFile()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> set[str]:
     """The paths below ``folder`` that match ``pattern``, relative to it."""
     file_system, location = locate(spark, f"{folder}/{pattern}")

@@ -59,20 +59,14 @@ class ParquetTable:
         self._wanted_shards = shards
         self._pending_note = f"{path}/_pending"
 
-    def exists(self) -> bool:
-        """Whether anything has been written here."""
-        return storage.exists(self.spark, self.path)
-
     def read(self) -> DataFrame:
         """All rows. Filters on partition columns skip the other partitions' files."""
         return self._scan().select(*self.schema.names)
 
     def current_rows(self) -> DataFrame:
         """The rows as their writer sees them: none at first, and never half an earlier update."""
-        if not self.exists():
-            return self._no_rows()
         self._finish_stopped_update()
-        return self.read()
+        return self._no_rows() if self._is_new() else self.read()
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The rows that equal a row of ``groups`` in all of its columns."""
@@ -98,9 +92,9 @@ class ParquetTable:
         ``groups`` holds key columns that decide the partition, for instance those of a week. A
         group for which ``rows`` has nothing ends up empty. All ``rows`` must belong to the groups.
         """
-        if not self.exists():
-            return self.replace(rows)
         self._finish_stopped_update()
+        if self._is_new():
+            return self.replace(rows)
         partitions = self._partitions_holding(groups)
         others = outside_groups(self._scan(partitions), groups)
         if others.isEmpty():
@@ -112,9 +106,9 @@ class ParquetTable:
     ) -> WriteReport:
         """Replace each key of ``changes`` by what ``combine`` makes of its stored and new rows."""
         changes = changes.select(*self.schema.names).to(self.schema)
-        if not self.exists():
-            return self.replace(combine(changes))
         self._finish_stopped_update()
+        if self._is_new():
+            return self.replace(combine(changes))
         groups = changes.select(*keys).distinct()
         partitions = self._partitions_holding(changes)
         if not self._placed_by <= set(keys):
@@ -174,6 +168,9 @@ class ParquetTable:
         report = WriteReport(self.path, seen["rows"], tuple(self.schema.names))
         return report.logged(), set(seen.get("partitions", "").split())
 
+    def _is_new(self) -> bool:
+        return storage.is_empty(self.spark, self.path)
+
     def _write_empty(self, folder: str) -> None:
         self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 

@@ -15,6 +15,7 @@ from matchlake.sources.lake import Lake
 
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+BATCHES_PER_COMPACTION = 50
 
 # No row is ever too late, so state is never evicted and has to live off the heap.
 STATE_DEFAULTS = {
@@ -69,12 +70,19 @@ class Feed:
         finally:
             query.stop()
 
-    def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame], object]) -> None:
+    def for_each_batch(
+        self,
+        stream: DataFrame,
+        apply: Callable[[DataFrame], object],
+        compact: Callable[[], object] | None = None,
+    ) -> None:
         """Run with each batch's new or updated rows passed to ``apply``, which must be repeatable."""
 
-        def handle(batch: DataFrame, _batch_id: int) -> None:
+        def handle(batch: DataFrame, batch_id: int) -> None:
             with stored_meanwhile(batch, self.spark) as rows:
                 apply(rows)
+            if compact and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                compact()
 
         self.run(stream.writeStream.outputMode("update").foreachBatch(handle))
 

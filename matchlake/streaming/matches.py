@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.incremental import NewestWeeks, live_player_totals, live_standings
 from matchlake.operators import facts
-from matchlake.operators.versions import as_first_crawls, as_recrawls
+from matchlake.operators.versions import as_first_crawls, as_recrawls, first_deliveries
 from matchlake.streaming.feed import Feed
 
 
@@ -16,7 +16,7 @@ def stream_event_facts(
     The state is one key per document seen, and the file sink's log makes each append exactly-once.
     """
     feed = Feed(spark, "event_facts", data_dir, out_dir, interval)
-    documents = feed.stream("match_docs").dropDuplicates(["id", "crawled_at"])
+    documents = first_deliveries(feed.stream("match_docs"), ["id", "crawled_at"])
     events = facts.events(documents, "crawled_at")
     path = feed.lake.path("silver", "events")
     feed.run(events.writeStream.format("parquet").partitionBy("season").option("path", path))
@@ -31,7 +31,7 @@ def stream_standings(
     crawls = as_first_crawls(feed.stream("match_docs"))
     crawls = crawls.unionByName(as_recrawls(feed.stream("match_recrawls")))
     standings = live_standings(feed.lake)
-    feed.for_each_batch(crawls.select(standings.columns), standings.apply)
+    feed.for_each_batch(crawls.select(standings.columns), standings.apply, standings.compact)
     return standings.read()
 
 
@@ -42,7 +42,7 @@ def stream_player_statistics(
     feed = Feed(spark, "player_statistics", data_dir, out_dir, interval)
     crawls = as_first_crawls(feed.stream("match_docs"))
     totals = live_player_totals(feed.lake, facts.player_info(feed.inputs["players"]))
-    feed.for_each_batch(crawls.select(totals.columns), totals.apply)
+    feed.for_each_batch(crawls.select(totals.columns), totals.apply, totals.compact)
     return totals.read()
 
 

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from matchlake import cli
 from matchlake.incremental import NewestMatches, NewestWeeks, live_standings
 from matchlake.operators.versions import as_first_crawls, as_recrawls
-from matchlake.plans.loads import backfill
+from matchlake.plans.loads import append_to_database, backfill
+from matchlake.sources.database import embedded_database
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import ParquetTable
 from matchlake.sources.warehouse import Warehouse
 from matchlake.statements import statement
-from matchlake.streaming import matches, pages
+from matchlake.streaming import feed, matches, pages
 from tests.helpers import (
     assert_same_rows,
     at,
@@ -82,6 +83,15 @@ def test_resuming_skips_finished_weeks_only(spark, tmp_path, monkeypatch):
     assert sorted(row.match_id for row in loaded.collect()) == ["B", "C", "a"]
 
 
+def test_gold_tables_reach_a_sql_database(spark, tmp_path):
+    data = deliver(spark, tmp_path, [match("a", goals=events("Kato@1'", "Nobody@2'"))])
+    with embedded_database(spark) as database:
+        append_to_database(spark, data, database)
+        goals = database.query("SELECT * FROM gold.goals_assists")
+        assert_same_rows(goals.select("player_id", "goal_minute"), [("p1", "1'"), (None, "2'")])
+        assert database.query("SELECT * FROM gold.team_info").first().stadium == "Ground"
+
+
 def test_command_line_from_backfill_to_answer(spark, tmp_path, capsys):
     data = deliver(spark, tmp_path, [match("a", goals=events("Kato@1'")), match("b", week=2)])
     out = ["--output", str(tmp_path / "out")]
@@ -182,6 +192,7 @@ def test_stream_resumes_with_later_files_and_after_a_failure(
         return job(spark, str(tmp_path), str(tmp_path / "out"))
 
     pq.write_table(pq.read_table(f"{data_dir}/players.parquet"), tmp_path / "players.parquet")
+    monkeypatch.setattr(feed, "BATCHES_PER_COMPACTION", 1)
     deliver_half(1)
     assert not run().isEmpty()
     deliver_half(0)
