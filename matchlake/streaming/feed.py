@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,6 +25,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 class Feed:
@@ -63,7 +65,7 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query copies the session's settings when it starts and keeps them in its checkpoint.
-        with settings(self.spark, self._state_settings()):
+        with _STARTING, settings(self.spark, self._state_settings()):
             query = writer.start()
         try:
             query.awaitTermination()

@@ -2,22 +2,25 @@
 
 import pytest
 
-from matchlake.jobs import all_jobs
 from matchlake.plans import marts
 from matchlake.statements import statement, statement_names
 from tests.helpers import assert_same_rows, plan_of
+from tests.job_runs import JOBS, run_selected_jobs
 
-JOBS = all_jobs()
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    return run_selected_jobs(request, spark, data_dir)
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) & statement_names()))
-def test_job_equals_its_statement(spark, duck, data_dir, name):
-    result = JOBS[name](spark, data_dir)
+def test_job_equals_its_statement(runs, duck, name):
+    result, found = runs[name].result()
     expected = duck.sql(statement(name))
     assert result.columns == list(expected.columns)
     rows = expected.fetchall()
     assert rows
-    assert_same_rows(result, rows)
+    assert_same_rows(found, rows)
     assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
 
 
