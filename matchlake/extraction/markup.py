@@ -24,6 +24,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# No character has such a number, and decoding thousands of digits would raise.
+_OVERLONG_ENTITY = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,7 +63,7 @@ class Page:
     """
 
     def __init__(self, html: str | None):
-        parts = _MARKUP.split(html or "")
+        parts = _MARKUP.split(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html or ""))
         self._texts, self._names, self._raw_attributes = parts[::4], parts[1::4], parts[3::4]
         self._ends = [len(self._names)] * (len(self._names) + 1)
         self._by_tag = defaultdict(list)

@@ -11,6 +11,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
@@ -97,4 +98,5 @@ def extract(pages: DataFrame, *, keep_html: bool = False, **fields: Field) -> Da
             columns = batch.select(kept_names).columns + pa.array(values, arrow_type).flatten()
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return spread(pages).mapInArrow(read_batches, StructType([*kept, *found.data_type]))
+    pages = spread(pages).withColumn("html", F.make_valid_utf8("html"))
+    return pages.mapInArrow(read_batches, StructType([*kept, *found.data_type]))

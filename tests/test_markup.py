@@ -1,9 +1,12 @@
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from matchlake.extraction.markup import WHOLE_PAGE, Page, Selector
+from matchlake.extraction.selectors import extract, first
 from tests.dom import parse
 
 # Pieces of deliberately broken markup, made up for the test.
@@ -52,3 +55,10 @@ def test_deep_nesting_and_stray_end_tags_take_linear_time():
     page = Page("<div>" * 100_000 + "</p>" * 100_000 + "<a>end")
     assert [page.text(at) for at in page.find(Selector("a", inside=Selector("div")))] == ["end"]
     assert time.monotonic() - started < 10
+
+
+# Deliberately corrupted text, made up for the test.
+@pytest.mark.parametrize("damage", [b"\xff", b"&#" + b"9" * 5000 + b";"], ids=["bytes", "entity"])
+def test_undecodable_text_does_not_fail_the_job(spark, damage):
+    pages = spark.range(1).select(F.lit(b"<p>a" + damage + b"b</p>").cast("string").alias("html"))
+    assert extract(pages, text=first(Selector("p"))).first().text == "a\N{REPLACEMENT CHARACTER}b"
