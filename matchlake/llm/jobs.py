@@ -8,11 +8,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import bpe, html_text, mixing, neighbours, toxicity
+from matchlake.llm import (
+    bpe,
+    html_text,
+    jaccard,
+    language_model,
+    line_dedup,
+    mixing,
+    neighbours,
+    pii,
+    quality,
+    toxicity,
+)
 from matchlake.runtime import spread
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXICITY_FOLDS = 4
+LANGUAGE_MODEL_FOLDS = 7
 HELD_OUT_FOLD = 2
 
 
@@ -63,12 +75,53 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 100, k:
     return found.orderBy("query_id", "rank")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a checksum of what patterns alone find."""
+    documents = read_table(spark, data_dir, "documents")
+    found = pii.find(documents, pii.train(pii.make_examples(documents)))
+    certain = F.filter("spans", lambda span: span.by_pattern)
+    counts = (F.size(certain) - F.size(F.array_remove(certain.kind, kind)) for kind in pii.PATTERN_KINDS)
+    return found.select(
+        "doc_id",
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in zip(pii.PATTERN_KINDS, counts)),
+        F.sha2(pii.listed(certain), 256).alias("base_sha256"),
+        pii.listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading plan of a corpus with its sources evened out: a row for each use of a document."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "source", "n_tokens", "epoch", "position")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts, and whether it is ordinary enough for its language and source to keep."""
+    judged = quality.judge(read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text"))
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "distance")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that an earlier place in the corpus already has."""
+    cleaned = line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_removed_lines", "text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of all but the ``held_out`` seventh, and by word counts."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out(LANGUAGE_MODEL_FOLDS))
+    model = language_model.train(documents.where("NOT held_out"))
+    scored = language_model.add_one_scores(language_model.score(documents, model), model)
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page, with its layout."""
     return html_text.extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents it resembles directly."""
+    linked = jaccard.link_similar(read_table(spark, data_dir, "documents"))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
