@@ -6,9 +6,11 @@ and a covariance, keep the rows nearest by Mahalanobis distance, and estimate ag
 Driessen, 1999). All groups take each step together, in DataFrame functions alone.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +34,9 @@ STATISTICS = {
 }
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_BASE_RULE = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
 _AXES = range(len(STATISTICS))
+_FLOORS = [floor for _, floor in STATISTICS.values()]
 _PAIRS = list(combinations_with_replacement(_AXES, 2))
 _RINGS_PER_DOUBLING = 16
 
@@ -42,7 +46,7 @@ class Estimator:
     """How the groups are described, and how far from its group a document may lie.
 
     ``support`` is the share of a group that the estimate rests on. ``prior_rows`` typical documents of the
-    whole corpus are imagined in every support, which steadies small groups and hardly moves large ones.
+    whole corpus are imagined in every group. They steady a small one, and a large one can outvote them.
     """
 
     support: float = 0.75
@@ -70,7 +74,7 @@ def judge(
             "others",
             "group",
             *COUNTS,
-            f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words AS base_failed",
+            f"{_BASE_RULE} AS base_failed",
             *(f"round({formula}, 4) AS x{axis}" for axis, (formula, _) in enumerate(STATISTICS.values())),
         )
     )
@@ -119,27 +123,37 @@ def fit(vectors: DataFrame, estimator: Estimator) -> DataFrame:
     Each group starts twice, from its own moments and from the corpus's medians, and the start that ends
     with the smaller determinant wins.
     """
+    names = [f"x{axis}" for axis in _AXES]
     with Steps() as steps:
-        vectors = steps.store(vectors.select("group", *(f"x{axis}" for axis in _AXES)).distinct())
-        quartiles = vectors.selectExpr(*(f"percentile(x{axis}, array(0.25, 0.5, 0.75))" for axis in _AXES)).first()
-        # The quartiles of a normal distribution are 1.349 standard deviations apart.
-        prior = [(middle, (high - low) / 1.349) for low, middle, high in (q or [0.0] * 3 for q in quartiles)]
+        vectors = steps.store(vectors.select("group", *names).distinct())
+        medians, spreads = _typical(vectors, names)
+        imagined = vectors.select("group", *map(F.lit, [*medians, estimator.prior_rows, 1])).distinct()
+        vectors = steps.store(vectors.selectExpr("*", "1D AS weight", "0 AS imagined").union(imagined))
+
         from_medians = sum(
-            (F.col(f"x{axis}") - middle) ** 2 / (spread**2 + floor**2)
-            for axis, ((middle, spread), (_, floor)) in enumerate(zip(prior, STATISTICS.values()))
+            (F.col(name) - median) ** 2 / (spread**2 + floor**2)
+            for name, median, spread, floor in zip(names, medians, spreads, _FLOORS)
         )
         starts = F.posexplode(F.array(F.lit(0.0), F.sqrt(from_medians))).alias("start", "distance")
-        estimates = steps.store(_concentrate(vectors.select("*", starts, F.lit(1e9).alias("before")), prior, estimator))
+        rows = vectors.select("*", starts, F.lit(math.inf).alias("before"))
         for _ in range(estimator.max_steps):
-            rows = look_up(vectors, estimates, ["group"])
-            rows = rows.withColumns({"distance": _distance(), "before": F.col("log_determinant")})
-            estimates = steps.store(_concentrate(rows, prior, estimator))
+            estimates = steps.store(_concentrate(rows, spreads, estimator.support))
             if estimates.where(F.col("before") - F.col("log_determinant") > estimator.tolerance).isEmpty():
                 break
+            rows = look_up(vectors, estimates, ["group"])
+            rows = rows.withColumns({"distance": _distance(), "before": F.col("log_determinant")})
         best = F.min(F.struct("log_determinant", "mean", "precision")).alias("best")
         return stored(estimates.groupBy("group").agg(best).select("group", "best.*"))
 
 
+def _typical(vectors: DataFrame, names: list[str]) -> tuple[list[float], list[float]]:
+    """Each statistic's median, and its deviation as judged from the nearer quartile."""
+    quartiles = vectors.agg(*(F.percentile(name, [0.25, 0.5, 0.75]) for name in names)).first()
+    lows, medians, highs = zip(*(found or [0.0] * 3 for found in quartiles))
+    gaps = (min(median - low, high - median) for low, median, high in zip(lows, medians, highs))
+    return list(medians), [gap / NormalDist().inv_cdf(0.75) for gap in gaps]
+
+
 def _repeated_words(words: Column) -> Column:
     def window_at(start: Column) -> Column:
         return F.xxhash64(*(words[start + offset] for offset in range(REPEAT_WINDOW)))
@@ -151,11 +165,12 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+        width = F.lit(REPEAT_WINDOW)
+        new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), width))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
     def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
+        entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, _once(_once(F.sort_array(entries), starts_of_repeats), covered))
 
@@ -163,51 +178,44 @@ def _repeated_words(words: Column) -> Column:
     return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, _once(windows, count)), F.lit(0))
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once rather than anew inside every lambda that names it."""
     return F.transform(F.array(value), use)[0]
 
 
 def _distance() -> Column:
     terms = (
-        f"{1 + (i != j)} * precision[{i * len(_AXES) + j}] * (x{i} - mean[{i}]) * (x{j} - mean[{j}])" for i, j in _PAIRS
+        f"{1 + (i != j)} * precision[{i * len(_AXES) + j}] * (x{i} - mean[{i}]) * (x{j} - mean[{j}])"
+        for i, j in _PAIRS
     )
     return F.expr(f"sqrt(abs({' + '.join(terms)}))")
 
 
-def _concentrate(rows: DataFrame, prior: list[tuple[float, float]], estimator: Estimator) -> DataFrame:
+def _concentrate(rows: DataFrame, spreads: list[float], support: float) -> DataFrame:
     """New estimates from the rows of least ``distance`` in each ``group`` and ``start``.
 
     Moments are summed in narrow rings of distance before the shuffle, so no group is ever sorted or
     gathered. Rings are then taken from the inside out, the last one in part.
     """
     keys = ["group", "start", "before"]
-    moments = {"n": "1", **{f"s{i}": f"x{i}" for i in _AXES}, **{f"s{i}_{j}": f"x{i} * x{j}" for i, j in _PAIRS}}
+    moments = {f"s{i}": f"x{i}" for i in _AXES}
+    moments |= {f"s{i}_{j}": f"x{i} * x{j} + imagined * {(i == j) * spreads[i] ** 2!r}D" for i, j in _PAIRS}
     ring = F.floor(F.log2(F.col("distance") + 0.1) * _RINGS_PER_DOUBLING).alias("ring")
-    rings = rows.groupBy(*keys, ring).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
+    sums = (F.expr(f"sum(weight * ({term})) AS {name}") for name, term in moments.items())
+    rings = rows.groupBy(*keys, ring).agg(F.sum("weight").alias("n"), *sums).where("n > 0")
+
     whole = Window.partitionBy(*keys)
-    weight = float(estimator.prior_rows)
-    real_rows = (F.sum("n").over(whole) + weight) * estimator.support - weight
-    wanted = real_rows - F.sum("n").over(whole.orderBy("ring")) + F.col("n")
+    wanted = F.sum("n").over(whole) * support - F.sum("n").over(whole.orderBy("ring")) + F.col("n")
     rings = rings.withColumn("taken", F.greatest(F.lit(0), F.least(F.lit(1), wanted / F.col("n"))))
-
-    imagined = {f"s{i}": prior[i][0] for i in _AXES}
-    imagined |= {f"s{i}_{j}": prior[i][0] * prior[j][0] + (i == j) * prior[i][1] ** 2 for i, j in _PAIRS}
-    averages = (
-        F.expr(f"(sum(taken * {name}) + {weight * value!r}D) / (sum(taken * n) + {weight!r}D) AS {name}")
-        for name, value in imagined.items()
-    )
-    floors = [floor for _, floor in STATISTICS.values()]
-    cells = (f"s{min(i, j)}_{max(i, j)} - s{i} * s{j} + {(i == j) * floors[i] ** 2!r}D" for i in _AXES for j in _AXES)
-    return (
-        rings.groupBy(*keys)
-        .agg(*averages)
-        .selectExpr(
-            *keys,
-            f"array({', '.join(f's{i}' for i in _AXES)}) AS mean",
-            f"inline(array({_inverse(f'array({", ".join(cells)})', len(_AXES))}))",
-        )
+    averages = (F.expr(f"sum(taken * {name}) / sum(taken * n) AS {name}") for name in moments)
+    mean = ", ".join(f"s{i}" for i in _AXES)
+    covariance = ", ".join(
+        f"s{min(i, j)}_{max(i, j)} - s{i} * s{j} + {(i == j) * _FLOORS[i] ** 2!r}D"
+        for i, j in product(_AXES, _AXES)
     )
+    inverse = _inverse(f"array({covariance})", len(_AXES))
+    estimates = rings.groupBy(*keys).agg(*averages)
+    return estimates.selectExpr(*keys, f"array({mean}) AS mean", f"inline(array({inverse}))")
 
 
 def _inverse(matrix: str, size: int) -> str:
