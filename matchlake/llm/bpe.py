@@ -211,7 +211,8 @@ def _reusable_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes: int)
         return [batch["fingerprint"], [ids.astype(vocabulary.id_type).tobytes() for ids in lists]]
 
     with Steps() as steps:
-        chunks = steps.store(map_texts(texts, describe, "text_key long, start int, size int, fingerprint long"))
+        schema = "text_key long, start int, size int, fingerprint long"
+        chunks = steps.store(map_texts(texts, describe, schema))
         one_place = (F.min_by(name, "text_key").alias(name) for name in ("text_key", "start", "size"))
         shared = chunks.groupBy("fingerprint").agg(*one_place, F.count("*").alias("uses")).where("uses > 1")
         contents = look_up(texts, steps.store(shared), ["text_key"]).selectExpr(

@@ -46,8 +46,18 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def text_key() -> Column:
+    """A 64-bit name for the whole text, under which results for it are joined back to its rows."""
+    return F.xxhash64(whole_text()).alias("text_key")
+
+
+def unpacked(documents: DataFrame, *replaced: str) -> list[Column]:
+    """The columns of ``documents`` from the struct ``document``, where their names could not clash."""
+    return [F.col("document")[name].alias(name) for name in documents.drop(*replaced).columns]
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a stored ``table``: by broadcast if its files are small, else by a shuffle that splits hot keys."""
+    """Join a stored ``table`` by broadcast if its files are small, else by a shuffle that splits hot keys."""
     if estimated_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return skew_safe_join(rows, table, keys, how)
@@ -101,7 +111,8 @@ def visit_blocks(
 
     every_wave = F.explode(F.sequence(F.lit(0), F.col("waves") - 1))
     one_wave = F.pmod(F.xxhash64(*visitors.columns), "waves")
-    return in_waves(residents, every_wave).cogroup(in_waves(visitors, one_wave)).applyInArrow(as_table, schema)
+    meetings = in_waves(residents, every_wave).cogroup(in_waves(visitors, one_wave))
+    return meetings.applyInArrow(as_table, schema)
 
 
 def _written(frame: DataFrame) -> ScratchTable:

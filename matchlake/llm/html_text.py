@@ -22,7 +22,8 @@ COLUMN_GAP = 2
 
 # How browsers show elements unless a style says otherwise.
 _UNSEEN = frozenset(
-    "audio canvas datalist desc iframe metadata noembed noframes noscript rp script style template title video".split()
+    """audio canvas datalist desc iframe metadata noembed noframes noscript rp script style template title
+    video""".split()
 )
 _OWN_LINES = BLOCKS | TABLE_PARTS | {"option", "textarea"}
 _LISTS = frozenset("dir menu ol ul".split())

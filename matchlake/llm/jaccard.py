@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import GOLDEN, Ragged, offsets_of, places_in, ranges, scrambled, word_hashes
-from matchlake.llm.frames import Steps, look_up, map_texts, stored, visit_blocks, whole_text
+from matchlake.llm.frames import (
+    Steps,
+    look_up,
+    map_texts,
+    stored,
+    text_key,
+    unpacked,
+    visit_blocks,
+    whole_text,
+)
 from matchlake.models.graph import connected_components
 from matchlake.operators.joins import skew_safe_join
 from matchlake.operators.ordering import running_totals, top_rows
@@ -32,7 +41,10 @@ _ROUNDING = 1e-6
 
 
 def link_similar(
-    documents: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS, block: int = BLOCK_SHINGLES
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    words: int = SHINGLE_WORDS,
+    block: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -43,20 +55,21 @@ def link_similar(
     ``block`` is the number of shingles that a task indexes and does not affect the result.
     """
     classes = _classes(documents, Fraction(str(threshold)), words, block)
-    rows = documents.select(F.struct("*").alias("document"), F.xxhash64(whole_text()).alias("text_key"))
-    passing = documents.drop("n_shingles", "component_id", "n_links").columns
+    rows = documents.select(F.struct("*").alias("document"), text_key())
     return look_up(rows, classes, ["text_key"], "left").select(
-        *(F.col("document")[name].alias(name) for name in passing),
+        *unpacked(documents, "n_shingles", "component_id", "n_links"),
         F.zeroifnull("size").alias("n_shingles"),
         F.coalesce("component_id", "document.doc_id").alias("component_id"),
         F.zeroifnull("links").alias("n_links"),
     )
 
 
-def without_near_copies(documents: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS) -> DataFrame:
+def without_near_copies(
+    documents: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS
+) -> DataFrame:
     """One row of each component of ``link_similar``: that with the smallest ``doc_id``, and only once."""
     classes = _classes(documents, Fraction(str(threshold)), words, BLOCK_SHINGLES)
-    rows = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64(whole_text()).alias("text_key"))
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", text_key())
     rows = top_rows(rows, ["text_key"], [F.asc_nulls_last("doc_id")], 1)
     return look_up(rows, classes.where("NOT leads"), ["text_key"], "left_anti").select("document.*")
 
@@ -93,7 +106,7 @@ class SkipIndex:
         self._marks = np.zeros(len(self.shingles), bool)
 
     def overlaps(self, sizes: np.ndarray, shared: Ragged, threshold: float) -> Iterator[tuple]:
-        """For each visiting set in turn: indexed sets, among them all similar ones, and the exact overlaps."""
+        """For each visiting set: some indexed sets, among them all similar ones, and the exact overlaps."""
         places = places_in(self.shingles, shared.values)
         visitors, leader = Ragged(places, shared.offsets).where(places >= 0), 0
         while leader < len(visitors):
@@ -118,7 +131,8 @@ class SkipIndex:
     def _probe(self, terms: np.ndarray, size: int, threshold: float) -> np.ndarray:
         smallest, largest = math.ceil(size * threshold - _ROUNDING), math.floor(size / threshold + _ROUNDING)
         prefix = terms[: max(0, len(terms) - smallest + 1)] << 32
-        first, end = self.runs.searchsorted(prefix | smallest), self.runs.searchsorted(prefix | largest, "right")
+        first = self.runs.searchsorted(prefix | smallest)
+        end = self.runs.searchsorted(prefix | largest, "right")
         runs, still_to_come = ranges(first, end), np.repeat(len(terms) - np.arange(len(prefix)), end - first)
         run_sizes = self.runs[runs] & 0xFFFFFFFF
         needed = np.ceil((size + run_sizes) * threshold / (1 + threshold) - _ROUNDING).astype(np.int64)
@@ -142,10 +156,10 @@ class SkipIndex:
 
 
 def _classes(documents: DataFrame, threshold: Fraction, words: int, block: int) -> DataFrame:
-    """Per ``text_key`` with words: ``size``, ``component_id``, ``links`` and whether it ``leads`` its class."""
+    """Per ``text_key`` with words: ``size``, ``component_id``, ``links`` and if it ``leads`` its class."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and not above 1")
-    texts = documents.select("doc_id", whole_text().alias("text")).withColumn("text_key", F.xxhash64("text"))
+    texts = documents.select("doc_id", whole_text().alias("text"), text_key())
     with Steps() as steps:
         described, unsettled = _screen(steps, texts, threshold, words)
         sets = _in_blocks(steps, texts, unsettled, threshold, words, block)
@@ -203,7 +217,8 @@ def _screen(steps: Steps, texts: DataFrame, threshold: Fraction, words: int) ->
             .groupBy("set_id")
             .agg(F.count("*").alias("private"))
         )
-        sets = described.groupBy("set_id", "size").agg(F.min("text_key").alias("text_key"), F.sum("rows").alias("copies"))
+        one_text, copies = F.min("text_key").alias("text_key"), F.sum("rows").alias("copies")
+        sets = described.groupBy("set_id", "size").agg(one_text, copies)
         may_link = f"(size - zeroifnull(private)) * {threshold.denominator} >= size * {threshold.numerator}"
         return described, steps.store(sets.join(private, "set_id", "left").where(may_link).drop("private"))
 
@@ -211,7 +226,7 @@ def _screen(steps: Steps, texts: DataFrame, threshold: Fraction, words: int) ->
 def _in_blocks(
     steps: Steps, texts: DataFrame, unsettled: DataFrame, threshold: Fraction, words: int, block: int
 ) -> DataFrame:
-    """The sets with their ``shared`` shingles, rarest first, and a ``block``. Like sets tend to be neighbours."""
+    """The sets with their ``shared`` shingles, rarest first, and a ``block`` that like sets tend to share."""
 
     def shingle(batch: pa.RecordBatch) -> list:
         sets = shingle_sets(batch["text"], words)
@@ -226,7 +241,7 @@ def _in_blocks(
             .groupBy("set_id")
             .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle.alias("shared"))
             .join(unsettled.drop("text_key"), "set_id")
-            .where(F.size("shared").cast("long") * threshold.denominator >= F.col("size") * threshold.numerator)
+            .where(f"size(shared) * {threshold.denominator}L >= size * {threshold.numerator}")
             .withColumn("family", F.array_min("shared"))
         )
         lined_up = running_totals(sets, [], ["family", "set_id"], block=F.size("shared"))
@@ -236,14 +251,16 @@ def _in_blocks(
 def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The blocks where each ``set_id`` may have a partner that is no larger than itself."""
     above, below = threshold.numerator, threshold.denominator
-    # Partners need this many shingles from their first common one on: above / (above + below) of both sizes.
+    prefix_length = f"size(shared) - (size * {above} - 1) DIV {below}"
+    # From their first common shingle on, partners must each have above / (above + below) of their two sizes
+    # left. So ``room / above`` is the size of the largest partner that may first meet a set at a position.
     prefixes = sets.selectExpr(
-        "*", f"posexplode(slice(shared, 1, size(shared) - (size * {above} - 1) DIV {below})) AS (position, shingle)"
-    ).withColumn("room", (F.size("shared") - F.col("position")).cast("long") * (above + below) - F.col("size") * above)
+        "*", f"posexplode(slice(shared, 1, {prefix_length})) AS (position, shingle)"
+    ).withColumn("room", F.expr(f"(size(shared) - position) * {above + below}L - size * {above}"))
     summaries = (
         prefixes.where(f"room >= size * {above}")
         .groupBy("shingle", "block")
-        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("room").alias("most_room"))
+        .agg(*map(F.expr, ["min(size) AS smallest", "max(size) AS largest", "max(room) AS most_room"]))
     )
     return (
         skew_safe_join(prefixes.select("set_id", "size", "shingle", "room"), summaries, ["shingle"])

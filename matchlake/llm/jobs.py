@@ -35,7 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The byte-level vocabulary in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
-    return bpe.Vocabulary.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return bpe.Vocabulary.from_file(os.path.join(folder, TOKENIZER_FILE))
 
 
 def is_held_out(folds: int) -> Column:
@@ -97,7 +98,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts, and whether it is ordinary enough for its language and source to keep."""
-    judged = quality.judge(read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text"))
+    judged = quality.judge(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "distance")
 
 
@@ -109,7 +110,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under a model of all but the ``held_out`` seventh, and by word counts."""
-    documents = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out(LANGUAGE_MODEL_FOLDS))
+    documents = read_table(spark, data_dir, "documents")
+    documents = documents.withColumn("held_out", is_held_out(LANGUAGE_MODEL_FOLDS))
     model = language_model.train(documents.where("NOT held_out"))
     scored = language_model.add_one_scores(language_model.score(documents, model), model)
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")

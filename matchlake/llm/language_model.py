@@ -19,7 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import GOLDEN, Ragged, offsets_of, places_in, scrambled, word_hashes
-from matchlake.llm.frames import Steps, look_up, map_texts, stored, text_function, visit_blocks, whole_text
+from matchlake.llm.frames import (
+    Steps,
+    look_up,
+    map_texts,
+    stored,
+    text_function,
+    text_key,
+    unpacked,
+    visit_blocks,
+    whole_text,
+)
 from matchlake.operators.joins import skew_safe_join
 
 MAX_ORDER = 8
@@ -58,20 +68,24 @@ def train(documents: DataFrame, order: int = 2, shard_bytes: int = SHARD_TEXT_BY
     shard_count = _text_bytes(texts) * order // shard_bytes + 1
 
     def count(batch: pa.RecordBatch) -> list:
-        keys, counts = np.unique(np.concatenate([keys for keys, _ in _ngrams(batch["text"], order)[1]]), return_counts=True)
+        keys, counts = _counted_keys(batch["text"], order)
         shards, edges = _by_shard(keys, shard_count)
-        return [shards, _packed(keys, edges), _packed(counts.astype(np.uint32), edges)]
+        return [shards, _as_bytes(keys, edges), _as_bytes(counts.astype(np.uint32), edges)]
 
     partial_counts = map_texts(texts, count, "shard int, keys binary, counts binary")
     schema = "shard int, bits binary, words array<struct<word: long, count: long>>"
     shards = stored(partial_counts.groupBy("shard").applyInArrow(_build_shard, schema))
     sizes = "length(bits)", "aggregate(words.count, 0L, (total, more) -> total + more)", "size(words)"
-    filter_bytes, tokens, vocabulary = shards.selectExpr(*(f"zeroifnull(sum({size}))" for size in sizes)).first()
+    totals = shards.selectExpr(*(f"zeroifnull(sum({size}))" for size in sizes))
+    filter_bytes, tokens, vocabulary = totals.first()
     return BloomModel(shards, shard_count, filter_bytes, order, tokens, vocabulary)
 
 
 def score(
-    documents: DataFrame, model: BloomModel, smoothing: float = 300.0, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    documents: DataFrame,
+    model: BloomModel,
+    smoothing: float = 300.0,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``score``, the log10 probability of the whole ``text`` and its end mark.
 
@@ -97,7 +111,8 @@ def score(
     def from_broadcast(keys: np.ndarray) -> np.ndarray:
         return read_levels(Ragged(shared.value, offsets), _shard_of(keys, shard_count), keys)
 
-    return documents.withColumn("score", text_function(lambda texts: scores(texts, from_broadcast), "double")(whole_text()))
+    score_of = text_function(lambda texts: scores(texts, from_broadcast), "double")
+    return documents.withColumn("score", score_of(whole_text()))
 
 
 def add_one_scores(documents: DataFrame, model: BloomModel, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -110,7 +125,8 @@ def add_one_scores(documents: DataFrame, model: BloomModel, common_words: int =
     counts = model.shards.select(F.inline("words"))
     common = counts.where(F.col("count") >= model.tokens / common_words).toArrow()
     words = np.asarray(common["word"]).view(np.uint64)
-    shared = documents.sparkSession.sparkContext.broadcast((np.sort(words), np.asarray(common["count"])[words.argsort()]))
+    in_order = np.sort(words), np.asarray(common["count"])[words.argsort()]
+    shared = documents.sparkSession.sparkContext.broadcast(in_order)
 
     def tally(batch: pa.RecordBatch) -> list:
         tokens, [(keys, _)] = _ngrams(batch["text"], 1)
@@ -177,7 +193,8 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[Ragged, list[tuple[np.ndarray,
     """
     words = word_hashes(texts)
     edges = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
-    tokens = Ragged(np.insert(words.values, edges, np.tile([_START, _END], len(words))), offsets_of(words.sizes + 2))
+    marked = np.insert(words.values, edges, np.tile([_START, _END], len(words)))
+    tokens = Ragged(marked, offsets_of(words.sizes + 2))
     hashes, positions, found = tokens.values, tokens.positions, []
     for history in range(order):
         ends = np.flatnonzero(positions >= history)
@@ -186,8 +203,12 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[Ragged, list[tuple[np.ndarray,
     return tokens, found
 
 
+def _counted_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate([keys for keys, _ in _ngrams(texts, order)[1]]), return_counts=True)
+
+
 def _log_probabilities(
-    texts: pa.Array, order: int, outcomes: int, smoothing: float, levels_of: Callable[[np.ndarray], np.ndarray]
+    texts: pa.Array, order: int, outcomes: int, smoothing: float, levels_of: Callable
 ) -> np.ndarray:
     tokens, ngrams = _ngrams(texts, order)
     distinct, places = np.unique(np.concatenate([keys for keys, _ in ngrams]), return_inverse=True)
@@ -207,8 +228,9 @@ def _log_probabilities(
 def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in batches:
-        keys, places = np.unique(np.append(keys, _unpacked(batch["keys"], np.uint64)), return_inverse=True)
-        counts = np.bincount(places, np.append(counts, _unpacked(batch["counts"], np.uint32))).astype(np.int64)
+        keys, places = np.unique(np.append(keys, _from_bytes(batch["keys"], np.uint64)), return_inverse=True)
+        counts = np.append(counts, _from_bytes(batch["counts"], np.uint32))
+        counts = np.bincount(places, counts).astype(np.int64)
     is_word = (keys & 7 == 0) & (keys != _START >> 3 << 3)
     words = pa.StructArray.from_arrays([keys[is_word].view(np.int64), counts[is_word]], ["word", "count"])
     bits = build_filter(keys, counts).tobytes()
@@ -217,46 +239,48 @@ def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
 
 
 def _score_by_shuffle(documents: DataFrame, model: BloomModel, scores: Callable) -> DataFrame:
-    """The ``score`` of each ``text_key``. Bundles of texts send their keys to the shards and get levels back."""
+    """Each ``text_key``'s ``score``. Bundles of texts send their keys to the shards and get levels back."""
     order, shard_count = model.order, model.shard_count
 
     def ask(bundle: pa.Table) -> pa.Table:
-        ngrams = _ngrams(bundle["text"].combine_chunks(), order)[1]
-        keys = np.unique(np.concatenate([keys for keys, _ in ngrams]), return_counts=True)[0]
+        keys, _ = _counted_keys(bundle["text"].combine_chunks(), order)
         shards, edges = _by_shard(keys, shard_count)
-        return pa.table({"bundle": pa.repeat(bundle["bundle"][0], len(shards)), "block": shards, "keys": _packed(keys, edges)})
+        sender = pa.repeat(bundle["bundle"][0], len(shards))
+        return pa.table({"bundle": sender, "block": shards, "keys": _as_bytes(keys, edges)})
 
     def answer(shard: pa.Table, questions: pa.Table) -> list:
-        bits = _unpacked(shard["bits"], np.uint64) if len(shard) else np.zeros(1, np.uint64)
-        keys = _unpacked(questions["keys"], np.uint64)
+        bits = _from_bytes(shard["bits"], np.uint64) if len(shard) else np.zeros(1, np.uint64)
+        keys = _from_bytes(questions["keys"], np.uint64)
         levels = read_levels(Ragged(bits, np.array([0, len(bits)])), np.zeros(len(keys), int), keys)
         edges = offsets_of([len(packed) // 8 for packed in questions["keys"].to_pylist()])
-        return [questions["bundle"], questions["block"], _packed(levels, edges)]
+        return [questions["bundle"], questions["block"], _as_bytes(levels, edges)]
 
     def finish(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        levels = _unpacked(answers.sort_by("shard")["levels"], np.uint8)
-        return pa.table({"text_key": bundle["text_key"], "score": scores(bundle["text"].combine_chunks(), lambda _: levels)})
+        levels = _from_bytes(answers.sort_by("shard")["levels"], np.uint8)
+        found = scores(bundle["text"].combine_chunks(), lambda _: levels)
+        return pa.table({"text_key": bundle["text_key"], "score": found})
 
     with Steps() as steps:
         texts = _keyed_texts(documents)
         bundles = _text_bytes(texts) * order * 2 // SHARD_TEXT_BYTES + 1
         texts = steps.store(texts.distinct().withColumn("bundle", F.pmod("text_key", F.lit(bundles))))
-        questions = steps.store(texts.groupBy("bundle").applyInArrow(ask, "bundle long, block int, keys binary"))
+        questions = texts.groupBy("bundle").applyInArrow(ask, "bundle long, block int, keys binary")
         filters = model.shards.selectExpr("shard AS block", "bits")
         load = F.length("keys") / (2 * SHARD_TEXT_BYTES)
-        answers = steps.store(visit_blocks(steps, filters, questions, load, answer, "bundle long, shard int, levels binary"))
-        return stored(texts.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(finish, "text_key long, score double"))
+        schema = "bundle long, shard int, levels binary"
+        answers = steps.store(visit_blocks(steps, filters, steps.store(questions), load, answer, schema))
+        answered = texts.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+        return stored(answered.applyInArrow(finish, "text_key long, score double"))
 
 
 def _keyed_texts(documents: DataFrame) -> DataFrame:
-    return documents.select(whole_text().alias("text")).withColumn("text_key", F.xxhash64("text"))
+    return documents.select(whole_text().alias("text"), text_key())
 
 
 def _attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     added = results.drop("text_key").columns
-    rows = documents.select(F.struct("*").alias("document"), F.xxhash64(whole_text()).alias("text_key"))
-    passing = (F.col("document")[name].alias(name) for name in documents.drop(*added).columns)
-    return look_up(rows, results, ["text_key"], "left").select(*passing, *added)
+    rows = documents.select(F.struct("*").alias("document"), text_key())
+    return look_up(rows, results, ["text_key"], "left").select(*unpacked(documents, *added), *added)
 
 
 def _text_bytes(texts: DataFrame) -> int:
@@ -273,9 +297,9 @@ def _by_shard(ascending: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.n
     return shards[starts], np.append(starts, len(shards))
 
 
-def _packed(values: np.ndarray, edges: np.ndarray) -> list[bytes]:
+def _as_bytes(values: np.ndarray, edges: np.ndarray) -> list[bytes]:
     return [values[start:end].tobytes() for start, end in pairwise(edges)]
 
 
-def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+def _from_bytes(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)

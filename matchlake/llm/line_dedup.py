@@ -56,7 +56,7 @@ def deduplicate_lines(documents: DataFrame, likeness: Likeness = Likeness()) ->
         removals = stored(_removals(steps, occurrences.withColumn("group", F.coalesce("group", "line"))))
 
     written = F.split("document.text", "\n")
-    text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(_without(written, F.col("removed")))
+    text = F.nvl2("removed", _without(written, F.col("removed")), "document.text")
     names = documents.drop("n_removed_lines").columns
     return look_up(rows, removals, ["row_key"], "left").select(
         *((text if name == "text" else F.col("document")[name]).alias(name) for name in names),
@@ -87,7 +87,7 @@ def signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
         f"pos % 2 * {_ONE_IN_EACH}L AS half",
         *(f"xxhash64(col, {block}) AS hash_{block}" for block in range(likeness.blocks)),
     )
-    votes = (f"sum((shiftrightunsigned(hash_{block}, {shift}) & {_ONE_IN_EACH}L) - half)" for block, shift in places)
+    votes = (f"sum((shiftright(hash_{block}, {shift}) & {_ONE_IN_EACH}L) - half)" for block, shift in places)
     # Lifted to just under a power of two, a counter reaches that bit exactly if it was positive.
     top = _COUNTER_BITS - 2
     bits = (
@@ -113,12 +113,16 @@ def _groups(steps: Steps, lines: DataFrame, likeness: Likeness) -> DataFrame:
 
     members = look_up(members, groups, ["line"], "left").withColumn("group", F.coalesce("group", "line"))
     divided = members.groupBy("bucket", "group").count().groupBy("bucket")
-    divided = divided.agg(F.max(F.struct("count", "group")).group.alias("largest"), F.count("*").alias("groups"))
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    divided = divided.agg(largest, F.count("*").alias("groups"))
     members = steps.store(skew_safe_join(members, divided.where("groups > 1"), ["bucket"]))
-    outsiders = members.where("group != largest").selectExpr("bucket", "line AS other", "group AS other_group")
+    outsiders = members.where("group != largest")
+    outsiders = outsiders.selectExpr("bucket", "line AS other", "group AS other_group")
     across = skew_safe_join(members, outsiders, ["bucket"]).where("group = largest OR group < other_group")
     bridges = steps.store(_verified(across.where("pivot NOT IN (line, other)"), texts, likeness))
-    return groups if bridges.isEmpty() else steps.store(connected_components(stars.union(bridges)).toDF("line", "group"))
+    if bridges.isEmpty():
+        return groups
+    return steps.store(connected_components(stars.union(bridges)).toDF("line", "group"))
 
 
 def _shared_buckets(steps: Steps, lines: DataFrame, likeness: Likeness) -> DataFrame:
@@ -127,12 +131,14 @@ def _shared_buckets(steps: Steps, lines: DataFrame, likeness: Likeness) -> DataF
         blocks = briefly.store(signatures(lines, likeness)).select("line", F.posexplode("blocks"))
         entries = blocks.select("line", F.xxhash64("pos", "col").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("line").alias("pivot"), F.count("*").alias("lines"))
-        return steps.store(look_up(entries, briefly.store(buckets.where("lines > 1").drop("lines")), ["bucket"]))
+        shared = briefly.store(buckets.where("lines > 1").drop("lines"))
+        return steps.store(look_up(entries, shared, ["bucket"]))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of ``line`` and ``other`` that are similar enough, as edges."""
-    pairs = pairs.where("line != other").selectExpr("least(line, other) AS source", "greatest(line, other) AS target")
+    pairs = pairs.where("line != other")
+    pairs = pairs.selectExpr("least(line, other) AS source", "greatest(line, other) AS target")
     pairs = skew_safe_join(pairs.distinct(), texts.toDF("source", "one"), ["source"])
     pairs = skew_safe_join(pairs, texts.toDF("target", "two"), ["target"])
     longer = F.greatest(F.length("one"), F.length("two"))
@@ -141,7 +147,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     for end in (F.left, F.right):
         pairs = pairs.withColumn("equal", F.explode(F.array(_equal_characters(end))))
         rest = F.right if end is F.left else F.left
-        pairs = pairs.withColumns({name: rest(name, F.length(name) - F.col("equal")) for name in ("one", "two")})
+        trimmed = {name: rest(name, F.length(name) - F.col("equal")) for name in ("one", "two")}
+        pairs = pairs.withColumns(trimmed)
     close = "greatest(length(one), length(two)) <= allowed OR levenshtein(one, two, allowed) >= 0"
     return pairs.where(close).select("source", "target")
 

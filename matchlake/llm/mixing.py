@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.llm.frames import WORD, Steps, look_up, stored
+from matchlake.llm.frames import WORD, Steps, look_up, stored, unpacked
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,9 @@ def mix(documents: DataFrame, mixture: Mixture = Mixture(), tokens: Column | Non
     in_last = F.struct(_turn(last_epoch, mixture.seed).alias("turn"), "draw") <= F.col("cut")
     uses = (last_epoch + F.when(in_last, 1).otherwise(0)).cast("int")
     drawn = look_up(keyed, plan, ["source_key"]).select("*", F.posexplode(F.array_repeat(F.lit(0), uses)))
-    position = (F.col("pos") + _turn(F.col("pos").cast("long"), mixture.seed) / F.col("blocks")) / F.col("epochs")
-    passing = (F.col("document")[name].alias(name) for name in documents.drop("n_tokens", "epoch", "position").columns)
+    epoch = F.col("pos").cast("long")
+    position = (epoch + _turn(epoch, mixture.seed) / F.col("blocks")) / F.col("epochs")
+    passing = unpacked(documents, "n_tokens", "epoch", "position")
     return drawn.select(*passing, "n_tokens", F.col("pos").alias("epoch"), position.alias("position"))
 
 
@@ -96,7 +97,7 @@ def _power_sum(sources_by_size: dict[int, int], exponent: float) -> float:
 
 
 def _with_epochs(totals: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add each source's ``epochs``, and its number of ``blocks``: a power of two near the root of its rows."""
+    """Add each source's ``epochs`` and ``blocks``, a power of two near the square root of its rows."""
     # However many sources there are, T tokens allow fewer than sqrt(2 T) different sizes.
     sources_by_size = dict(totals.groupBy("tokens").count().collect())
     epochs = F.lit(0.0)
@@ -139,10 +140,12 @@ def _with_cuts(steps: Steps, sizes: DataFrame, sources: DataFrame, seed: int) ->
         .groupBy("source_key", "turn")
         .agg(last_draw)
     )
-    return sources.join(cuts.select("source_key", F.struct("turn", "draw").alias("cut")), "source_key", "left")
+    cuts = cuts.select("source_key", F.struct("turn", "draw").alias("cut"))
+    return sources.join(cuts, "source_key", "left")
 
 
 def _turn(epoch: Column, seed: int) -> Column:
     """When a document's block comes up in an epoch. An odd stride permutes a power of two of blocks."""
-    stride, shift = (F.pmod(F.xxhash64("source_key", epoch, F.lit(seed), F.lit(use)), "blocks") for use in (0, 1))
+    draws = (F.xxhash64("source_key", epoch, F.lit(seed), F.lit(use)) for use in range(2))
+    stride, shift = (F.pmod(draw, "blocks") for draw in draws)
     return F.pmod(F.pmod("draw", "blocks") * stride.bitwiseOR(1) + shift, "blocks")

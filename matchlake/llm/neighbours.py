@@ -103,7 +103,9 @@ class _Space:
         return self.stretch * radius + 1e-9 * np.abs(projected).max()
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, search: Search = Search()
+) -> DataFrame:
     """Each query's ``k`` nearest vectors: ``query_id``, ``rank``, ``vec_id`` and Euclidean ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``. A query never finds its own id, ties go to the smaller
@@ -142,7 +144,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
     def below(value: float) -> float:
         powers = (degrees / 2 + term for term in range(int(value) + 100))
-        return sum(math.exp(power * math.log(value / 2) - value / 2 - math.lgamma(power + 1)) for power in powers)
+        logs = (power * math.log(value / 2) - value / 2 - math.lgamma(power + 1) for power in powers)
+        return sum(map(math.exp, logs))
 
     low, high = 0.0, 4.0 * degrees + 200
     for _ in range(50):
@@ -157,7 +160,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select("vec_id", "embedding").distinct()
 
 
-def _index(steps: Steps, vectors: DataFrame, space: _Space, search: Search) -> tuple[KdTree, np.ndarray, DataFrame]:
+def _index(
+    steps: Steps, vectors: DataFrame, space: _Space, search: Search
+) -> tuple[KdTree, np.ndarray, DataFrame]:
     """The tree of cells, the number of each cell's first block, and the vectors with their ``block``."""
     draw = F.xxhash64("vec_id", "embedding", F.lit(search.seed))
 
@@ -167,7 +172,8 @@ def _index(steps: Steps, vectors: DataFrame, space: _Space, search: Search) -> t
 
     rows = vectors.count()
     drawn = vectors.where(F.pmod(draw, F.lit(rows // search.sample_rows + 1)) == 0)
-    drawn = steps.store(drawn.select(F.arrow_udf(projected, "array<double>")("embedding"), draw).toDF("point", "draw"))
+    point = F.arrow_udf(projected, "array<double>")("embedding")
+    drawn = steps.store(drawn.select(point.alias("point"), draw.alias("draw")))
     sample = drawn.orderBy("draw").limit(search.sample_rows).toArrow()["point"]
     points = Ragged.from_arrow(sample).values.reshape(-1, search.projections)
     cells = KdTree(points, (rows // search.block_rows).bit_length())

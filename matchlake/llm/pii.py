@@ -15,9 +15,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm import pii_examples, semi_crf
+from matchlake.llm import semi_crf
 from matchlake.llm.arrays import Ragged, list_offsets, offsets_of
 from matchlake.llm.frames import map_texts, text_function, whole_text
+from matchlake.llm.pii_examples import WORD_LISTS, planted, weakly_marked
 from matchlake.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from matchlake.llm.semi_crf import Passages, SemiCrf
 
@@ -25,20 +26,23 @@ KINDS = (*PATTERN_KINDS, "name", "address", "birth_date", "id_number", "bank_acc
 CUE_REACH = 24
 MAX_EXAMPLE_CHARACTERS = 200
 
-_WORD_CLASSES = {word: name for name, words in pii_examples.WORD_LISTS.items() for word in words}
-_WORD_CLASSES |= {form(word): "credential" for word in pii_examples.WORD_LISTS["credential"] for form in (str.title, str.upper)}
+_WORD_CLASSES = {word: name for name, words in WORD_LISTS.items() for word in words}
+_WORD_CLASSES |= {form(w): "credential" for w in WORD_LISTS["credential"] for form in (str.title, str.upper)}
 _WORD_CLASSES |= {"at": "at", "dot": "dot"}
-_CUE = rf"[0-9@=:]+|[ (\[]dot[ )\]]|[(\[]at[)\]]|\p{{Lu}}\p{{Ll}}+ \p{{Lu}}|(?:{'|'.join(pii_examples.WORD_LISTS['title'])})\. "
+_TITLES = "|".join(WORD_LISTS["title"])
+_CUE = rf"[0-9@=:]+|[ (\[]dot[ )\]]|[(\[]at[)\]]|\p{{Lu}}\p{{Ll}}+ \p{{Lu}}|(?:{_TITLES})\. |AKIA"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 
 
-def make_examples(documents: DataFrame, max_documents: int = 2000, invented: int = 3000, seed: int = 0) -> DataFrame:
+def make_examples(
+    documents: DataFrame, max_documents: int = 2000, invented: int = 3000, seed: int = 0
+) -> DataFrame:
     """Marked passages (``text``, ``spans``) from at most ``max_documents`` texts, chosen by hash.
 
     Each text gives a passage around a cue, marked by patterns, and words for ``invented`` more passages.
     """
     texts = documents.select(whole_text().alias("text")).withColumn("draw", F.xxhash64("text", F.lit(seed)))
-    drawn = texts.join(F.broadcast(texts.select("draw").distinct().orderBy("draw").limit(max_documents)), "draw")
+    drawn = texts.join(F.broadcast(texts.select("draw").distinct().sort("draw").limit(max_documents)), "draw")
 
     def excerpts(batch: pa.RecordBatch) -> list:
         around_cues = [""] * len(batch)
@@ -49,9 +53,10 @@ def make_examples(documents: DataFrame, max_documents: int = 2000, invented: int
         return [batch["draw"], around_cues, pc.utf8_slice_codeunits(batch["text"], 0, MAX_EXAMPLE_CHARACTERS)]
 
     rows = sorted(map_texts(drawn, excerpts, "draw long, cued string, opening string").distinct().collect())
-    examples = [pii_examples.weakly_marked(row.cued) for row in rows if row.cued]
-    examples += pii_examples.planted([row.opening for row in rows], invented, seed)
-    return documents.sparkSession.createDataFrame(examples, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    examples = [weakly_marked(row.cued) for row in rows if row.cued]
+    examples += planted([row.opening for row in rows], invented, seed)
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    return documents.sparkSession.createDataFrame(examples, schema)
 
 
 def train(examples: DataFrame, max_examples: int = 20_000, epochs: int = 3) -> SemiCrf:
@@ -78,14 +83,16 @@ def find(documents: DataFrame, model: SemiCrf) -> DataFrame:
     within a line. A null or empty text has no spans.
     """
     spans_of = text_function(
-        lambda texts: find_spans(texts, model), "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
+        lambda texts: find_spans(texts, model),
+        "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>",
     )
     return documents.withColumn("spans", spans_of(whole_text()))
 
 
 def listed(spans: Column) -> Column:
     """Spans as one string: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    labels = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(labels, ",")
 
 
 def find_spans(texts: pa.Array, model: SemiCrf) -> pa.Array:
@@ -103,7 +110,8 @@ def find_spans(texts: pa.Array, model: SemiCrf) -> pa.Array:
         row, offset, taken = origins[passage]
         if not any(taken[start:end]):
             spans[row].append((KINDS[kind], offset + start, offset + end, False))
-    return pa.array([sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans], pa.list_(_SPAN))
+    ordered = [sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans]
+    return pa.array(ordered, pa.list_(_SPAN))
 
 
 def _cued_lines(texts: pa.Array) -> Iterator[tuple[int, int, str]]:

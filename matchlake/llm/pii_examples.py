@@ -68,8 +68,17 @@ _TEMPLATES = {
         "DOB: «1#.0#.19##»",
     ),
     "id_number": ("«###-##-####»", "SSN: «###-##-####»", "passport number «^########»"),
-    "bank_account": ("«^^## #### #### #### #### ##»", "IBAN «^^####################»", "account number «##########»"),
-    "secret": ("{credential}=«{key}»", '{credential} = "«{key}»"', "{credential}: «{key}»", "«AKIA{capitals}»"),
+    "bank_account": (
+        "«^^## #### #### #### #### ##»",
+        "IBAN «^^####################»",
+        "account number «##########»",
+    ),
+    "secret": (
+        "{credential}=«{key}»",
+        '{credential} = "«{key}»"',
+        "{credential}: «{key}»",
+        "«AKIA{capitals}»",
+    ),
     "harmless": (
         "{number}",
         "in 19##",
@@ -96,7 +105,8 @@ _TEMPLATES = {
 }
 
 # Well-known forms of credentials: an access key id, and a long value assigned to a credential's name.
-_KNOWN_SECRET = re.compile(rf"""\b(AKIA[A-Z0-9]{{16}})\b|\b(?:{"|".join(WORD_LISTS["credential"])}) ?[=:] ?"?(\w{{8,}})""")
+_CREDENTIALS = "|".join(WORD_LISTS["credential"])
+_KNOWN_SECRET = re.compile(rf'\b(AKIA[A-Z0-9]{{16}})\b|\b(?:{_CREDENTIALS}) ?[=:] ?"?(\w{{8,}})')
 
 
 def weakly_marked(passage: str) -> tuple[str, list[Span]]:

@@ -22,7 +22,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 def pattern_spans(text: str) -> list[Span]:
     """Kind, start and end of each match, in code points, by start and then by kind."""
     spans = [("email", *span) for span in _emails(text)]
-    for kind, pattern, passes in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    checked = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
+    for kind, pattern, passes in checked:
         spans += [(kind, *found.span()) for found in pattern.finditer(text) if passes(found[0])]
     return sorted(spans, key=lambda span: span[1])
 

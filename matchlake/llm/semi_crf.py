@@ -47,7 +47,8 @@ class Passages:
         after = np.minimum(last + 1, len(self.room) - 1)
 
         def whole(values: np.ndarray) -> np.ndarray:
-            return ((values[last] + self._attached[last] * (lengths > 1)) * GOLDEN ** lengths.astype(np.uint64)).cumsum(1)
+            tokens = values[last] + self._attached[last] * (lengths > 1)
+            return (tokens * GOLDEN ** lengths.astype(np.uint64)).cumsum(1)
 
         def behind(values: np.ndarray, steps: int) -> np.ndarray:
             return values[np.maximum(first - steps, 0)] * (self.positions[first] >= steps)
@@ -97,7 +98,7 @@ class SemiCrf:
         return total
 
     def best_segments(self, passages: Passages) -> list[Segment]:
-        """The segments of each passage's best segmentation: passage, type, and start and end in characters."""
+        """The best segmentations' segments: passage, type, and start and end in characters."""
         # A segment that loses even with the best neighbours on both sides is in no best segmentation.
         help_at_most = self.transitions.max(axis=0, initial=0) + self.transitions.max(axis=1, initial=0)
         hopeful = []
@@ -124,7 +125,8 @@ def best_path(segments: list[tuple], transitions: list[list[float]], positions:
         for passed in [at for at in ending if at < first or at == first and not positions[first]]:
             free = max(free, *ending.pop(passed).values(), key=lambda path: path[0])
         if kind is not None:
-            touching = ((total + transitions[last][kind], way) for last, (total, way) in ending.get(first, {}).items())
+            before = ending.get(first, {}).items()
+            touching = ((total + transitions[last][kind], way) for last, (total, way) in before)
             total, way = max([free, *touching], key=lambda path: path[0])
             if total + score > ending.setdefault(end, {}).get(kind, (-np.inf,))[0]:
                 ending[end][kind] = total + score, (way, (first, end, kind))
@@ -135,7 +137,9 @@ def best_path(segments: list[tuple], transitions: list[list[float]], positions:
     return chosen[::-1]
 
 
-def fit(passages: Passages, marked: Sequence[Segment], types: int, epochs: int, batch_size: int = 32) -> SemiCrf:
+def fit(
+    passages: Passages, marked: Sequence[Segment], types: int, epochs: int, batch_size: int = 32
+) -> SemiCrf:
     """Maximise the likelihood of the marked segmentations with AdaGrad.
 
     Marks that do not begin and end with a token, are too long, or overlap an earlier one are ignored.
@@ -146,16 +150,20 @@ def fit(passages: Passages, marked: Sequence[Segment], types: int, epochs: int,
     order = np.random.default_rng(0)
     by_size = np.flatnonzero(passages.layout.sizes)
     by_size = by_size[np.argsort(passages.layout.sizes[by_size] + order.normal(0, 5, len(by_size)))]
-    batches = [passages.layout.take(by_size[at : at + batch_size]) for at in range(0, len(by_size), batch_size)]
+    batches = [
+        passages.layout.take(by_size[at : at + batch_size]) for at in range(0, len(by_size), batch_size)
+    ]
     for number in order.permuted(np.tile(np.arange(len(batches)), (epochs, 1)), axis=1).ravel():
         tokens = batches[number].values
         features = passages.features(tokens)
-        excess, pair_excess = expected_counts(model.scores(features, passages.room[tokens]), model.transitions, batches[number])
+        scores = model.scores(features, passages.room[tokens])
+        excess, pair_excess = expected_counts(scores, model.transitions, batches[number])
         starts = np.flatnonzero(lengths[tokens])
         marks = tokens[starts]
         excess[starts, lengths[marks] - 1, kinds[marks]] -= 1
         marks = marks[lengths[marks] < passages.room[marks]]
-        np.subtract.at(pair_excess, (kinds[marks], kinds[marks + lengths[marks]]), lengths[marks + lengths[marks]] > 0)
+        following = marks + lengths[marks]
+        np.subtract.at(pair_excess, (kinds[marks], kinds[following]), lengths[following] > 0)
 
         first, length, kind = np.nonzero(np.abs(excess) > 1e-3)
         cells, places = np.unique((features[:, first, length] * types + kind).ravel(), return_inverse=True)
@@ -167,13 +175,16 @@ def fit(passages: Passages, marked: Sequence[Segment], types: int, epochs: int,
     return model
 
 
-def expected_counts(scores: np.ndarray, transitions: np.ndarray, batch: Ragged) -> tuple[np.ndarray, np.ndarray]:
+def expected_counts(
+    scores: np.ndarray, transitions: np.ndarray, batch: Ragged
+) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward: the probability of each segment, and the expected count of each touching pair."""
     width, types, touch = batch.sizes.max(), len(transitions), np.exp(transitions)
     worth = np.zeros((width, len(batch), MAX_TOKENS, types))
     worth[batch.positions, batch.owners] = np.exp(scores.clip(max=30))
     # Sums over the segmentations up to a token boundary: ending outside, ending in a type, entering a type.
-    outside, ended = np.ones((width + 1, len(batch), 1)), np.zeros((len(batch), width + MAX_TOKENS + 1, types))
+    outside = np.ones((width + 1, len(batch), 1))
+    ended = np.zeros((len(batch), width + MAX_TOKENS + 1, types))
     entering, leaving = np.zeros((2, width, len(batch), types))
     for at in range(width):
         entering[at] = outside[at] + ended[:, at] @ touch

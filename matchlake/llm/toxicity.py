@@ -98,7 +98,9 @@ def score(documents: DataFrame, model: FactorizationMachine, threshold: float =
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def without_toxic(documents: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD) -> DataFrame:
+def without_toxic(
+    documents: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents that score below ``threshold``."""
     return documents.where(_score(model) < threshold)
 
@@ -164,10 +166,12 @@ def _fit(terms: np.ndarray, examples: Ragged, toxic: np.ndarray, training: Train
         of_weights = training.weight_penalty * np.sign(model.weights) / len(examples)
         of_factors = training.factor_penalty * model.factors / len(examples)
         np.add.at(of_weights, batch.values, errors[owners])
-        np.add.at(of_factors, batch.values, errors[owners, None] * (summed[owners] - model.factors[batch.values]))
+        partners = summed[owners] - model.factors[batch.values]
+        np.add.at(of_factors, batch.values, errors[owners, None] * partners)
 
         rate = training.learning_rate * (1 - update / training.updates)
-        for values, gradient, mean, square in zip(parameters, (errors.sum(), of_weights, of_factors), means, squares):
+        gradients = errors.sum(), of_weights, of_factors
+        for values, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (np.square(gradient) - square)
             values -= rate * mean / (1 - 0.9**update) / (np.sqrt(square / (1 - 0.999**update)) + 1e-8)
