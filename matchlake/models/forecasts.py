@@ -1,7 +1,8 @@
 """Predicting the newest season's matches with models trained on the seasons before.
 
 A match is described only by what its two teams did in earlier weeks, so a prediction is one that
-could have been made before kick-off.
+could have been made before kick-off. Each model also learns from a few imagined matches between average
+teams, so it can be fitted however few results there are, and whatever outcomes they lack.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,48 +22,40 @@ OUTCOMES = ("home", "draw", "away")
 # matches of a typical score, which keeps a short history from being over-read.
 REMEMBERED_WEEKS = 76
 PRIOR_MATCHES, TYPICAL_GOALS = 8, 1.4
-# With fewer results than this to learn from, their plain averages are predicted.
-MIN_TRAINING_RESULTS = 50
 
 
-def predict_outcomes(results: DataFrame) -> DataFrame:
+def predict_outcomes(results: DataFrame, remembered_weeks: int = REMEMBERED_WEEKS) -> DataFrame:
     """The chances of a home win, draw and away win, by multinomial logistic regression."""
     margin = F.col("home_score") - F.col("away_score")
     strengths = [f"{side}_{trait}" for side in SIDES for trait in ("attack", "defence")]
     past, newest = _past_and_newest(
-        with_strengths(results).withColumns(
+        with_strengths(results, remembered_weeks).withColumns(
             {"label": 1 - F.signum(margin), "features": array_to_vector(F.array(*strengths))}
         )
     )
-    seen = dict(past.groupBy("label").count().collect())
-    total = sum(seen.values())
-    if len(seen) == len(OUTCOMES) and total >= MIN_TRAINING_RESULTS:
-        model = LogisticRegression(family="multinomial", regParam=10 / total, tol=1e-5).fit(past)
-        newest, chances = model.transform(newest), vector_to_array("probability")
-    else:
-        chances = F.lit([(seen.get(label, 0) + 1) / (total + 3) for label in range(3)])
+    examples = _with_imagined(past, [(label, [0.0] * len(strengths)) for label in range(len(OUTCOMES))])
+    regression = LogisticRegression(family="multinomial", regParam=10 / examples.count(), tol=1e-5)
+    newest, chances = regression.fit(examples).transform(newest), vector_to_array("probability")
     # A sliver of even odds keeps every chance above zero.
     hedged = ((0.997 * chances[at] + 0.001).alias(f"p_{name}") for at, name in enumerate(OUTCOMES))
     outcome = F.get(F.lit(list(OUTCOMES)), F.col("label").cast("int"))
     return newest.select(*WEEK, F.col("id").alias("match_id"), outcome.alias("outcome"), *hedged)
 
 
-def predict_goals(results: DataFrame) -> DataFrame:
+def predict_goals(results: DataFrame, remembered_weeks: int = REMEMBERED_WEEKS) -> DataFrame:
     """Each side's expected goals, by Poisson regression on attack, defence and home advantage."""
-    past, newest = _past_and_newest(with_strengths(results))
+    past, newest = _past_and_newest(with_strengths(results, remembered_weeks))
     inputs = {
         "home": [F.col("home_attack"), F.col("away_defence"), F.lit(1.0)],
         "away": [F.col("away_attack"), F.col("home_defence"), F.lit(0.0)],
     }
-    total, *means = past.agg(F.count("*"), F.avg("home_score"), F.avg("away_score")).first()
-    if total >= MIN_TRAINING_RESULTS and all(means):
-        features = tuple(array_to_vector(F.array(*inputs[side])) for side in SIDES)
-        sides = both_sides(past, [], label=("home_score", "away_score"), features=features)
-        model = GeneralizedLinearRegression(family="poisson", regParam=1 / total, tol=1e-4).fit(sides)
-        weights = model.coefficients.toArray().tolist()
-        expected = [_log_linear(model.intercept, weights, inputs[side]) for side in SIDES]
-    else:
-        expected = [F.lit(mean or TYPICAL_GOALS) for mean in means]
+    features = tuple(array_to_vector(F.array(*inputs[side])) for side in SIDES)
+    sides = both_sides(past, [], label=("home_score", "away_score"), features=features)
+    examples = _with_imagined(sides, [(TYPICAL_GOALS, [0.0, 0.0, at_home]) for at_home in (0.0, 1.0)])
+    regression = GeneralizedLinearRegression(family="poisson", regParam=2 / examples.count(), tol=1e-4)
+    model = regression.fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    expected = [_log_linear(model.intercept, weights, inputs[side]) for side in SIDES]
     return newest.select(
         *WEEK,
         F.col("id").alias("match_id"),
@@ -72,7 +65,7 @@ def predict_goals(results: DataFrame) -> DataFrame:
     )
 
 
-def with_strengths(results: DataFrame) -> DataFrame:
+def with_strengths(results: DataFrame, remembered_weeks: int = REMEMBERED_WEEKS) -> DataFrame:
     """Results with both teams' attack and defence before that week, as logs of goal rates.
 
     Results are summed per team and week first, so a team's window holds one row per week at most.
@@ -83,7 +76,7 @@ def with_strengths(results: DataFrame) -> DataFrame:
         F.count("*").alias("played"), F.sum("scored").alias("gs"), F.sum("conceded").alias("ga")
     )
     before = Window.partitionBy("team_id").orderBy("season", "week")
-    before = before.rowsBetween(-REMEMBERED_WEEKS, -1)
+    before = before.rowsBetween(-remembered_weeks, -1)
 
     def strength(goals: str) -> Column:
         relative_goals = F.zeroifnull(F.sum(goals).over(before)) / TYPICAL_GOALS
@@ -101,6 +94,12 @@ def with_strengths(results: DataFrame) -> DataFrame:
     return materialize(results)
 
 
+def _with_imagined(examples: DataFrame, imagined: list[tuple[float, list[float]]]) -> DataFrame:
+    cells = (F.lit(cell) for label, features in imagined for cell in (float(label), features))
+    rows = examples.sparkSession.range(1, numPartitions=1).select(F.stack(F.lit(len(imagined)), *cells))
+    return examples.select("label", "features").union(rows.select("col0", array_to_vector("col1")))
+
+
 def _past_and_newest(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     (newest,) = matches.agg(F.max("season")).first()
     return matches.where(F.col("season") < newest), matches.where(F.col("season") == newest)

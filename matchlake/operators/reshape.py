@@ -1,5 +1,7 @@
 """Changing the shape of rows: unnesting, flattening, stacking and rolling up."""
 
+import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
@@ -10,6 +12,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from matchlake.functions.lists import joined, last_per_key
 from matchlake.schemas import SCOPE
 
+MAX_COLUMNS = 20_000
+
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
@@ -77,18 +81,18 @@ def flatten_to_paths(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
     return paths.where(F.col("value").isNotNull())
 
 
-def flatten_to_columns(documents: DataFrame, max_keys: int = 500) -> DataFrame:
+def flatten_to_columns(documents: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """One text column per leaf, named by its dotted path. Reads ``documents`` twice.
 
-    Map keys become columns too, in lower case because column names ignore case. The ``max_keys``
-    most common get one; all others are kept in the JSON object ``other_values``.
+    Every map key becomes a column too. Column names ignore case, so keys that differ in nothing else
+    each get ``~`` and a checksum of their spelling appended. More than ``max_columns`` keys are an error.
     """
     members = list(_members(documents.schema))
 
     def dotted_entries(path: str, value: Column) -> Column:
         return F.transform(
             F.map_entries(F.coalesce(value, F.create_map())),
-            lambda entry: entry.withField("key", F.concat(F.lit(f"{path}."), F.lower(entry.key))),
+            lambda entry: entry.withField("key", F.concat(F.lit(f"{path}."), entry.key)),
         )
 
     maps = [dotted_entries(path, value) for path, value, kind in members if isinstance(kind, MapType)]
@@ -100,14 +104,17 @@ def flatten_to_columns(documents: DataFrame, max_keys: int = 500) -> DataFrame:
     if not maps:
         return documents.select(*fixed)
     flat = documents.select(*fixed, F.map_from_entries(last_per_key(F.concat(*maps))).alias("_open"))
-    counts = flat.select(F.explode(F.map_keys("_open")).alias("key")).groupBy("key").count()
-    keys = sorted(row.key for row in counts.orderBy(F.desc("count"), "key").take(max_keys))
-    others = F.map_filter("_open", lambda key, _: ~key.isin(keys))
-    return flat.select(
-        "*",
-        *(F.try_element_at("_open", F.lit(key)).alias(key) for key in keys),
-        F.when(F.size(others) > 0, F.to_json(others)).alias("other_values"),
-    ).drop("_open")
+    distinct_keys = flat.select(F.explode(F.map_keys("_open"))).distinct()
+    keys = sorted(key for (key,) in distinct_keys.take(max_columns + 1))
+    if len(keys) > max_columns:
+        raise ValueError(f"more than {max_columns} keys cannot be columns; flatten_to_paths takes any number")
+    spellings = Counter(key.upper().lower() for key in keys)
+
+    def column(key: str) -> Column:
+        suffix = f"~{zlib.crc32(key.encode()):08x}" if spellings[key.upper().lower()] > 1 else ""
+        return F.try_element_at("_open", F.lit(key)).alias(key + suffix)
+
+    return flat.select("*", *map(column, keys)).drop("_open")
 
 
 def _members(

@@ -47,14 +47,18 @@ def transfer_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.transfer_pull(Inputs(spark, data_dir)["players"])
 
 
-def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_outcome_model(
+    spark: SparkSession, data_dir: str, remembered_weeks: int = forecasts.REMEMBERED_WEEKS
+) -> DataFrame:
     """Home, draw and away chances for the newest season's matches, learnt from earlier seasons."""
-    return forecasts.predict_outcomes(_results(spark, data_dir))
+    return forecasts.predict_outcomes(_results(spark, data_dir), remembered_weeks)
 
 
-def team_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_goals_model(
+    spark: SparkSession, data_dir: str, remembered_weeks: int = forecasts.REMEMBERED_WEEKS
+) -> DataFrame:
     """Each side's expected goals in the newest season's matches, learnt from earlier seasons."""
-    return forecasts.predict_goals(_results(spark, data_dir))
+    return forecasts.predict_goals(_results(spark, data_dir), remembered_weeks)
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
