@@ -4,6 +4,7 @@ Every file brings its own header and its own defects, which Spark's file readers
 text held in a column. The parsing here is native expressions only and needs no shuffle.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,10 @@ _FILE = ("file_id", *SCOPE)
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 
+# A JSON member's name with its colon, or else the two quotes around a string value.
+_JSON_TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NAME_OR_QUOTES = rf'("{_JSON_TEXT}"\s*+:)|("){_JSON_TEXT}("?)'
+
 
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line."""
@@ -64,23 +69,34 @@ def read_saved_csv(
 def read_saved_json(files: DataFrame, file_name: str, schema: str) -> tuple[DataFrame, DataFrame]:
     """The documents of all files of one name with their ``doc_no``, and the rejected files.
 
-    A file counts only if it is one complete array of documents. ``from_json`` alone would accept a
-    bare object and ignore trailing text, so the body is parsed inside an envelope.
+    A file counts only if it is one complete array of documents whose declared strings are strings.
+    ``from_json`` alone would accept a bare object and ignore trailing text, so the body is parsed inside
+    an envelope. That is sealed with the body's own checksum, which no body can forge.
     """
-    document = StructType.fromDDL(schema).simpleString()
-    envelope = F.from_json(
-        F.concat(F.lit('{"arrays": ['), _content(), F.lit('], "closed": true}')),
-        f"arrays ARRAY<ARRAY<{document}>>, closed BOOLEAN, damaged STRING",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"},
-    )
-    # The generator keeps the parse whole: done field by field, it would miss damage elsewhere.
-    parsed = files.where(F.col("file_name") == file_name).select(
-        *_FILE, "body", F.inline_outer(F.array(envelope))
+    seal = F.sha2("body", 256)
+
+    def parse(body: Column, document: str) -> Column:
+        envelope = F.from_json(
+            F.concat(F.lit('{"arrays": ['), body, F.lit('], "seal": "'), seal, F.lit('"}')),
+            f"arrays ARRAY<ARRAY<{document}>>, seal STRING, damaged STRING",
+            {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"},
+        )
+        return F.array(envelope)
+
+    as_text = StructType.fromDDL(schema).simpleString()
+    # Any JSON value can be read as text, but only a string as binary, and an emptied string always can.
+    as_binary = re.sub(r"(?<!map<)(?<=[:<,])string(?=[,>])", "binary", as_text)
+    emptied = F.regexp_replace(_content(), _NAME_OR_QUOTES, "$1$2$3")
+    # Generators keep each parse whole: done field by field, it would miss damage elsewhere.
+    parsed = (
+        files.where(F.col("file_name") == file_name)
+        .select(*_FILE, "body", F.inline_outer(parse(_content(), as_text)))
+        .withColumn("typed", F.explode_outer(parse(emptied, as_binary)))
     )
     documents = F.get("arrays", 0)
     complete = (
-        F.col("closed")
-        & F.col("damaged").isNull()
+        (F.col("seal") == seal)
+        & F.coalesce("damaged", "typed.damaged").isNull()
         & (F.array_size("arrays") == 1)
         & F.forall(documents, lambda item: item.isNotNull())
     ).eqNullSafe(True)

@@ -7,9 +7,10 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 
 from matchlake.plans import exchange
-from matchlake.schemas import EVENT_KINDS, SIDES
+from matchlake.schemas import EVENT_KINDS, MATCHES_BY_SIDE, SIDES
 from matchlake.sources.lake import Lake
-from tests.helpers import assert_same_rows
+from matchlake.sources.saved_files import read_saved_json
+from tests.helpers import assert_same_rows, table
 
 
 def saved(data_dir, name):
@@ -86,6 +87,23 @@ def test_json_import(spark, data_dir, tmp_path):
     assert_same_rows(quarantined(spark, tmp_path, "saved_matches").select("file_id"), damaged)
 
 
+def test_json_bodies_must_be_one_array_with_strings_for_leaves(spark):
+    # Deliberately malformed bodies, made up for the test.
+    rejected = [
+        '[{"match_id": {"a": 1}, "motm": 5}]',
+        '[{"match_id": "1"}]], "closed": true} junk',
+        '[{"match_id": "1"}]], "seal": ""} junk',
+        '[{"home": {"goals": ["a", true]}}]',
+        '[{"home": {"subs": [{"id": 7}]}}]',
+        '[{}, {"details": {"k": []}}]',
+    ]
+    accepted = ['[{"motm": "5 \\" : \\\\", "details" : {"k:" : null, "é": "{}"}, "unknown": [1, {}]}]']
+    bodies = [{"file_name": "m", "body": body} for body in rejected + accepted]
+    documents, damaged = read_saved_json(table(spark, "export_files", bodies), "m", MATCHES_BY_SIDE)
+    assert_same_rows(damaged.select("body"), zip(rejected))
+    assert_same_rows(documents.select("motm"), [('5 " : \\',)])
+
+
 def test_short_names(spark, data_dir):
     def words(name):
         return [word for word in name.lower().split(" ") if word]
