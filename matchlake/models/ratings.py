@@ -7,6 +7,7 @@ task gets the same ratings from joins across the cluster.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from math import ceil
 
 import numpy as np
@@ -23,6 +24,7 @@ from matchlake.runtime import ScratchTable, materialize
 from matchlake.schemas import PLACEHOLDER_TEAM, SCOPE, SCOPE_COLUMNS
 
 ROWS_PER_TASK = 500_000
+WEEKS_PER_PASS = 8
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ def schedule_adjusted_ratings(results: DataFrame, rows_per_task: int = ROWS_PER_
     They solve ``(2 + played) * rating = 1 + (won - lost) / 2 + sum of opponents' ratings``.
     """
     scored, conceded = F.col("scored"), F.col("conceded")
-    pairings = (
+    pairings = materialize(
         team_results(results, opponent=("away", "home"))
         .groupBy(*TEAM, "opponent")
         .agg(
@@ -71,9 +73,12 @@ def schedule_adjusted_ratings(results: DataFrame, rows_per_task: int = ROWS_PER_
             F.count_if(scored < conceded).alias("lost"),
         )
     )
+    # Should two teams hash alike, their divisions merely share a task.
+    team, opponent = F.xxhash64(*TEAM), F.xxhash64(*SCOPE, "opponent")
+    divisions = connected_components(pairings.select(team.alias("source"), opponent.alias("target")))
     return _rate_groups(
-        pairings,
-        SCOPE,
+        skew_safe_join(pairings.withColumn("node", team), divisions, ["node"]).drop("node"),
+        ["component"],
         _colley_in_task(list(TEAM), [*SCOPE, "opponent"]),
         _colley_across_cluster,
         f"{SCOPE_COLUMNS}, team_id STRING, played BIGINT, won BIGINT, lost BIGINT, rating DOUBLE",
@@ -124,29 +129,42 @@ def _elo_in_task(start: float, k: float, scale: float) -> Callable[[pd.DataFrame
 
 
 def _elo_across_cluster(games: DataFrame, elo: Elo) -> DataFrame:
-    """One pass per week. The games are stored in time order, so a pass reads only its own."""
-    games = materialize(games.orderBy("season", "week", "home", "away"))
-    teams = both_sides(games, ["games"], team_id=("home", "away")).groupBy("team_id")
+    """Several weeks per stored pass. The games are stored in time order, so a week reads only its own."""
+    sides = both_sides(games, games.columns, team_id=("home", "away"))
+    sides = materialize(sides.orderBy("season", "week", "home", "away"))
     start = F.lit(float(elo.start))
-    ratings = ScratchTable(
-        teams.agg(F.sum("games").alias("played"), start.alias("rating"), start.alias("peak"))
-    )
-    expected = 1 / (1 + 10 ** ((F.col("away_rating") - F.col("home_rating")) / elo.scale))
-    gain = elo.k * (F.col("home_points") - F.col("games") * expected)
-    rating = F.col("rating") + F.zeroifnull("gain")
-    for season, week in sorted(games.select("season", "week").distinct().collect()):
-        rated = games.where((F.col("season") == season) & (F.col("week") == week))
-        for side in ("home", "away"):
-            of_side = ratings.rows.select("team_id", "rating").toDF(side, f"{side}_rating")
-            rated = rated.join(of_side, side)
-        gains = both_sides(rated, [], team_id=("home", "away"), gain=(gain, -gain))
-        gains = gains.groupBy("team_id").agg(F.sum("gain").alias("gain"))
-        updated = ratings.rows.join(gains, "team_id", "left")
-        updated = updated.withColumns({"rating": rating, "peak": F.greatest("peak", rating)})
-        before, ratings = ratings, ScratchTable(updated.drop("gain"))
+    teams = sides.groupBy("team_id").agg(F.sum("games").alias("played"))
+    stored = ScratchTable(teams.withColumns({"rating": start, "peak": start}))
+    for weeks in batched(sorted(sides.select("season", "week").distinct().collect()), WEEKS_PER_PASS):
+        ratings = stored.rows
+        for season, week in weeks:
+            ratings = _after_week(ratings, sides.where(f"season = {season} AND week = {week}"), elo)
+        before, stored = stored, ScratchTable(ratings)
         before.discard()
-    ratings.discard_at_exit()
-    return ratings.rows
+    stored.discard_at_exit()
+    return stored.rows
+
+
+def _after_week(ratings: DataFrame, sides: DataFrame, elo: Elo) -> DataFrame:
+    """The ratings after one week. ``ratings`` is read just once, so weeks chain into a plan of linear size.
+
+    To that end each team carries its record along to its games, or to one against nobody.
+    """
+    record = ("played", "rating", "peak")
+    seats = {"home": "home IS NULL OR home = team_id", "away": "away = team_id"}
+    carried = (f"max(if({seats[side]}, {name}, NULL)) AS {side}_{name}" for side in seats for name in record)
+    pairings = (
+        ratings.join(sides.hint("shuffle_hash"), "team_id", "left")
+        .groupBy(F.coalesce("home", "team_id").alias("host"), "away", "games", "home_points")
+        .agg(*map(F.expr, carried))
+    )
+    expected = f"1 / (1 + power(10, (away_rating - home_rating) / {elo.scale}D))"
+    gain = F.expr(f"{elo.k}D * (home_points - games * {expected})")
+    records = {name: (f"home_{name}", f"away_{name}") for name in record}
+    rating = "max(rating) + zeroifnull(sum(gain))"
+    updated = "max(played) AS played", f"{rating} AS rating", f"greatest(max(peak), {rating}) AS peak"
+    by_team = both_sides(pairings, [], team_id=("host", "away"), gain=(gain, -gain), **records)
+    return by_team.where("team_id IS NOT NULL").groupBy("team_id").agg(*map(F.expr, updated))
 
 
 def _colley_in_task(team: list[str], opponent: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:

@@ -47,12 +47,12 @@ LEADERS_SCORERS = """
 def publish_mart(warehouse: Warehouse, mart: str, as_view: bool = False) -> DataFrame:
     """Rebuild a mart in the analytics schema from the warehouse's gold tables.
 
-    A view is always current but is worked out anew for every query, so it suits small installations.
+    A view is always current but is worked out anew for every query.
     """
     sources = MART_SOURCES[mart]
     if as_view:
         tables = {name: warehouse.gold.sql_name(table) for name, table in _STORED_AS.items()}
-        warehouse.analytics.define(mart, statement(f"{mart}_mart", **tables))
+        warehouse.analytics.define(mart, statement(f"{mart}_view", **tables))
     elif mart == "league_table":
         warehouse.analytics.store(mart, standings.league_table(*map(warehouse.gold.read, sources)))
     else:

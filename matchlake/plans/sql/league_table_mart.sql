@@ -1,4 +1,3 @@
--- Standard SQL: this is also the mart's definition when it is published as a view.
 WITH sides AS (
     SELECT competition_id, season, home_name AS team, home_score AS scored, away_score AS conceded
     FROM ${silver_match_score} AS match_score

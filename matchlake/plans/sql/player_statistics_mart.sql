@@ -1,4 +1,3 @@
--- Standard SQL: this is also the mart's definition when it is published as a view.
 WITH credits AS (
     SELECT competition_id, season, player_id, first_name, player_last_name, club, position, nation,
            img_url, category, true AS is_scoring

@@ -1,6 +1,6 @@
 """Plain SQL statements of what the jobs compute, kept in ``sql/`` folders beside the jobs.
 
-The two marts are written in standard SQL and double as their view definitions. The rest use the
+The two ``*_view`` statements are Spark SQL and define the marts as views. The rest use the
 DuckDB dialect, and the tests compare each job with its statement. ``${name}`` inside a file stands
 for the relation that ``name.sql`` computes.
 """

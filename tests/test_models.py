@@ -85,7 +85,7 @@ def test_schedule_adjusted_ratings(spark, data_dir, results):
 )
 def test_groups_too_large_for_a_task_get_the_same_ratings(spark, rate, plain):
     large = [
-        match(f"m{n}", f"t{n % 7}", f"t{n * n % 11}", f"{n % 4} - {n % 3}", week=n % 3)
+        match(f"m{n}", f"t{n % 7}", f"t{n * n % 11}", f"{n % 4} - {n % 3}", week=n % 10)
         for n in range(60)
     ]
     small = [match("s1", "a", "b", competition_id=8), match("s2", "a", "default", competition_id=8)]
@@ -207,6 +207,16 @@ def test_predictions_ignore_their_own_and_later_weeks(seasons, predict):
     pd.testing.assert_frame_equal(real.select_dtypes(float), altered.select_dtypes(float))
 
 
+def test_a_few_results_without_a_draw_already_tell_strong_from_weak(spark):
+    fixtures = [("strong", "weak", "3 - 0"), ("weak", "strong", "0 - 3")]
+    history = [match(f"m{n}", *fixtures[n % 2], season=2023, week=n) for n in range(20)]
+    coming = [match(home, home, "new", week=1) for home in ("strong", "weak")]
+    played = facts.results(table(spark, "match_docs", history + coming))
+    chances = dict(rows_of(forecasts.predict_outcomes(played), "match_id", "p_home"))
+    goals = dict(rows_of(forecasts.predict_goals(played), "match_id", "expected_home"))
+    assert chances["strong"] > chances["weak"] + 0.2 and goals["strong"] > goals["weak"] + 0.2
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for at, letter in enumerate(one, 1):
