@@ -4,15 +4,21 @@ import argparse
 import inspect
 import json
 import logging
+import os
 from collections.abc import Sequence
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.jobs import all_jobs
-from matchlake.plans.loads import Week, backfill, publish_from_pages
+from matchlake.plans.loads import GOLD_TABLES, append_to_database, backfill, load_pages
 from matchlake.plans.marts import MART_SOURCES, publish_mart
+from matchlake.plans.upkeep import Check, Model, publish_models, repair_drift, run_checks
 from matchlake.session import build_session
+from matchlake.sources.database import Database
+from matchlake.sources.inputs import Inputs
+from matchlake.sources.lake import Lake, Week
 from matchlake.sources.warehouse import Warehouse
 
 
@@ -42,8 +48,9 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _pages(arguments: argparse.Namespace) -> None:
-    """Go from stored pages to both marts."""
-    publish_from_pages(_session(arguments), arguments.input, arguments.output)
+    """Take weeks from stored pages into the warehouse, and rebuild both marts."""
+    load_pages(Inputs(_session(arguments), arguments.input), arguments.output, arguments.weeks)
+    _marts(arguments)
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
@@ -58,6 +65,38 @@ def _marts(arguments: argparse.Namespace) -> None:
         publish_mart(warehouse, mart)
 
 
+def _database(arguments: argparse.Namespace) -> None:
+    """Append weeks of the gold tables to a SQL database, as DATABASE_USER with DATABASE_PASSWORD."""
+    spark = _session(arguments)
+    login = {name: os.environ.get(f"DATABASE_{name.upper()}") for name in ("user", "password")}
+    database = Database(spark, arguments.url, {name: value for name, value in login.items() if value})
+    append_to_database(spark, arguments.input, database, arguments.output, arguments.tables, arguments.weeks)
+
+
+def _models(arguments: argparse.Namespace) -> None:
+    """Publish files that each hold a SELECT, under their own names, as views or tables."""
+    models = [
+        Model(file.stem, file.read_text("utf-8"), "table" if file.stem in arguments.tables else "view")
+        for file in arguments.files
+    ]
+    publish_models(_stored_warehouse(arguments), models)
+
+
+def _check(arguments: argparse.Namespace) -> None:
+    """Run unique and not_null checks on the warehouse, and fail if any of them does."""
+    lake = Lake.within(_session(arguments), arguments.output)
+    outcomes = run_checks(_stored_warehouse(arguments), lake, arguments.checks)
+    outcomes.show(len(arguments.checks), truncate=False)
+    if not outcomes.where("NOT passed").isEmpty():
+        raise SystemExit(f"the rows that fail are in {lake.path('quarantine', 'failed_checks')}")
+
+
+def _repair(arguments: argparse.Namespace) -> None:
+    """Replace the warehouse's weeks that differ from the gold lake."""
+    lake = Lake.within(_session(arguments), arguments.output)
+    _deliver(repair_drift(lake, _stored_warehouse(arguments)), arguments)
+
+
 def _sql(arguments: argparse.Namespace) -> None:
     """Answer SQL over the warehouse, or list its tables if no SQL is given."""
     warehouse = _stored_warehouse(arguments)
@@ -74,9 +113,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(required=True)
 
-    reads, writes, returns = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    reads, writes, weekly, returns = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     reads.add_argument("--input", required=True, help="folder of input tables")
     writes.add_argument("--output", required=True, help="folder of the lake and the warehouse")
+    weekly.add_argument("--weeks", type=_week, nargs="+", help="WEEK or COMPETITION/SEASON/WEEK; default all")
     returns.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     returns.add_argument("--save", help="write all result rows to this new Parquet folder")
     returns.add_argument("--show", type=int, default=20, help="how many rows to print otherwise")
@@ -90,11 +130,19 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, reads, returns)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--output", help="where a job that writes keeps its tables")
-    add("pages", _pages, reads, writes)
-    load = add("backfill", _backfill, reads, writes)
-    load.add_argument("--weeks", type=_week, nargs="+", help="WEEK or COMPETITION/SEASON/WEEK; default all")
-    load.add_argument("--resume", action="store_true", help="skip weeks that an earlier run finished")
+    add("pages", _pages, reads, writes, weekly)
+    load = add("backfill", _backfill, reads, writes, weekly)
+    load.add_argument("--resume", action="store_true", help="skip finished weeks that have not changed")
+    database = add("database", _database, reads, writes, weekly)
+    database.add_argument("--url", required=True, help="JDBC url")
+    database.add_argument("--tables", nargs="+", choices=GOLD_TABLES, default=GOLD_TABLES)
     add("marts", _marts, writes)
+    models = add("models", _models, writes)
+    models.add_argument("files", type=Path, nargs="+", metavar="NAME.sql")
+    models.add_argument("--tables", nargs="+", default=[], metavar="NAME", help="models to store as tables")
+    check = add("check", _check, writes)
+    check.add_argument("checks", type=_declared, nargs="+", metavar="TABLE:RULE:COLUMNS")
+    add("repair", _repair, writes, returns)
     add("sql", _sql, writes, returns).add_argument("sql", nargs="?")
     return parser
 
@@ -126,6 +174,11 @@ def _setting(text: str) -> tuple[str, Any]:
         return name, value
 
 
+def _declared(text: str) -> Check:
+    table, rule, columns = text.split(":")
+    return Check(table, rule, columns.split(","))
+
+
 def _week(text: str) -> Week:
     if "/" not in text:
         return int(text)

@@ -20,12 +20,8 @@ CONTENT = (CLUB_NAME,)
 
 def read_club_profiles(club_pages: DataFrame) -> DataFrame:
     """The latest fetch of each club's profile, with what it shows in place of its html."""
-    return extract(
-        latest_pages(club_pages),
-        name=first(CLUB_NAME),
-        link=first(SITE_LINK, attribute("href")),
-        bio=every(BIO_VALUE),
-    )
+    link = first(SITE_LINK, attribute("href"))
+    return latest_pages(extract(club_pages, name=first(CLUB_NAME), link=link, bio=every(BIO_VALUE)))
 
 
 def clubs(profiles: DataFrame) -> Extracted:

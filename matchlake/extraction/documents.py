@@ -1,5 +1,7 @@
 """Joining each fixture with its tabs into one document per match."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,28 +21,46 @@ from matchlake.extraction.match_tabs import (
     readable_events,
     skipped_events,
 )
-from matchlake.extraction.rejects import Extracted, unhealthy_pages
+from matchlake.extraction.rejects import unhealthy_pages
 from matchlake.functions.lists import or_empty
-from matchlake.functions.urls import link_id
-from matchlake.operators.joins import skew_safe_join
+from matchlake.functions.urls import link_id, match_link
+from matchlake.operators.joins import outside_groups, sieve, skew_safe_join, within_groups
 from matchlake.operators.reshape import union_by_name
 from matchlake.runtime import materialize, run_together
-from matchlake.schemas import EVENT_KINDS, SCOPE, SIDES
+from matchlake.schemas import EVENT_KINDS, SCOPE, SIDES, WEEK
+
+
+class MatchDocuments(NamedTuple):
+    """Documents, their rejects by week, and the rejects of parsed tabs that belong to none of them."""
 
+    rows: DataFrame
+    rejects: DataFrame
+    unlisted_rejects: DataFrame
 
-def match_documents(fixture_pages: DataFrame, match_pages: DataFrame) -> Extracted:
+
+def match_documents(
+    fixture_pages: DataFrame, match_pages: DataFrame, weeks: DataFrame | None = None
+) -> MatchDocuments:
     """A bronze match document per fixture card. A missing tab leaves its lists empty.
 
-    The parsed pages are stored once, since both the documents and the rejects draw on them.
+    With ``weeks``, only their fixture lists and the tabs of their matches are parsed. The parsed pages
+    are stored once, since both the documents and the rejects draw on them.
     """
-    parts = (EVENTS, LINEUPS, BEST_PLAYER)
-    fixture_lists, tabs = run_together(
-        fixture_pages.sparkSession,
-        [
-            lambda: materialize(read_fixture_lists(fixture_pages)),
-            lambda: materialize(read_parts(match_pages, *parts, latest_only=True)),
-        ],
-    )
+    parts, url = (EVENTS, LINEUPS, BEST_PLAYER), F.col("url")
+
+    def read_tabs(pages: DataFrame) -> DataFrame:
+        return materialize(read_parts(pages, *parts, latest_only=True))
+
+    if weeks is None:
+        fixture_lists, tabs = run_together(
+            fixture_pages.sparkSession,
+            [lambda: materialize(read_fixture_lists(fixture_pages)), lambda: read_tabs(match_pages)],
+        )
+    else:
+        urls = within_groups(fixture_pages.select(*WEEK, "url"), weeks).select("url")
+        fixture_lists = materialize(within_groups(read_fixture_lists(sieve(fixture_pages, url, urls)), weeks))
+        links = fixtures_by_team_id(fixture_lists).rows.select("link")
+        tabs = read_tabs(sieve(match_pages, match_link(url), links))
     fixtures = fixtures_by_team_id(fixture_lists)
 
     def events(kind: str) -> Column:
@@ -54,8 +74,15 @@ def match_documents(fixture_pages: DataFrame, match_pages: DataFrame) -> Extract
         or_empty("lineups.subs.id").alias("subs"),
         F.col("best_player.id").alias("motm"),
     )
-    rejects = union_by_name([fixtures.rejects, unhealthy_pages(tabs, "match_pages"), skipped_events(tabs)])
-    return Extracted(documents, rejects)
+    listed = fixtures.rows.select("link", *WEEK).distinct()
+    of_tabs = union_by_name([unhealthy_pages(tabs, "match_pages"), skipped_events(tabs)])
+    of_tabs = of_tabs.withColumn("link", match_link(url))
+    by_week = [
+        fixtures.rejects.join(fixture_lists.select("page_id", "week"), "page_id"),
+        of_tabs.drop(*SCOPE).join(listed, "link").drop("link"),
+    ]
+    unlisted = outside_groups(of_tabs, listed.select("link")).drop("link")
+    return MatchDocuments(documents, union_by_name(by_week), unlisted)
 
 
 def documents_by_side(fixture_pages: DataFrame, match_pages: DataFrame) -> DataFrame:

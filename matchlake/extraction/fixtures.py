@@ -31,7 +31,7 @@ _DAYS = every(DAY_BLOCK, record(date=first(DAY_HEADING), cards=every(MATCH_CARD,
 
 def read_fixture_lists(fixture_pages: DataFrame) -> DataFrame:
     """The latest fetch of each fixture list, with its day blocks in place of its html."""
-    return extract(latest_pages(fixture_pages), days=_DAYS, health=page_health(*CONTENT))
+    return latest_pages(extract(fixture_pages, days=_DAYS, health=page_health(*CONTENT)))
 
 
 def fixtures_by_team_id(fixture_lists: DataFrame) -> Extracted:

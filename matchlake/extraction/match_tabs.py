@@ -191,10 +191,12 @@ def read_parts(match_pages: DataFrame, *parts: Part, latest_only: bool = False)
     url = F.col("url")
     pages = match_pages.where(tab_name(url).isin(sorted({part.tab for part in parts})))
     read = extract(
-        latest_pages(pages) if latest_only else pages,
+        pages,
+        only_where={part.name: tab_name(url) == part.tab for part in parts},
         health=page_health(*CONTENT),
         **{part.name: part.field for part in parts},
-    ).withColumn("tab", tab_name(url))
+    )
+    read = (latest_pages(read) if latest_only else read).withColumn("tab", tab_name(url))
     cleaned = (
         F.when(F.col("tab") == part.tab, part.clean(F.col(part.name))).alias(part.name)
         for part in parts

@@ -4,13 +4,13 @@
     extract(pages, title=first(Selector("title")), links=links)
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
@@ -84,19 +84,35 @@ def record(**fields: Field) -> Field:
 IMAGE_SOURCE = first(Selector("img"), attribute("src"))
 
 
-def extract(pages: DataFrame, *, keep_html: bool = False, **fields: Field) -> DataFrame:
-    """Add a column per field, read from ``html`` in one pass. Null html is an empty page."""
-    found = record(**fields)
-    read, arrow_type = found.read, to_arrow_type(found.data_type)
+def extract(
+    pages: DataFrame,
+    *,
+    keep_html: bool = False,
+    only_where: Mapping[str, Column] | None = None,
+    **fields: Field,
+) -> DataFrame:
+    """Add a column per field, read from ``html`` in one pass. Null html is an empty page.
+
+    A field named in ``only_where`` is looked for only in the pages that meet its condition, and is null
+    for the others.
+    """
+    found = record(**fields).data_type
+    readers, arrow_type = [field.read for field in fields.values()], to_arrow_type(found)
     kept = [field for field in pages.schema if keep_html or field.name != "html"]
     kept_names = [field.name for field in kept]
     names = [*kept_names, *fields]
 
+    def read_page(html: str | None, wanted: list[bool]) -> tuple:
+        page = Page(html)
+        return tuple([read(page, WHOLE_PAGE) if here else None for read, here in zip(readers, wanted)])
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [read(Page(html.as_py()), WHOLE_PAGE) for html in batch["html"]]
+            choices = batch["_wanted"].to_pylist()
+            values = [read_page(html.as_py(), wanted) for html, wanted in zip(batch["html"], choices)]
             columns = batch.select(kept_names).columns + pa.array(values, arrow_type).flatten()
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    pages = spread(pages).withColumn("html", F.make_valid_utf8("html"))
-    return pages.mapInArrow(read_batches, StructType([*kept, *found.data_type]))
+    conditions = F.array(*((only_where or {}).get(name, F.lit(True)) for name in fields))
+    pages = spread(pages).withColumns({"html": F.make_valid_utf8("html"), "_wanted": conditions})
+    return pages.mapInArrow(read_batches, StructType([*kept, *found]))

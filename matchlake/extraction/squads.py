@@ -36,7 +36,7 @@ _ENTRY = record(
 def read_squad_listings(squad_pages: DataFrame) -> DataFrame:
     """The latest fetch of each listing page, with its entries in place of its html."""
     entries = every(LISTING_ROW, _ENTRY)
-    return extract(latest_pages(squad_pages), entries=entries, health=page_health(*LISTING_CONTENT))
+    return latest_pages(extract(squad_pages, entries=entries, health=page_health(*LISTING_CONTENT)))
 
 
 def squad_entries(listings: DataFrame) -> Extracted:
@@ -65,7 +65,7 @@ def player_profiles(player_pages: DataFrame) -> DataFrame:
 
     Bio values carry no labels, so a lone one cannot be told apart and is left out.
     """
-    read = extract(latest_pages(player_pages), number=first(SHIRT_NUMBER), bio=every(BIO_VALUE))
+    read = latest_pages(extract(player_pages, number=first(SHIRT_NUMBER), bio=every(BIO_VALUE)))
     bio = F.when(F.array_size("bio") >= 2, F.col("bio"))
     return read.select(
         F.col("url").alias("profile_url"),

@@ -4,7 +4,7 @@
    neighbour, so masses of copies cost nothing.
 2. A point's neighbours along a space-filling curve give a radius that is sure to hold ``k`` others.
 3. The point is joined with the cells that this radius touches, in a grid about as fine as the radius.
-   Dense and sparse regions thus see similarly few candidates.
+   Dense and sparse regions thus see similarly few candidates, and unsearched cells are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import skew_safe_join
+from matchlake.operators.joins import sieve, skew_safe_join
 from matchlake.operators.ordering import top_rows
 from matchlake.runtime import materialize, spread
 
@@ -37,10 +37,11 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int) -> DataFr
         .withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
         .select("neighbour", "other", cell.alias("cell"))
     )
-    # Both sides are exploded and so larger than Spark thinks; the hint rules out a broadcast.
+    touched = materialize(_touched_cells(spread(searches), dimensions))
+    residents = sieve(residents, F.col("cell"), touched.select("cell"))
+    # The residents are exploded and so more than Spark thinks; the hint rules out a broadcast.
     within_radius = (
-        _touched_cells(spread(searches), dimensions)
-        .join(residents.hint("merge"), "cell")
+        skew_safe_join(touched, residents.hint("merge"), ["cell"])
         .withColumn("distance", _distance(F.col("position"), F.col("other"), dimensions))
         .where(F.col("distance") <= F.col("radius"))
     )

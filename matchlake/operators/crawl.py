@@ -36,10 +36,10 @@ def club_backlog(requests: DataFrame, club_pages: DataFrame, squad_pages: DataFr
     )
 
 
-def tab_backlog(fixtures: DataFrame, match_pages: DataFrame) -> DataFrame:
-    """The tabs that listed matches still need: never fetched, or empty at their latest fetch."""
-    fetch = F.struct("fetched_at", "page_id", _is_empty_answer().alias("empty"))
-    fetched = match_pages.select("url", fetch.alias("fetch")).groupBy("url")
+def tab_backlog(fixtures: DataFrame, classified_tabs: DataFrame) -> DataFrame:
+    """The tabs that listed matches still need: never fetched, or rejected at their latest fetch."""
+    fetch = F.struct("fetched_at", "page_id", F.col("reason").isNotNull().alias("rejected"))
+    fetched = classified_tabs.select("url", fetch.alias("fetch")).groupBy("url")
     fetched = fetched.agg(F.count("*").alias("fetches"), F.max("fetch").alias("latest"))
     return (
         fixtures.select(*WEEK, F.col("id").alias("match_id"), "link")
@@ -47,7 +47,7 @@ def tab_backlog(fixtures: DataFrame, match_pages: DataFrame) -> DataFrame:
         .withColumn("tab", F.explode(F.lit(list(DOCUMENT_TABS))))
         .withColumn("url", tab_url(F.col("link"), F.col("tab")))
         .join(fetched, "url", "left")
-        .where(F.coalesce("latest.empty", F.lit(True)))
+        .where(F.coalesce("latest.rejected", F.lit(True)))
         .select(*WEEK, "match_id", "tab", "url", F.zeroifnull("fetches").alias("fetches"))
     )
 
@@ -68,8 +68,8 @@ def hourly_health(match_pages: DataFrame) -> DataFrame:
 def tab_readiness(match_pages: DataFrame) -> DataFrame:
     """Per match, its latest non-empty tabs and since when it has had all that extraction needs.
 
-    A match's state is three page ids and their times, however often it is fetched. Works on tables
-    and on streams.
+    A match's state is three page ids and their times, however often it is fetched. ``fetches`` grows
+    with every change, and so orders a match's rows. Works on tables and on streams.
     """
     url = F.col("url")
 
@@ -86,6 +86,7 @@ def tab_readiness(match_pages: DataFrame) -> DataFrame:
             *(F.max(of_tab(tab, fetch)).page_id.alias(f"{tab}_page_id") for tab in DOCUMENT_TABS),
             complete.alias("complete"),
             F.when(complete, F.greatest(*first_seen)).alias("ready_at"),
+            F.count("*").alias("fetches"),
         )
     )
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.runtime import estimated_bytes, materialize
 
 MAX_CHUNKS_PER_KEY = 4096
+SIEVE_WORDS = 2**20
 _MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
 
 
@@ -33,6 +34,27 @@ def outside_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return skew_safe_join(rows, groups, groups.columns, "left_anti")
 
 
+def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Every row whose ``key`` is in the one column of ``wanted``, and few others, without a shuffle.
+
+    The keys are folded into a Bloom filter of at most ``SIEVE_WORDS`` longs, which is broadcast. More
+    keys let more other rows through, so an exact join must follow.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(SIEVE_WORDS))
+
+    def bits(value: Column) -> Column:
+        one = F.lit(1).cast("bigint")
+        first, second = (F.call_function("shiftleft", one, F.hash(value, F.lit(n))) for n in range(2))
+        return first.bitwiseOR(second)
+
+    keys = wanted.toDF("key").groupBy(word(F.col("key")).alias("_word"))
+    words = keys.agg(F.bit_or(bits(F.col("key"))).alias("_bits"))
+    passes = (word(key) == F.col("_word")) & (F.col("_bits").bitwiseAND(bits(key)) == bits(key))
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 class Lookup:
     """Gives each row one result per equal-keyed row of ``table``, or one with nulls.
 

@@ -89,11 +89,13 @@ def leaderboards(
 
 
 def season_totals(matches: DataFrame, players: DataFrame) -> DataFrame:
-    """Each player's appearances, events and awards per season. Namesakes are never credited."""
+    """Each player's appearances, events and awards per season. Namesakes are never credited.
+
+    ``matches`` is read several times, and is best given as by ``versions.stored_latest_matches``.
+    """
     player = (*SCOPE, "player_id")
     started = F.array_contains("startings", F.col("player_id")).alias("started")
-    # With a season's matches together, most appearances are summed before they are shuffled.
-    lineups = fielded(matches.hint("rebalance", *SCOPE), "startings")
+    lineups = fielded(matches, "startings")
     lineups = lineups.select(*player, F.lit(True).alias("appeared"), started)
     credits = credit_by_lineup(matches, players).select(*player, "kind")
     awards = matches.select(*SCOPE, F.col("motm").alias("player_id"), F.lit(True).alias("awarded"))

@@ -1,11 +1,13 @@
 """Pages are fetched and matches are crawled more than once; these pick the version that counts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.runtime import materialize
+from matchlake.schemas import SCOPE
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each key by ``order``. Rows that tie must be copies of each other.
@@ -19,7 +21,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """The last fetch of each url."""
+    """The last fetch of each url. Parse the pages first, so that no html is sorted or shuffled."""
     return latest(pages, ["url"], ["fetched_at", "page_id"])
 
 
@@ -29,21 +31,12 @@ def latest_matches(documents: DataFrame) -> DataFrame:
     return latest(documents.where(F.col("id").isNotNull()), ["id"], order)
 
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stream without redelivered rows, however late they come.
+def stored_latest_matches(documents: DataFrame) -> DataFrame:
+    """``latest_matches`` worked out once, for jobs that read it several times.
 
-    Streaming de-duplication sends every copy of a row to the task that holds its key. So copies are
-    first thinned out where they are read, and a row delivered endlessly cannot swamp one task.
+    A season's matches lie together, so most sums over them are made before a shuffle.
     """
-    keys = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(range(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return materialize(latest_matches(documents).hint("rebalance", *SCOPE))
 
 
 def as_first_crawls(documents: DataFrame) -> DataFrame:

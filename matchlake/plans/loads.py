@@ -1,6 +1,7 @@
 """End-to-end loads: through the lake's layers into the warehouse, and on to the marts."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,9 @@ from matchlake.plans.layers import (
 from matchlake.plans.marts import MART_SOURCES, publish_mart
 from matchlake.runtime import materialize, output_folder, run_together, stored_meanwhile
 from matchlake.schemas import SCOPE, WEEK, WEEK_COLUMNS
-from matchlake.sources.database import Database
-from matchlake.sources.inputs import Inputs
-from matchlake.sources.lake import Lake, weeks_of
+from matchlake.sources.database import Database, embedded_database
+from matchlake.sources.inputs import Inputs, Tables
+from matchlake.sources.lake import Lake, Week, chosen_weeks, week_numbers
 from matchlake.sources.table import ParquetTable, WriteReport
 from matchlake.sources.warehouse import Warehouse, split_by_text_limits
 
@@ -32,8 +33,7 @@ TEXT_LIMITS = {
     "goals_assists": {**_PLAYER_LIMITS, "goal_minute": 100},
     "cards": {**_PLAYER_LIMITS, "minute": 10},
 }
-
-Week = int | tuple[int, int, int]
+GOLD_TABLES = (*DIMENSIONS, *WEEKLY_TABLES)
 
 
 def backfill(
@@ -48,26 +48,51 @@ def backfill(
     A week is a (competition, season, week) triple, or a bare number for that week of every season.
     Without ``weeks``, all are loaded. Each write replaces its weeks or its whole dimension, so a run
     that stopped anywhere is completed by running it again. With ``resume``, weeks that an earlier run
-    took all the way are skipped.
+    took all the way are skipped, unless their number of documents or their newest crawl has changed.
     """
     lake, delivered = Lake.within(spark, out_dir), delivered_bronze(spark, data_dir)
-    finished = ParquetTable(spark, lake.path("gold", "loaded_weeks"), WEEK_COLUMNS)
+    finished = ParquetTable(spark, lake.path("gold", "loaded_weeks"), f"{WEEK_COLUMNS}, delivery STRING")
     matches = delivered("matches")
-    chosen = weeks_of(matches) if weeks is None else _chosen_weeks(matches, list(weeks))
-    chosen = materialize(outside_groups(chosen, finished.current_rows()) if resume else chosen)
+    due = _with_deliveries(chosen_weeks(matches, weeks), matches)
+    due = materialize(outside_groups(due, finished.current_rows()) if resume else due)
+    chosen = due.select(*WEEK)
     # Weeks count as unfinished for as long as they are being replaced.
     with stored_meanwhile(outside_groups(finished.current_rows(), chosen)) as untouched:
         finished.replace(untouched)
 
-    # The filter on week numbers reaches the scan, which the join alone would not.
-    numbers = [week for (week,) in chosen.select("week").distinct().collect()]
-    matches = within_groups(matches.where(F.col("week").isin(numbers)), chosen)
+    matches = _of_weeks(matches, chosen)
     load = Load(lake, lambda name: matches if name == "matches" else delivered(name), chosen)
-    reports = _promote(load, Warehouse.within(spark, out_dir), [*DIMENSIONS, *WEEKLY_TABLES])
-    finished.append(chosen)
+    reports = _promote(load, Warehouse.within(spark, out_dir), GOLD_TABLES)
+    finished.append(due)
     return reports
 
 
+def load_pages(
+    inputs: Tables, out_dir: str, weeks: Iterable[Week] | None = None, tables: Sequence[str] = GOLD_TABLES
+) -> list[WriteReport]:
+    """Take weeks from stored pages through the lake into the warehouse's ``tables``, reporting each write.
+
+    Only the chosen weeks' fixture lists and tabs are parsed, and only those weeks are replaced, along
+    with their rejects. Without ``weeks``, all are loaded. Players and teams are always replaced whole.
+    """
+    spark = inputs["fixture_pages"].sparkSession
+    lake, chosen = Lake.within(spark, out_dir), materialize(chosen_weeks(inputs["fixture_pages"], weeks))
+    extractions = [
+        partial(extract_matches, inputs, lake, None if weeks is None else chosen),
+        partial(extract_players, inputs, lake),
+    ]
+    if {"match_score", "team_info"} & set(tables):
+        extractions.append(partial(extract_teams, inputs, lake))
+        extractions.append(partial(lake.store, "bronze", "stadiums", inputs["stadiums"]))
+    reports = run_together(spark, extractions)
+
+    matches = lake.table("bronze", "matches").read_groups(chosen)
+    load = Load(lake, lambda name: matches if name == "matches" else lake.read("bronze", name), chosen)
+    if "player_info" not in tables and set(MART_SOURCES["player_statistics"]) & set(tables):
+        reports.append(load.to_silver("player_info"))
+    return reports + _promote(load, Warehouse.within(spark, out_dir), tables)
+
+
 def publish_from_pages(
     spark: SparkSession, data_dir: str, out_dir: str, marts: Sequence[str] = tuple(MART_SOURCES)
 ) -> Warehouse:
@@ -75,21 +100,9 @@ def publish_from_pages(
 
     Rejected pages and items go to the lake's quarantine, and a second run changes nothing.
     """
-    inputs, lake = Inputs(spark, data_dir), Lake.within(spark, out_dir)
-    tables = [name for mart in marts for name in MART_SOURCES[mart]]
-    extractions = [partial(extract_matches, inputs, lake), partial(extract_players, inputs, lake)]
-    if "team_info" in tables:
-        extractions.append(partial(extract_teams, inputs, lake))
-        extractions.append(partial(lake.store, "bronze", "stadiums", inputs["stadiums"]))
-    run_together(spark, extractions)
-
-    weeks = materialize(weeks_of(inputs["fixture_pages"]))
-    matches = lake.table("bronze", "matches").read_groups(weeks)
-    load = Load(lake, lambda name: matches if name == "matches" else lake.read("bronze", name), weeks)
+    needed = [name for mart in marts for name in MART_SOURCES[mart]]
+    load_pages(Inputs(spark, data_dir), out_dir, tables=needed)
     warehouse = Warehouse.within(spark, out_dir)
-    if "player_statistics" in marts:
-        load.to_silver("player_info")
-    _promote(load, warehouse, tables)
     run_together(spark, (partial(publish_mart, warehouse, mart) for mart in marts))
     return warehouse
 
@@ -98,18 +111,81 @@ def append_to_warehouse(
     warehouse: Warehouse, lake: Lake, name: str, batches: Sequence[DataFrame]
 ) -> list[WriteReport]:
     """Append batches of a gold table, never merging. Rows with over-long text are quarantined."""
-    if name in TEXT_LIMITS:
-        warehouse.gold.declare(name, batches[0].schema, TEXT_LIMITS[name])
-        batches, rejects = zip(*(split_by_text_limits(rows, TEXT_LIMITS[name]) for rows in batches))
-        lake.quarantine(f"warehouse_{name}", union_by_name(rejects))
-    return [warehouse.gold.append(name, rows) for rows in batches]
+    warehouse.gold.declare(name, batches[0].schema, TEXT_LIMITS.get(name))
+    append = partial(warehouse.gold.append, name)
+    return [_append_fitting(lake, f"warehouse_{name}", name, rows, append) for rows in batches]
 
 
-def append_to_database(spark: SparkSession, data_dir: str, database: Database, schema: str = "gold") -> None:
-    """Append the six gold tables to a warehouse in a SQL database, creating the missing ones."""
-    silver = partial(silver_table, bronze=delivered_bronze(spark, data_dir))
-    for name in (*DIMENSIONS, *WEEKLY_TABLES):
-        database.append(f"{schema}.{name}", gold_table(name, silver))
+def append_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database,
+    out_dir: str | None = None,
+    tables: Sequence[str] = GOLD_TABLES,
+    weeks: Iterable[Week] | None = None,
+    schema: str = "gold",
+) -> list[WriteReport]:
+    """Append gold ``tables``, the weekly ones for ``weeks``, to a typed warehouse in a SQL database.
+
+    Missing tables are created. Rows with over-long text join the quarantine of the lake in ``out_dir``.
+    """
+    lake, delivered = Lake.within(spark, out_dir), delivered_bronze(spark, data_dir)
+    matches = delivered("matches")
+    if weeks is not None:
+        matches = _of_weeks(matches, materialize(chosen_weeks(matches, weeks)))
+    silver = partial(silver_table, bronze=lambda name: matches if name == "matches" else delivered(name))
+
+    def insert(table: str, rows: DataFrame) -> WriteReport:
+        # From stored rows, so that a lost executor never makes finished inserts run again.
+        with stored_meanwhile(rows) as ready:
+            database.append(table, ready)
+            return WriteReport(table, ready.count(), tuple(rows.columns)).logged()
+
+    database.declare_schema(schema)
+    reports = []
+    for name in tables:
+        table, rows = f"{schema}.{name}", gold_table(name, silver)
+        database.declare_table(table, rows.schema, TEXT_LIMITS.get(name, {}))
+        reports.append(_append_fitting(lake, f"database_{name}", name, rows, partial(insert, table)))
+    return reports
+
+
+def database_warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    url: str | None = None,
+    split_week: int = 19,
+) -> DataFrame:
+    """Append the gold tables to a SQL database in two loads, and account for what it then holds.
+
+    Without a JDBC ``url`` the database is an embedded one, which works on a single machine only.
+    """
+    out_dir = output_folder(spark, out_dir)
+    lake, numbers = Lake.within(spark, out_dir), week_numbers(Inputs(spark, data_dir)["match_docs"])
+
+    def account(database: Database, name: str) -> DataFrame:
+        rows = database.query(f"SELECT * FROM gold.{name}", split_by="competition_id")
+        lengths = (F.zeroifnull(F.length(column)) for column, kind in rows.dtypes if kind == "string")
+        entries = rows.select(
+            *SCOPE,
+            F.lit(1).alias("loaded_rows"),
+            F.lit(0).alias("rejected_rows"),
+            sum(F.isnull(column).cast("int") for column in rows.columns).alias("null_values"),
+            sum(lengths).alias("text_length"),
+        )
+        if name in TEXT_LIMITS:
+            rejects = lake.quarantined(f"database_{name}")
+            entries = entries.union(rejects.select(*SCOPE, *map(F.lit, (0, 1, 0, 0))))
+        return entries.withColumn("table_name", F.lit(name))
+
+    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+        load = partial(append_to_database, spark, data_dir, database, out_dir)
+        load(GOLD_TABLES, [week for week in numbers if week <= split_week])
+        load(WEEKLY_TABLES, [week for week in numbers if week > split_week])
+        entries = union_by_name(account(database, name) for name in GOLD_TABLES)
+        sums = (F.sum(name).alias(name) for name in entries.drop("table_name", *SCOPE).columns)
+        return materialize(entries.groupBy("table_name", *SCOPE).agg(*sums))
 
 
 def warehouse_append_load(
@@ -145,8 +221,8 @@ def weekly_backfill_resume(
 ) -> DataFrame:
     """Backfill the early weeks, restart for all weeks, and count the warehouse's rows per week."""
     out_dir = output_folder(spark, out_dir)
-    numbers = Inputs(spark, data_dir)["match_docs"].select("week").distinct().collect()
-    backfill(spark, data_dir, out_dir, [week for (week,) in numbers if week <= stop_after_week])
+    numbers = week_numbers(Inputs(spark, data_dir)["match_docs"])
+    backfill(spark, data_dir, out_dir, [week for week in numbers if week <= stop_after_week])
     backfill(spark, data_dir, out_dir, resume=True)
     gold = Warehouse.within(spark, out_dir).gold
     loaded = (gold.read(name).select(F.lit(name).alias("table_name"), *WEEK) for name in WEEKLY_TABLES)
@@ -154,6 +230,38 @@ def weekly_backfill_resume(
     return materialize(counts)
 
 
+def weekly_pages_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_run_at: str = "2025-09-09 06:00:00",
+    from_week: int = 4,
+) -> DataFrame:
+    """Load all weeks from the pages of an earlier day, then the later weeks anew, and count by match."""
+    out_dir, inputs = output_folder(spark, out_dir), Inputs(spark, data_dir)
+    earlier = {name: inputs[name] for name in ("squad_pages", "club_pages", "stadiums")}
+    for name in ("fixture_pages", "match_pages"):
+        earlier[name] = inputs[name].where(F.col("fetched_at") < F.lit(first_run_at).cast("timestamp_ntz"))
+    load_pages(earlier, out_dir)
+    load_pages(inputs, out_dir, [week for week in week_numbers(inputs["fixture_pages"]) if week >= from_week])
+
+    gold = Warehouse.within(spark, out_dir).gold
+    counted = {
+        "documents": Lake.within(spark, out_dir).read("bronze", "matches").selectExpr("*", "id AS match_id"),
+        "goal_assist_rows": gold.read("goals_assists"),
+        "card_rows": gold.read("cards"),
+        "appearance_rows": gold.read("appearance"),
+        "score_rows": gold.read("match_score"),
+    }
+    rows = union_by_name(table.withColumn("counts_as", F.lit(name)) for name, table in counted.items())
+    return materialize(
+        rows.groupBy(*WEEK, "match_id").agg(
+            *(F.count_if(F.col("counts_as") == name).alias(name) for name in counted),
+            *(F.max(name).alias(name) for name in ("home_score", "away_score")),
+        )
+    )
+
+
 def pages_to_league_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -171,13 +279,29 @@ def pages_to_player_statistics(
     return warehouse.analytics.read("player_statistics")
 
 
-def _chosen_weeks(matches: DataFrame, weeks: Sequence[Week]) -> DataFrame:
-    """The weeks as key rows. Those that bronze has nothing for are included, so they get emptied."""
-    numbers = F.lit([week for week in weeks if isinstance(week, int)]).cast("array<int>")
-    chosen = matches.select(*SCOPE).distinct().withColumn("week", F.explode(numbers))
-    if triples := [week for week in weeks if not isinstance(week, int)]:
-        chosen = chosen.union(matches.sparkSession.createDataFrame(triples, WEEK_COLUMNS))
-    return chosen.distinct()
+def _of_weeks(matches: DataFrame, weeks: DataFrame) -> DataFrame:
+    # The filter on week numbers reaches the scan, which the join alone would not.
+    return within_groups(matches.where(F.col("week").isin(week_numbers(weeks))), weeks)
+
+
+def _with_deliveries(weeks: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add what has been delivered for each week: its number of documents and its newest crawl."""
+    delivery = F.concat_ws(" ", F.count("*"), F.max("crawled_at")).alias("delivery")
+    deliveries = matches.groupBy(*WEEK).agg(delivery)
+    return weeks.join(deliveries, list(WEEK), "left").fillna({"delivery": "0"})
+
+
+def _append_fitting(
+    lake: Lake, quarantine: str, name: str, rows: DataFrame, append: Callable[[DataFrame], WriteReport]
+) -> WriteReport:
+    """Append the rows that fit a table's text limits, and add the others to its earlier rejects."""
+    if name not in TEXT_LIMITS:
+        return append(rows)
+    with stored_meanwhile(rows) as computed:
+        fitting, rejects = split_by_text_limits(computed, TEXT_LIMITS[name])
+        report = append(fitting)
+        lake.quarantine(quarantine, rejects, append=True)
+    return report
 
 
 def _promote(load: Load, warehouse: Warehouse, tables: Sequence[str]) -> list[WriteReport]:

@@ -21,7 +21,7 @@ from matchlake.extraction.match_tabs import (
 from matchlake.extraction.rejects import classify_pages, rejected_pages
 from matchlake.extraction.selectors import TAG_NAME, Field, attribute, every, extract, first
 from matchlake.functions.lists import joined
-from matchlake.functions.urls import match_link
+from matchlake.functions.urls import DOCUMENT_TABS, match_link, tab_name
 from matchlake.operators.crawl import club_backlog, tab_backlog
 from matchlake.operators.page_statistics import referee_records, stat_averages
 from matchlake.operators.reshape import flatten_to_columns, union_by_name
@@ -97,7 +97,7 @@ def match_page_best_player(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per match, with columns such as ``home.stats.shots`` and ``details.referee``."""
+    """One wide row per match, with columns such as ``home.stats.Shots`` and ``details.Referee``."""
     return flatten_to_columns(materialize(match_reports(Inputs(spark, data_dir)["match_pages"])))
 
 
@@ -147,4 +147,5 @@ def match_tab_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tabs of listed matches that the crawler has yet to fetch, or to fetch again."""
     inputs = Inputs(spark, data_dir)
     cards = fixtures.fixtures_by_team_id(fixtures.read_fixture_lists(inputs["fixture_pages"]))
-    return tab_backlog(cards.rows, inputs["match_pages"])
+    tabs = inputs["match_pages"].where(tab_name(F.col("url")).isin(*DOCUMENT_TABS))
+    return tab_backlog(cards.rows, classify_pages(tabs, "match_pages", *match_tabs.CONTENT))

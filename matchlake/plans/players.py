@@ -5,20 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.models import networks, player_profiles
 from matchlake.operators import facts, history, lineups
 from matchlake.operators.player_totals import career_totals, season_totals
-from matchlake.operators.versions import latest_matches
+from matchlake.operators.versions import stored_latest_matches
 from matchlake.sources.inputs import Inputs
 
 
 def player_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's appearances, events and awards over all seasons, without crediting namesakes."""
     inputs = Inputs(spark, data_dir)
-    return career_totals(latest_matches(inputs["match_docs"]), inputs["players"])
+    return career_totals(stored_latest_matches(inputs["match_docs"]), inputs["players"])
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player mart's counts without its namesake errors, beside appearances and awards."""
     inputs = Inputs(spark, data_dir)
-    return season_totals(latest_matches(inputs["match_docs"]), inputs["players"])
+    return season_totals(stored_latest_matches(inputs["match_docs"]), inputs["players"])
 
 
 def player_club_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions learnt from how players are used, to fill those that squad listings lack."""
     inputs = Inputs(spark, data_dir)
-    matches, players = latest_matches(inputs["match_docs"]), inputs["players"]
+    matches, players = stored_latest_matches(inputs["match_docs"]), inputs["players"]
     return player_profiles.predict_positions(career_totals(matches, players), matches, players)
 
 

@@ -4,7 +4,6 @@ Whatever a job keeps between its steps goes to the folder named by ``spark.check
 every executor can reach, so losing an executor never loses it.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -23,14 +22,13 @@ ROW_GROUP_BYTES = 128 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's working folder. Only a single-machine session may go without naming one."""
+    """The cluster's working folder or, where none is named, a folder in the session's SQL warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/matchlake-work"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="matchlake-"))
-        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -40,11 +38,12 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
 
 
 class ScratchTable:
-    """Rows written once to a new, randomly named Parquet folder in shared storage."""
+    """Rows written once to a new, randomly named Parquet folder, in shared storage or ``beside`` a path."""
 
-    def __init__(self, frame: DataFrame, spark: SparkSession | None = None):
+    def __init__(self, frame: DataFrame, spark: SparkSession | None = None, beside: str | None = None):
         spark = spark or frame.sparkSession
-        self.path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+        prefix = f"{beside}." if beside else f"{shared_folder(spark)}/"
+        self.path = f"{prefix}scratch-{uuid.uuid4().hex}"
         frame.write.mode("errorifexists").parquet(self.path)
         self.rows = spark.read.schema(frame.schema).parquet(self.path)
         self._file_system, self._own_folder = storage.locate(spark, self.path)

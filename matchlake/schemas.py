@@ -103,4 +103,7 @@ LAKE_TABLES = {
         "player_info": PLAYER_INFO,
         "team_info": TEAM_INFO,
     },
+    "quarantine": {
+        "matches": f"source STRING, page_id BIGINT, {WEEK_COLUMNS}, url STRING, reason STRING, item STRING",
+    },
 }

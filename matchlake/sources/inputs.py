@@ -1,5 +1,6 @@
 """The folder of input tables that the crawler and the analysts deliver."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,3 +24,7 @@ class Inputs:
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
+
+
+# Input tables by name, from a folder or from anywhere else.
+Tables = Inputs | Mapping[str, DataFrame]

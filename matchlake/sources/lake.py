@@ -1,16 +1,23 @@
 """The bronze, silver and gold Parquet lake, and the quarantine beside it."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.runtime import output_folder
-from matchlake.schemas import LAKE_TABLES, WEEK
+from matchlake.schemas import LAKE_TABLES, SCOPE, WEEK, WEEK_COLUMNS
 from matchlake.sources.table import ParquetTable, WriteReport
 
-# All competitions share a week's folder: one folder each would mean millions of tiny files.
+# Competitions share the shards of a week's folder: one folder each would mean millions of tiny files.
 WEEK_FOLDERS = ("season", "week")
+WEEK_SHARDS_SETTING = "spark.matchlake.weekShards"
+CORES_PER_WEEK_SHARD = 32
+
+# A (competition, season, week) triple, or a bare number for that week of every season.
+Week = int | tuple[int, int, int]
 
 
 def weeks_of(rows: DataFrame) -> DataFrame:
@@ -18,9 +25,26 @@ def weeks_of(rows: DataFrame) -> DataFrame:
     return rows.select(*WEEK).distinct()
 
 
+def chosen_weeks(rows: DataFrame, weeks: Iterable[Week] | None) -> DataFrame:
+    """``weeks`` as key rows, by default all of ``rows``. Weeks without rows count too, to be emptied."""
+    if weeks is None:
+        return weeks_of(rows)
+    weeks = list(weeks)
+    numbers = F.lit([week for week in weeks if isinstance(week, int)]).cast("array<int>")
+    chosen = rows.select(*SCOPE).distinct().withColumn("week", F.explode(numbers))
+    if triples := [week for week in weeks if not isinstance(week, int)]:
+        chosen = chosen.union(rows.sparkSession.createDataFrame(triples, WEEK_COLUMNS))
+    return chosen.distinct()
+
+
+def week_numbers(rows: DataFrame) -> list[int]:
+    """The few different numbers that the weeks of ``rows`` have."""
+    return [week for (week,) in rows.select("week").distinct().collect()]
+
+
 def partitions_for(schema: StructType) -> tuple[str, ...]:
     """Tables whose rows belong to weeks are stored by week; the others are whole snapshots."""
-    return WEEK_FOLDERS if set(WEEK_FOLDERS) <= set(schema.names) else ()
+    return WEEK_FOLDERS if set(WEEK) <= set(schema.names) else ()
 
 
 @dataclass(frozen=True)
@@ -43,7 +67,23 @@ class Lake:
     def table(self, layer: str, name: str) -> ParquetTable:
         """One of the tables declared in ``schemas.LAKE_TABLES``."""
         columns = StructType.fromDDL(LAKE_TABLES[layer][name])
-        return ParquetTable(self.spark, self.path(layer, name), columns, partitions_for(columns))
+        if partitions_for(columns):
+            return self.weekly_table(layer, name, columns)
+        return ParquetTable(self.spark, self.path(layer, name), columns)
+
+    def weekly_table(self, layer: str, name: str, columns: StructType | str) -> ParquetTable:
+        """A table stored by week and shard of competitions, so that a league's update spares most others.
+
+        A new table gets the number of shards in ``spark.matchlake.weekShards``, or one for every 32 cores.
+        """
+        by_cores = max(self.spark.sparkContext.defaultParallelism // CORES_PER_WEEK_SHARD, 1)
+        shards = int(self.spark.conf.get(WEEK_SHARDS_SETTING, str(by_cores)))
+        path = self.path(layer, name)
+        return ParquetTable(self.spark, path, columns, WEEK_FOLDERS, "competition_id", shards)
+
+    def seasonal_table(self, layer: str, name: str, columns: StructType | str) -> ParquetTable:
+        """A table stored by season and shard of competitions."""
+        return ParquetTable(self.spark, self.path(layer, name), columns, ["season"], "competition_id")
 
     def store(
         self, layer: str, name: str, rows: DataFrame, weeks: DataFrame | None = None
@@ -60,11 +100,13 @@ class Lake:
         """One week of a table over all competitions. No other week's files are opened."""
         return self.table(layer, name).read_partition(season=season, week=week)
 
-    def quarantine(self, name: str, rejects: DataFrame) -> WriteReport:
-        """Keep what the latest load of ``name`` had to set aside."""
+    def quarantine(self, name: str, rejects: DataFrame, append: bool = False) -> WriteReport:
+        """Keep what a load of ``name`` set aside. A load that appends its rows appends its rejects."""
         table = ParquetTable(self.spark, self.path("quarantine", name), rejects.schema)
-        return table.replace(rejects.hint("rebalance"))
+        return (table.append if append else table.replace)(rejects.hint("rebalance"))
 
     def quarantined(self, name: str) -> DataFrame:
-        """What the latest load of ``name`` set aside."""
+        """What the loads of ``name`` set aside."""
+        if name in LAKE_TABLES["quarantine"]:
+            return self.read("quarantine", name)
         return self.spark.read.parquet(self.path("quarantine", name))

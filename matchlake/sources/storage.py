@@ -29,6 +29,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """A name that changes whenever a file does: the time of its last change, and its size."""
+    file_system, location = locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
+def rename(spark: SparkSession, path: str, unused_path: str) -> None:
+    """Give a finished file or folder its final name."""
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, unused_path)[1]):
+        raise OSError(f"could not rename {path} to {unused_path}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, location = locate(spark, path)
@@ -50,16 +64,16 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, note: str) -> None:
-    """Store a short text in a file of its own."""
+    """Store a text in a file of its own."""
     file_system, location = locate(spark, path)
     with closing(file_system.create(location)) as file:
-        file.writeUTF(note)
+        file.write(note.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text that ``write_note`` stored, empty if there is none."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location) or not file_system.getFileStatus(location).getLen():
+    if not file_system.exists(location):
         return ""
     with closing(file_system.open(location)) as file:
-        return file.readUTF()
+        return bytes(file.readAllBytes()).decode()

@@ -1,9 +1,10 @@
 """Writing a partitioned Parquet table so that every load is safe to repeat."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ class ParquetTable:
 
     ``shard_by`` adds a last level that hashes a column into ``shards`` folders, so that an update
     rewrites less. The count defaults to half the cluster's cores and is fixed by the first write.
+    A single shard needs no level of its own.
     """
 
     def __init__(
@@ -53,10 +55,10 @@ class ParquetTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self.shard_by = shard_by
-        self.partition_by = [*partition_by, "shard"] if shard_by else list(partition_by)
-        self._placed_by = {*partition_by, shard_by} - {None}
-        self._wanted_shards = shards
+        self._shards = self._shard_count(shards) if shard_by else 1
+        self.shard_by = shard_by if self._shards > 1 or not partition_by else None
+        self.partition_by = [*partition_by, "shard"] if self.shard_by else list(partition_by)
+        self._placed_by = {*partition_by, self.shard_by} - {None}
         self._pending_note = f"{path}/_pending"
 
     def read(self) -> DataFrame:
@@ -75,7 +77,8 @@ class ParquetTable:
 
     def read_partition(self, **values: int) -> DataFrame:
         """The rows of one partition. No other partition's files are even listed."""
-        folder = "/".join(f"{name}={int(values[name])}" for name in self.partition_by)
+        chosen = {name: int(value) for name, value in values.items()} | {"shard": "*"}
+        folder = "/".join(f"{name}={chosen[name]}" for name in self.partition_by)
         return self._scan(storage.glob(self.spark, self.path, folder)).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> WriteReport:
@@ -84,8 +87,23 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> WriteReport:
         """Add ``rows``, whatever is stored already."""
+        self._finish_stopped_update()
         return self._write(self._conform(rows), "append", "static")[0]
 
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str], time: str) -> WriteReport:
+        """Add one row for each key that is not stored yet. Rows with equal keys must be copies.
+
+        Stored keys are read only from the partitions concerned, and there only from the files that
+        overlap the range of ``time`` among the new rows.
+        """
+        self._finish_stopped_update()
+        stored = self._scan(self._partitions_holding(rows))
+        if stored.inputFiles():
+            span = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+            first, last = (F.lit(end).cast(self.schema[time].dataType) for end in span)
+            rows = outside_groups(rows, stored.where(F.col(time).between(first, last)).select(*keys))
+        return self.append(rows.distinct())
+
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> WriteReport:
         """Make ``rows`` the content of ``groups`` and leave every other stored row.
 
@@ -130,20 +148,21 @@ class ParquetTable:
         """Overwrite partitions with content that partly comes from themselves.
 
         Spark swaps partition folders one by one, and a job stopped in between would lose rows that
-        exist nowhere else. So the content is put aside first, and the next update can finish.
+        exist nowhere else. So the content is put beside the table first, and the next update can finish.
         """
         new = self._conform(rows).withColumn("_new", F.lit(True))
-        content = ScratchTable(new.unionByName(others.withColumn("_new", F.lit(False))))
-        storage.write_note(self.spark, self._pending_note, content.path)
+        content = ScratchTable(new.unionByName(others.withColumn("_new", F.lit(False))), beside=self.path)
+        storage.write_note(self.spark, self._pending_note, json.dumps([content.path, *partitions]))
         report = self._overwrite_partitions(content.rows, partitions)
         storage.write_note(self.spark, self._pending_note, "")
         content.discard()
         return report
 
     def _finish_stopped_update(self) -> None:
-        if content := storage.read_note(self.spark, self._pending_note):
+        if note := storage.read_note(self.spark, self._pending_note):
             log.warning("%s: finishing an update that was stopped", self.path)
-            self._overwrite_partitions(self.spark.read.parquet(content), set())
+            content, *partitions = json.loads(note)
+            self._overwrite_partitions(self.spark.read.parquet(content), set(partitions))
             storage.write_note(self.spark, self._pending_note, "")
 
     def _overwrite_partitions(self, content: DataFrame, partitions: set[str]) -> WriteReport:
@@ -160,6 +179,8 @@ class ParquetTable:
             rows = rows.hint("rebalance", *self.partition_by)
         if extent == "dynamic":
             metrics.append(F.concat_ws(" ", F.collect_set(self._partition())).alias("partitions"))
+        if self.shard_by and self._is_new():
+            storage.write_note(self.spark, f"{self.path}.shards", str(self._shards))
         observation = Observation()
         writer = rows.observe(observation, *metrics).drop("_new").write.mode(mode)
         writer.option("partitionOverwriteMode", extent).partitionBy(*self.partition_by)
@@ -203,13 +224,10 @@ class ParquetTable:
             return rows
         return rows.withColumn("shard", F.pmod(F.hash(self.shard_by), F.lit(self._shards)))
 
-    @cached_property
-    def _shards(self) -> int:
-        note = f"{self.path}.shards"
-        if not storage.read_note(self.spark, note):
-            cores = self.spark.sparkContext.defaultParallelism
-            storage.write_note(self.spark, note, str(self._wanted_shards or max(cores // 2, 1)))
-        return int(storage.read_note(self.spark, note))
+    def _shard_count(self, wanted: int | None) -> int:
+        if fixed := storage.read_note(self.spark, f"{self.path}.shards"):
+            return int(fixed)
+        return (wanted or max(self.spark.sparkContext.defaultParallelism // 2, 1)) if self._is_new() else 1
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)

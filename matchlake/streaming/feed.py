@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchlake.runtime import output_folder, stored_meanwhile
+from matchlake.runtime import ScratchTable, output_folder, stored_meanwhile
 from matchlake.schemas import INPUT_TABLES
 from matchlake.session import settings
 from matchlake.sources import storage
@@ -17,6 +17,7 @@ from matchlake.sources.lake import Lake
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 BATCHES_PER_COMPACTION = 50
+FILE_POLL_SECONDS = 10
 
 # No row is ever too late, so state is never evicted and has to live off the heap.
 STATE_DEFAULTS = {
@@ -49,12 +50,14 @@ class Feed:
         self.lake = Lake.within(spark, out_dir)
         self.folder = f"{out_dir}/streams/{name}"
         self.interval = interval
+        self._single_files: list[str] = []
 
     def stream(self, table: str) -> DataFrame:
         """A table's files as they arrive. Those already there are worked off in a few batches."""
         path = self.inputs.path(table)
         if storage.is_file(self.spark, path):
-            path = self._split_into_files(table)
+            self._single_files.append(table)
+            path = self._land(table)
         schema = INPUT_TABLES[table]
         backlog = len(self.spark.read.schema(schema).parquet(path).inputFiles())
         per_batch = min(ceil(backlog / BACKLOG_BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
@@ -68,7 +71,9 @@ class Feed:
         with _STARTING, settings(self.spark, self._state_settings()):
             query = writer.start()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(FILE_POLL_SECONDS):
+                for table in self._single_files:
+                    self._land(table)
         finally:
             query.stop()
 
@@ -97,10 +102,18 @@ class Feed:
             chosen["spark.sql.shuffle.partitions"] = str(partitions)
         return chosen
 
-    def _split_into_files(self, table: str) -> str:
-        """A file source watches a folder, so a table delivered as one file is split up, once."""
+    def _land(self, table: str) -> str:
+        """The folders to watch for a table that is delivered as one file, which a stream cannot follow.
+
+        Each version of the file gets a folder with the rows that no earlier version brought.
+        """
         landing = f"{self.folder}/landing/{table}"
-        if not storage.exists(self.spark, f"{landing}/_SUCCESS"):
+        version = f"{landing}/version-{storage.version_of(self.spark, self.inputs.path(table))}"
+        if not storage.exists(self.spark, version):
+            rows = self.inputs[table]
+            if storage.glob(self.spark, landing, "version-*"):
+                rows = rows.exceptAll(self.spark.read.schema(rows.schema).parquet(f"{landing}/version-*"))
             files = BACKLOG_BATCHES * self.spark.sparkContext.defaultParallelism
-            self.inputs[table].repartition(files).write.mode("overwrite").parquet(landing)
-        return landing
+            unfinished = ScratchTable(rows.repartition(files), beside=f"{landing}/next")
+            storage.rename(self.spark, unfinished.path, version)
+        return f"{landing}/version-*"

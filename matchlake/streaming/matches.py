@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.incremental import NewestWeeks, live_player_totals, live_standings
 from matchlake.operators import facts
-from matchlake.operators.versions import as_first_crawls, as_recrawls, first_deliveries
+from matchlake.operators.versions import as_first_crawls, as_recrawls
 from matchlake.streaming.feed import Feed
 
 
@@ -13,14 +13,14 @@ def stream_event_facts(
 ) -> DataFrame:
     """Append the goals, assists and cards of arriving documents, ignoring redelivered ones.
 
-    The state is one key per document seen, and the file sink's log makes each append exactly-once.
+    The table itself remembers what was seen, so there is no state, and a repeated batch adds nothing.
     """
     feed = Feed(spark, "event_facts", data_dir, out_dir, interval)
-    documents = first_deliveries(feed.stream("match_docs"), ["id", "crawled_at"])
-    events = facts.events(documents, "crawled_at")
-    path = feed.lake.path("silver", "events")
-    feed.run(events.writeStream.format("parquet").partitionBy("season").option("path", path))
-    return spark.read.schema(events.schema).parquet(path).select(*events.columns)
+    events = facts.events(feed.stream("match_docs"), "crawled_at")
+    table = feed.lake.seasonal_table("silver", "events", events.schema)
+    key = ("match_id", "crawled_at", "kind", "seq")
+    feed.for_each_batch(events, lambda rows: table.append_unseen(rows, key, "crawled_at"))
+    return table.current_rows()
 
 
 def stream_standings(
@@ -52,5 +52,5 @@ def stream_week_replace(
     """Keep each stored week at its newest crawl while crawls arrive piecemeal and out of order."""
     feed = Feed(spark, "week_replace", data_dir, out_dir, interval)
     weeks = NewestWeeks(feed.lake)
-    feed.for_each_batch(feed.stream("match_recrawls"), weeks.apply)
+    feed.for_each_batch(feed.stream("match_recrawls"), weeks.apply, weeks.compact)
     return weeks.summary()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.crawl import hourly_health, tab_readiness
+from matchlake.operators.versions import latest
 from matchlake.sources.table import ParquetTable
 from matchlake.streaming.feed import Feed
 
@@ -11,12 +12,19 @@ from matchlake.streaming.feed import Feed
 def stream_match_tab_assembly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Gather each match's tabs as they arrive, and tell when the match is ready to extract."""
+    """Gather each match's tabs as they arrive, and tell when the match is ready to extract.
+
+    A batch appends the matches that it changes, and superseded rows are cleared out now and then.
+    """
     feed = Feed(spark, "match_tab_assembly", data_dir, out_dir, interval)
     links = tab_readiness(feed.stream("match_pages"))
     table = ParquetTable(spark, feed.lake.path("bronze", "match_tabs"), links.schema, shard_by="link")
-    feed.for_each_batch(links, lambda rows: table.replace_groups(rows, rows.select("link")))
-    return table.current_rows()
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest(rows, ["link"], ["fetches"])
+
+    feed.for_each_batch(links, table.append, lambda: table.rewrite(newest))
+    return newest(table.current_rows()).drop("fetches")
 
 
 def stream_crawl_health(

@@ -31,13 +31,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(test_data):
+    return os.path.join(test_data, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(test_data):
+    return os.path.join(test_data, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 from matchlake.jobs import all_jobs
-from matchlake.plans import loads, marts
+from matchlake.plans import loads, marts, upkeep
 
 JOBS = all_jobs()
 
@@ -18,7 +18,7 @@ def run_selected_jobs(request, spark, data_dir) -> dict:
         return result, result.collect()
 
     def uses_catalog(name: str) -> bool:
-        return JOBS[name].__module__ in (loads.__name__, marts.__name__)
+        return JOBS[name].__module__ in (loads.__name__, marts.__name__, upkeep.__name__)
 
     # Jobs that publish under the same catalog names must take turns.
     with ThreadPoolExecutor(1) as in_turn, ThreadPoolExecutor(4) as together:

@@ -23,6 +23,13 @@ from tests.dom import parse
 from tests.helpers import assert_same_rows, rows_of
 from tests.odd_tables import LINK, SITE
 
+TAB_CONTENT = [
+    "ul@homeTeamGoals",
+    "ul@awayTeamGoals",
+    "div@lineupsTeamFormation",
+    "div@playerHeadshot",
+    "div@matchDetailsEntry",
+]
 EVENT_PATHS = {
     "goals": "ul@{}TeamGoals span@scoreboardEventScorer",
     "assists": "ul@{}TeamGoals span@scoreboardEventAssists",
@@ -326,13 +333,7 @@ def test_referee_discipline(spark, data_dir):
 def test_reject_report(spark, data_dir, tmp_path):
     content = {
         "fixture_pages": ["a@matchCard"],
-        "match_pages": [
-            "ul@homeTeamGoals",
-            "ul@awayTeamGoals",
-            "div@lineupsTeamFormation",
-            "div@playerHeadshot",
-            "div@matchDetailsEntry",
-        ],
+        "match_pages": TAB_CONTENT,
         "squad_pages": ["tr.player-listings-row"],
         "club_pages": ["h1.club-profile-header__title"],
         "player_pages": ["p.player-profile-header__shirt-number", "p.player-profile-bio__item-value"],
@@ -359,7 +360,8 @@ def test_tab_backlog(spark, data_dir):
     for card in cards(data_dir):
         for name in ("stats", "lineups", "recap"):
             url = f"{card['link']}?tab={name}"
-            if not (latest(data_dir, "match_pages").get(url, {}).get("html") or "").strip(" \t\n\r"):
+            dom = tab(data_dir, card["link"], name)
+            if not (dom.text and any(map(dom.one, TAB_CONTENT))):
                 expected.add((*card["week"], card["id"], name, url, fetches[url]))
     assert expected
     assert_same_rows(pages.match_tab_backlog(spark, data_dir), expected)
@@ -393,18 +395,17 @@ def test_wide_report(spark, data_dir):
     assert set(report) == {url.rpartition("?tab=")[0] for url in urls}
     for link, row in report.items():
         expected = {
-            f"{side}.stats.{stat.lower()}": value
+            f"{side}.stats.{stat}": value
             for stat, values in statistics(tab(data_dir, link, "stats")).items()
             for side, value in zip(SIDES, values)
         }
         info = details(tab(data_dir, link, "match+info"))
-        expected |= {f"details.{key.lower()}": value for key, value in info.items()}
-        filled = {name for name in row if re.search(r"stats\.|details\.", name) and row[name] is not None}
-        assert filled == set(expected)
-        assert row["home.stats.possession"] == expected.get("home.stats.possession")
+        expected |= {f"details.{key}": value for key, value in info.items()}
+        filled = (name for name in row if re.search(r"stats\.|details\.", name) and row[name] is not None)
+        assert {name.partition("~")[0]: row[name] for name in filled} == expected
         assert row["motm"] == best_player(tab(data_dir, link, "recap"))
-    odd = report[LINK]
-    assert (odd["home.stats.shots"], odd["details.referee"], odd["away.subs"]) == ("-", "Last", "s2")
+    odd = {name.partition("~")[0]: value for name, value in report[LINK].items()}
+    assert (odd["home.stats.Shots"], odd["details.Referee"], odd["away.subs"]) == ("-", "Last", "s2")
 
 
 def test_fixture_export_replaces_the_last_one(spark, data_dir, tmp_path):

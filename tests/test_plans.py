@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from matchlake.extraction.match_tabs import EVENTS, read_parts
 from matchlake.operators import facts
 from matchlake.plans import checks, layers, matches, pages, players, teams
 from matchlake.session import settings
 from matchlake.sources.inputs import Inputs
-from tests.helpers import plan_of
+from tests.helpers import page, plan_of, table
 
 
 def scanned_columns(frame) -> set[str]:
@@ -36,6 +37,17 @@ def test_pages_are_parsed_once(spark, small_dir):
     assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
 
 
+def test_html_is_parsed_before_the_latest_fetch_is_chosen(spark):
+    plan = plan_of(read_parts(table(spark, "match_pages", [page(1, "u", "")]), EVENTS, latest_only=True))
+    after_parsing, before_parsing = plan.split("MapInArrow")
+    assert "Exchange" not in before_parsing and "html#" not in after_parsing
+
+
+def test_career_totals_go_back_to_the_documents_only_once(spark, small_dir):
+    sources = players.player_career_totals(spark, small_dir).inputFiles()
+    assert not any("match_docs" in source for source in sources)
+
+
 @pytest.mark.parametrize("name", [*layers.WEEKLY_TABLES, *layers.DIMENSIONS])
 def test_silver_needs_no_python_and_forces_no_broadcast(spark, small_dir, many_partitions, name):
     plan = plan_of(layers.silver_table(name, layers.delivered_bronze(spark, small_dir)))

@@ -21,6 +21,7 @@ from tests.helpers import (
     at,
     events,
     match,
+    page,
     player,
     rows_of,
     table,
@@ -83,6 +84,15 @@ def test_resuming_skips_finished_weeks_only(spark, tmp_path, monkeypatch):
     assert sorted(row.match_id for row in loaded.collect()) == ["B", "C", "a"]
 
 
+def test_resuming_loads_late_and_recrawled_weeks(spark, tmp_path):
+    out, early = str(tmp_path / "out"), [match("a"), match("b", week=2), match("c", competition_id=8)]
+    backfill(spark, deliver(spark, tmp_path, early), out, [1, 2])
+    later = [match("again", crawled_at=at(5)), *early[1:], match("late", competition_id=8, week=2)]
+    backfill(spark, deliver(spark, tmp_path, later), out, resume=True)
+    loaded = Warehouse.within(spark, out).gold.read("match_score")
+    assert sorted(row.match_id for row in loaded.collect()) == ["again", "b", "c", "late"]
+
+
 def test_gold_tables_reach_a_sql_database(spark, tmp_path):
     data = deliver(spark, tmp_path, [match("a", goals=events("Kato@1'", "Nobody@2'"))])
     with embedded_database(spark) as database:
@@ -145,7 +155,7 @@ def test_newest_weeks_in_any_order(spark, tmp_path, order):
     assert_same_rows(stored.documents.read().select("week", "id", "score"), expected)
 
 
-@pytest.mark.parametrize("stop_after", [1, 2])
+@pytest.mark.parametrize("stop_after", [1, 2, 3])
 def test_standings_refresh_survives_a_stop_and_spares_other_seasons(
     spark, tmp_path, monkeypatch, stop_after
 ):
@@ -196,8 +206,25 @@ def test_stream_resumes_with_later_files_and_after_a_failure(
     deliver_half(1)
     assert not run().isEmpty()
     deliver_half(0)
-    if job is not matches.stream_event_facts:
-        stop_after_write(monkeypatch, 1)
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            run()
+    stop_after_write(monkeypatch, 1)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        run()
     assert_same_rows(run(), duck.sql(statement(job.__name__)).fetchall())
+
+
+def test_a_stream_follows_a_single_file_that_grows(spark, tmp_path):
+    fetches = [page(n, "link?tab=stats", "<p>") for n in range(9)]
+    for delivered in (4, 9):
+        rows = table(spark, "match_pages", fetches[:delivered]).toArrow()
+        pq.write_table(rows, tmp_path / "match_pages.parquet")
+        health = pages.stream_crawl_health(spark, str(tmp_path), str(tmp_path / "out"))
+        assert rows_of(health, "fetches") == [(delivered,)]
+
+
+def test_a_refresh_opens_no_other_season_of_the_log(spark, tmp_path):
+    standings = live_standings(Lake(spark, str(tmp_path)))
+    standings.apply(as_first_crawls(table(spark, "match_docs", DOCUMENTS)))
+    for file in tmp_path.glob("**/standings_versions/season=2020/**/*.parquet"):
+        file.write_text("deliberately corrupted for the test")
+    standings.apply(as_recrawls(table(spark, "match_recrawls", [match("a", score="0 - 1")])))
+    assert file and rows_of(standings.read().where("team_id = '2'"), "points") == [(3,)]

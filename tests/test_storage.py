@@ -12,10 +12,11 @@ from matchlake import runtime
 from matchlake.operators.reshape import flatten_to_columns, union_by_name
 from matchlake.operators.versions import latest
 from matchlake.plans import bronze
+from matchlake.session import settings
 from matchlake.sources import files
 from matchlake.sources.database import embedded_database
 from matchlake.sources.inputs import Inputs
-from matchlake.sources.lake import Lake, weeks_of
+from matchlake.sources.lake import WEEK_SHARDS_SETTING, Lake, weeks_of
 from matchlake.sources.table import ParquetTable
 from matchlake.sources.warehouse import SqlSchema, split_by_text_limits
 from tests.helpers import assert_same_rows, events, match, rows_of, table
@@ -76,6 +77,29 @@ def test_a_stop_while_folders_are_swapped_loses_nothing(weekly, frame, monkeypat
     assert names(weekly) == "bcdx"
 
 
+def test_recovery_lies_beside_the_table_and_clears_emptied_partitions(weekly, frame, monkeypatch, tmp_path):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(weekly, "_overwrite_partitions", stop)
+        weekly.merge(frame((1, 2024, 9, "c")), ["name"], lambda rows: latest(rows, ["name"], ["week"]))
+    assert list(tmp_path.glob("table.scratch-*/*.parquet"))
+    assert_same_rows(weekly.current_rows().select("name", "week"), [("a", 1), ("b", 1), ("c", 9), ("d", 3)])
+
+
+def test_one_league_s_week_spares_the_other_shards(spark, tmp_path):
+    lake, leagues = Lake(spark, str(tmp_path)), [match(f"m{n}", competition_id=n) for n in range(20)]
+    with settings(spark, {WEEK_SHARDS_SETTING: "4"}):
+        lake.store("bronze", "matches", table(spark, "match_docs", leagues))
+    before = set(tmp_path.glob("**/*.parquet"))
+    new = table(spark, "match_docs", [match("new", competition_id=3)])
+    lake.store("bronze", "matches", new, weeks_of(new))
+    assert len(before) == 4 and len(before & set(tmp_path.glob("**/*.parquet"))) == 3
+    ids = {row.id for row in lake.read_week("bronze", "matches", 2024, 1).collect()}
+    assert ids == {"new", *(f"m{n}" for n in range(20) if n != 3)}
+
+
 def test_a_table_keeps_its_first_shard_count(spark, tmp_path, frame):
     rows = frame(*((number, 2024, 1, "a") for number in range(20)))
     for shards in (3, 5):
@@ -176,11 +200,14 @@ def test_json_arrays_are_read_from_files(spark, tmp_path):
     assert_same_rows(read.select("home.name"), [("Ä",), (None,)])
 
 
-def test_keys_beyond_the_column_limit_are_kept(spark):
-    documents = spark.createDataFrame([({"A": "1", "b": "2"},), ({"a": "3"},)], "m MAP<STRING, STRING>")
-    flat = flatten_to_columns(documents, max_keys=1)
-    assert flat.columns == ["m.a", "other_values"]
-    assert_same_rows(flat, [("1", '{"m.b":"2"}'), ("3", None)])
+def test_every_key_gets_a_column_of_its_own(spark):
+    labels = {"Shots": "11", "SHOTS": "21"} | {f"label {n}": str(n) for n in range(600)}
+    documents = spark.createDataFrame([(labels,)], "m MAP<STRING, STRING>")
+    [flat] = flatten_to_columns(documents).collect()
+    assert {name[2:].partition("~")[0]: value for name, value in flat.asDict().items()} == labels
+    assert len({name.lower() for name in flat.asDict()}) == len(labels)
+    with pytest.raises(ValueError, match="more than 5 keys"):
+        flatten_to_columns(documents, max_columns=5)
 
 
 def test_union_by_name_fills_missing_columns(spark):
@@ -196,7 +223,13 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert not file.parent.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_named_folder_work_goes_to_a_warehouse_that_executors_share():
+    def folder(master: str, warehouse: str) -> str:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
+        return runtime.shared_folder(session)
+
+    assert folder("local[2]", "file:/w").startswith("file:/w/")
+    assert folder("yarn", "hdfs://name/w").startswith("hdfs://name/w/")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        folder("yarn", "file:/w")
