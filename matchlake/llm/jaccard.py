@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import GOLDEN, Ragged, offsets_of, places_in, ranges, scrambled, word_hashes
 from matchlake.llm.frames import (
+    WORD,
     Steps,
     look_up,
     map_texts,
@@ -70,7 +71,8 @@ def without_near_copies(
     """One row of each component of ``link_similar``: that with the smallest ``doc_id``, and only once."""
     classes = _classes(documents, Fraction(str(threshold)), words, BLOCK_SHINGLES)
     rows = documents.select(F.struct("*").alias("document"), "doc_id", text_key())
-    rows = top_rows(rows, ["text_key"], [F.asc_nulls_last("doc_id")], 1)
+    rows = rows.withColumn("wordless_id", F.when(~whole_text("document.text").rlike(WORD), F.col("doc_id")))
+    rows = top_rows(rows, ["text_key", "wordless_id"], [F.asc_nulls_last("doc_id")], 1)
     return look_up(rows, classes.where("NOT leads"), ["text_key"], "left_anti").select("document.*")
 
 

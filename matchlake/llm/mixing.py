@@ -59,7 +59,8 @@ def mix(documents: DataFrame, mixture: Mixture = Mixture(), tokens: Column | Non
     uses = (last_epoch + F.when(in_last, 1).otherwise(0)).cast("int")
     drawn = look_up(keyed, plan, ["source_key"]).select("*", F.posexplode(F.array_repeat(F.lit(0), uses)))
     epoch = F.col("pos").cast("long")
-    position = (epoch + _turn(epoch, mixture.seed) / F.col("blocks")) / F.col("epochs")
+    blocks_read = last_epoch * F.col("blocks") + F.zeroifnull(F.col("cut.turn") + 1)
+    position = (epoch * F.col("blocks") + _turn(epoch, mixture.seed) + 0.5) / blocks_read
     passing = unpacked(documents, "n_tokens", "epoch", "position")
     return drawn.select(*passing, "n_tokens", F.col("pos").alias("epoch"), position.alias("position"))
 
