@@ -213,7 +213,9 @@ def test_bronze_matches(spark, data_dir, tmp_path):
 
     expected = [map(shown, document.values()) for document in documents(data_dir)]
     assert_same_rows(bronze.bronze_matches_load(spark, data_dir, str(tmp_path)), expected)
-    rejects = Lake.within(spark, str(tmp_path)).quarantined("matches").where("page_id < 0")
+    lake = Lake.within(spark, str(tmp_path))
+    rejects = lake.quarantined("matches").drop("week").unionByName(lake.quarantined("unlisted_tabs"))
+    rejects = rejects.where("page_id < 0")
     assert_same_rows(
         rejects.select("source", "page_id", "reason", "item"),
         [
