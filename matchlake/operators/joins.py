@@ -34,6 +34,11 @@ def outside_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return skew_safe_join(rows, groups, groups.columns, "left_anti")
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """``table`` for a join with exploded rows, whose size Spark underrates: only it may be broadcast."""
+    return table.hint("broadcast" if _will_be_broadcast(table) else "merge")
+
+
 def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Every row whose ``key`` is in the one column of ``wanted``, and few others, without a shuffle.
 

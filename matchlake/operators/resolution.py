@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.lists import or_empty
 from matchlake.functions.names import identifies_player, last_name, name_core
 from matchlake.operators.facts import events
-from matchlake.operators.joins import Lookup
+from matchlake.operators.joins import Lookup, as_lookup
 from matchlake.runtime import materialize
 from matchlake.schemas import EVENT_KINDS, SCOPE, WEEK
 
@@ -52,9 +52,9 @@ def credit_by_lineup(matches: DataFrame, players: DataFrame) -> DataFrame:
 
     mentioned = F.aggregate(_event_names(), F.lit(0).cast("bigint"), lambda bits, n: bits.bitwiseOR(bit(n)))
     lineups = fielded(matches, F.col("id").alias("match_id"), mentioned.alias("mentioned"))
-    # Spark underrates the size of exploded rows. The outer join and the hint rule out their broadcast.
+    # Spark underrates the size of exploded rows. The hints rule out their broadcast.
     candidates = (
-        lineups.join(_surnames(players).distinct(), [*SCOPE, "player_id"], "left")
+        lineups.join(as_lookup(_surnames(players).distinct()), [*SCOPE, "player_id"])
         .where(F.col("mentioned").bitwiseAND(bit(F.col("name"))) != 0)
         .groupBy("match_id", "name")
         .agg(F.count("*").cast("int").alias("candidates"), F.min("player_id").alias("player_id"))

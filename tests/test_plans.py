@@ -60,6 +60,6 @@ def test_head_and_tail_do_not_sort_the_table(spark, small_dir):
 
 
 @pytest.mark.parametrize("job", [matches.events_resolved_by_lineup, players.player_career_totals])
-def test_exploded_lineups_are_never_broadcast(spark, small_dir, job):
+def test_exploded_lineups_are_never_broadcast(spark, medium_dir, job):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
-        assert "BuildLeft" not in plan_of(job(spark, small_dir))
+        assert "BuildLeft" not in plan_of(job(spark, medium_dir))
