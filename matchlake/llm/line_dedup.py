@@ -21,6 +21,7 @@ from matchlake.operators.ordering import top_rows
 _COUNTER_BITS = 16
 _COUNTERS = 64 // _COUNTER_BITS
 _ONE_IN_EACH = sum(1 << _COUNTER_BITS * counter for counter in range(_COUNTERS))
+_WORDS_AHEAD = 12
 
 
 @dataclass(frozen=True)
@@ -143,25 +144,23 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     pairs = skew_safe_join(pairs, texts.toDF("target", "two"), ["target"])
     longer = F.greatest(F.length("one"), F.length("two"))
     pairs = pairs.withColumn("allowed", F.floor(longer * (1 - likeness.similarity) + 1e-9).cast("int"))
-    # Equal beginnings and ends add nothing to the distance, which costs the square of what is left.
-    for end in (F.left, F.right):
-        pairs = pairs.withColumn("equal", F.explode(F.array(_equal_characters(end))))
-        rest = F.right if end is F.left else F.left
-        trimmed = {name: rest(name, F.length(name) - F.col("equal")) for name in ("one", "two")}
-        pairs = pairs.withColumns(trimmed)
-    close = "greatest(length(one), length(two)) <= allowed OR levenshtein(one, two, allowed) >= 0"
+    # The distance costs the square of the length. Deleting and inserting all but the common words is one
+    # way from line to line, and is nearly always short enough already.
+    words = (F.array(F.split(name, " ")) for name in ("one", "two"))
+    at_most = F.length("one") + F.length("two") + 2 - 2 * F.zip_with(*words, _letters_in_common)[0]
+    close = (at_most <= F.col("allowed")) | F.expr("levenshtein(one, two, allowed) >= 0")
     return pairs.where(close).select("source", "target")
 
 
-def _equal_characters(end) -> Column:
-    """For how many characters ``one`` and ``two`` agree at the given end, by binary search."""
-    shorter = F.least(F.length("one"), F.length("two"))
+def _letters_in_common(one: Column, two: Column) -> Column:
+    """The characters in a common subsequence of two lists of words, found greedily, with a space for each."""
 
-    def extend(count: Column, power: Column) -> Column:
-        more = count + F.pow(2, power).cast("int")
-        return F.when((more <= shorter) & (end("one", more) == end("two", more)), more).otherwise(count)
+    def advance(state: Column, word: Column) -> Column:
+        steps = F.array_position(F.slice(two, state["next"], _WORDS_AHEAD), word).cast("int")
+        letters = state["letters"] + F.when(steps > 0, F.length(word) + 1).otherwise(0)
+        return F.struct((state["next"] + steps).alias("next"), letters.alias("letters"))
 
-    return F.aggregate(F.sequence(F.floor(F.log2(shorter + 1)), F.lit(0)), F.lit(0), extend)
+    return F.aggregate(one, F.struct(F.lit(1).alias("next"), F.lit(0).alias("letters")), advance)["letters"]
 
 
 def _removals(steps: Steps, occurrences: DataFrame) -> DataFrame:
