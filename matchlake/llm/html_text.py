@@ -51,7 +51,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    tree = TreeBuilder(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "")
+    tree = TreeBuilder(html.replace("\r\n", "\n").replace("\r", "\n"))
     return "\n".join(_lines(tree.body, _Context(_simple_rules(tree.style_sheets))))
 
 

@@ -74,7 +74,7 @@ def test_no_visible_word_is_lost_or_doubled(tags):
 
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<b><div></b>"])
 def test_endless_nesting(opening):
-    assert render(opening * 3000 + "deep&#" + "9" * 5000).endswith("deep�")
+    assert render(opening * 3000 + "deep&#" + "9" * 5000).endswith("deep\N{REPLACEMENT CHARACTER}")
 
 
 def test_odd_rows(spark):
