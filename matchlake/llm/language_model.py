@@ -36,7 +36,7 @@ MAX_ORDER = 8
 BITS_PER_ENTRY = 12
 BITS_PER_PROBE = 5
 MAX_BROADCAST_BYTES = 256 * 2**20
-SHARD_TEXT_BYTES = 16 * 2**20
+SHARD_TEXT_BYTES = 8 * 2**20
 COMMON_WORDS = 2**22
 _START, _END = scrambled(np.array([1, 2], np.uint64))
 
