@@ -123,7 +123,7 @@ def encode(
     no ids, the string of a special token gives that token, and no text is cut short.
     """
     passing = documents.drop("text", "ids", "reused_bytes", "decoded")
-    others = F.struct(F.lit(True), *(documents[f"`{name}`"] for name in passing.columns))
+    others = F.struct(F.lit("").alias("text"), *(documents[f"`{name}`"] for name in passing.columns))
     rows = documents.select(others.alias("others"), whole_text().alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     reusable = _reusable_chunks(rows.drop("others"), vocabulary, chunk_bytes)

@@ -15,7 +15,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.llm.frames import WORD, Steps, look_up, stored
+from matchlake.llm.frames import WORD, Steps, look_up, stored, unpacked
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -66,12 +66,11 @@ def judge(
     of nothing else ``distance`` is null. Nulls in ``groups`` are values like any other. Documents with equal
     statistics count once in an estimate, so copies cannot pass for the norm.
     """
-    passing = documents.drop("text", *COUNTS, "base_failed", "distance", "kept").columns
-    others = F.struct(F.lit(True), *(documents[f"`{name}`"] for name in passing)).alias("others")
+    others = F.struct("*").withField("text", F.lit("")).alias("document")
     group = F.xxhash64(F.lit(0), *groups, *(F.isnull(name) for name in groups)).alias("group")
     measured = stored(
         measure(documents.select(others, group, "text")).selectExpr(
-            "others",
+            "document",
             "group",
             *COUNTS,
             f"{_BASE_RULE} AS base_failed",
@@ -80,7 +79,7 @@ def judge(
     )
     estimates = fit(measured.where("NOT base_failed"), estimator)
     return look_up(measured, estimates, ["group"], "left").select(
-        *(F.col("others")[name].alias(name) for name in passing),
+        *unpacked(documents, "text", *COUNTS, "base_failed", "distance", "kept"),
         *COUNTS,
         "base_failed",
         _distance().alias("distance"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Names that the operators use for themselves, and one that needs quoting.
-CLASHING = ("block", "document", "draw", "group", "others", "pos", "row_key", "size", "text_key", "a.b c")
+CLASHING = ("col1", "document", "draw", "group", "others", "pos", "row_key", "size", "text_key", "a.b c")
 
 
 def prose(seed: int, words: int) -> str:
