@@ -93,6 +93,15 @@ def test_groups_too_large_for_a_task_get_the_same_ratings(spark, rate, plain):
     assert_same_rows(rate(played, rows_per_task=5), plain(rows_of(played, *RESULT)))
 
 
+def test_large_elo_groups_carry_idle_teams_across_seasons(spark):
+    games = [
+        match(f"m{n}", "hub", f"t{n % 9}", f"{n % 4} - {n % 3}", season=2023 + n // 10, week=n % 2)
+        for n in range(20)
+    ]
+    played = facts.results(table(spark, "match_docs", games))
+    assert_same_rows(ratings.elo_ratings(played, rows_per_task=5), plain_elo(rows_of(played, *RESULT)))
+
+
 def plain_page_rank(moves):
     nodes = sorted({node for move in moves for node in move})
     flow = np.array([[moves[source, target] for source in nodes] for target in nodes], float)
