@@ -5,7 +5,7 @@ Nothing is judged to be boilerplate: menus and footers stay, for line de-duplica
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -31,8 +31,14 @@ _SPACED = HEADINGS | _LISTS | frozenset("blockquote dl figure hr listing p pre t
 _VERBATIM = frozenset("listing pre textarea xmp".split())
 _INDENTED = frozenset("blockquote dd".split())
 
+# How much a selector weighs, by its first character. A tag name weighs 0, and a style attribute most.
+_SPECIFICITY = {".": 1, "#": 2}
+_INLINE_SPECIFICITY = 3
+
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)")
+_DECLARATION = re.compile(
+    r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)(\s*!\s*important)?"
+)
 _SHEET_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
@@ -42,8 +48,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks get their own lines, with an empty line around paragraphs, headings, lists and tables. List
     items get bullets or numbers, table cells line up in columns, and preformatted text keeps its spaces.
     Left out is what the browser, the ``hidden`` attribute, an inline style or a style sheet rule for one
-    tag, class or id hides. Null, empty and textless pages give an empty text, and a page cut short gives
-    what it has.
+    tag, class or id hides; between rules, ``!important``, specificity and then order decide. Null, empty
+    and textless pages give an empty text, and a page cut short gives what it has.
     """
     rendered = text_function(lambda batch: pa.array(map(render, batch.to_pylist()), pa.string()), "string")
     return pages.withColumn("text", rendered(whole_text("html")))
@@ -56,10 +62,23 @@ def render(html: str) -> str:
     return "\n".join(_lines(tree.body, _Context(_simple_rules(tree.style_sheets))))
 
 
+class _Declaration(NamedTuple):
+    """A value for a style property. Where several apply to one element, the greatest wins."""
+
+    important: bool
+    specificity: int
+    offset: int
+    name: str
+    value: str
+
+
+_Rules = dict[str, list[_Declaration]]
+
+
 class _Context(NamedTuple):
     """What an element inherits. ``numbering`` holds the open list's next number, if it has numbers."""
 
-    rules: dict[str, dict[str, str]]
+    rules: _Rules
     visible: bool = True
     verbatim: bool = False
     numbering: list[int] | None = None
@@ -157,31 +176,47 @@ def _shown_children(parent: Element, context: _Context) -> Iterator[tuple[Elemen
             yield child, style, inner
 
 
-def _style(element: Element, rules: dict[str, dict[str, str]]) -> dict[str, str]:
+def _style(element: Element, rules: _Rules) -> dict[str, str]:
     tag, attributes = element.tag, element.attributes
     if tag in _UNSEEN:
         return {"display": "none"}
     hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
     style = {"display": "none" if hidden else "block" if tag in _OWN_LINES else "inline"}
+    declared = _declarations(attributes["style"], _INLINE_SPECIFICITY) if "style" in attributes else []
     if rules:
         classes = (f".{name}" for name in attributes.get("class", "").split())
         for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-            style.update(rules.get(selector, ()))
-    if "style" in attributes:
-        style.update(_DECLARATION.findall(attributes["style"].lower()))
+            declared += rules.get(selector, ())
+    for declaration in sorted(declared):
+        style[declaration.name] = declaration.value
     return style
 
 
-def _simple_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
+def _declarations(css: str, specificity: int, offset: int = 0) -> list[_Declaration]:
+    return _winners(
+        _Declaration(bool(found[3]), specificity, offset + found.start(), found[1], found[2])
+        for found in _DECLARATION.finditer(css.lower())
+    )
+
+
+def _winners(declared: Iterable[_Declaration]) -> list[_Declaration]:
+    return list({declaration.name: declaration for declaration in sorted(declared)}.values())
+
+
+def _simple_rules(sheets: list[str]) -> _Rules:
     """The declarations that matter here, by selector. Rules under a condition, as for print, are skipped."""
     rules, depth, selectors = {}, 0, ""
-    for text, brace in re.findall(r"([^{}]*+)([{}]|\Z)", _SHEET_COMMENT.sub("", "\n".join(sheets))):
+    for piece in re.finditer(r"([^{}]*+)([{}]|\Z)", _SHEET_COMMENT.sub("", "\n".join(sheets))):
+        text, brace = piece.groups()
         if brace == "{":
             selectors, depth = "" if depth else text.rpartition(";")[2], depth + 1
             continue
-        if depth == 1 and (declarations := _DECLARATION.findall(text.lower())):
-            for selector in selectors.split(","):
-                rules.setdefault(selector.strip(), {}).update(declarations)
+        if depth == 1 and (declared := _declarations(text, 0, piece.start())):
+            for selector in map(str.strip, selectors.split(",")):
+                specificity = _SPECIFICITY.get(selector[:1], 0)
+                key = selector if specificity else selector.lower()
+                weighed = [declaration._replace(specificity=specificity) for declaration in declared]
+                rules[key] = _winners(rules.get(key, []) + weighed)
         depth = max(0, depth - 1)
     return rules
 

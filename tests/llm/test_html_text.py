@@ -88,3 +88,19 @@ def test_stored_pages(spark, small_dir):
     texts = [row.text for row in jobs.page_texts(spark, small_dir).collect()]
     assert len(texts) == spark.read.parquet(f"{small_dir}/pages.parquet").count()
     assert all(text.startswith("* ") and "©" in text and "track(" not in text for text in texts)
+
+
+@pytest.mark.parametrize(
+    "sheet, attributes, shown",
+    [
+        (".off {display: none} .on {display: block}", 'class="on off"', True),
+        (".on {display: block} .off {display: none}", 'class="off on"', False),
+        ("#it {display: block} .off, p {display: none}", 'id="it" class="off"', True),
+        (".off {display: none !important}", 'class="off" style="display: block"', False),
+        (".on {display: block!important} .on {display: none}", 'class="on"', True),
+        (".off {display: none !important}", 'class="off" style="display: block !important"', True),
+        ("P {display: none}", "", False),
+    ],
+)
+def test_competing_rules_follow_the_cascade(sheet, attributes, shown):
+    assert render(f"<style>{sheet}</style><p {attributes}>text") == "text" * shown
