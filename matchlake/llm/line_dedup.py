@@ -1,14 +1,17 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in DataFrame functions alone.
 
-Lines are normalised, and each distinct one gets a SimHash of its words. Signatures that differ in fewer
-bits than they have blocks must agree on a whole block, so lines are compared only within the buckets
-of equal blocks. There they link if their edit similarity is high enough, and of each connected group
-the first occurrence stays.
+Lines are normalised, and each distinct one gets a MinHash signature of its character n-grams. Like lines
+agree on many of its samples, and so very probably on a whole block of three. Lines are compared within
+the buckets of equal blocks. There they link if their edit similarity is high enough, and of each
+connected group the first occurrence stays.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,24 +20,38 @@ from matchlake.models.graph import connected_components
 from matchlake.operators.joins import skew_safe_join
 from matchlake.operators.ordering import top_rows
 
-# Four counters share a long, so one sum takes the votes on four bits of the signature.
-_COUNTER_BITS = 16
-_COUNTERS = 64 // _COUNTER_BITS
-_ONE_IN_EACH = sum(1 << _COUNTER_BITS * counter for counter in range(_COUNTERS))
+_SAMPLES = 72
+_SAMPLE_BITS = 10
+_PER_LONG = 64 // _SAMPLE_BITS
+_MULTIPLIERS = [xxhash.xxh32_intdigest(b"", sample) | 1 for sample in range(_SAMPLES)]
+# At these distances, no two blocks have more than one sample in common.
+_BLOCK_SAMPLES = (0, 1, 3)
+# A sketch holds half the bits of every sample, and travels with its line into the buckets.
+_SKETCH_BITS = _SAMPLE_BITS // 2
+_SKETCH = [f"sketch_{part}" for part in range(_SAMPLES // _PER_LONG // 2)]
+_AS_OTHER = ["line AS other", *(f"{name} AS other_{name}" for name in ("length", *_SKETCH))]
+_CROWD = 16
+_ENTRIES_PER_PASS = 20_000_000
+_FEWEST_BLOCKS_PER_PASS = 8
 _WORDS_AHEAD = 12
 
 
 @dataclass(frozen=True)
 class Likeness:
-    """When two lines link: they agree on one of ``blocks`` blocks and reach the edit ``similarity``.
+    """When two lines link: their signatures are alike, and they reach the edit ``similarity``.
 
-    That similarity is 1 less the edit distance over the greater length. Wider blocks, up to 64 bits,
-    make fewer unrelated lines meet in a very large corpus, and more blocks find more distant variants.
+    That similarity is 1 less the edit distance over the greater length. Signatures are alike if they are
+    equal in one of ``blocks`` blocks (up to 72, of up to 30 bits) and in the share ``agreement`` of all
+    samples. Changing words that make up a fifth of a line leaves an n-gram Jaccard index of about 0.45,
+    which the defaults are sized for. Letters changed all over a long line spoil more n-grams, and such
+    lines may be missed. A smaller ``longest_gram`` finds more of them, but more unrelated lines meet.
     """
 
     similarity: float = 0.8
-    blocks: int = 4
-    block_bits: int = 32
+    blocks: int = _SAMPLES
+    block_bits: int = 30
+    longest_gram: int = 8
+    agreement: float = 0.25
 
 
 def deduplicate_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -73,77 +90,144 @@ def normalised(line: Column) -> Column:
 
 
 def signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """The SimHash of each distinct ``line``, from its ``words``, as a list of ``blocks``.
+    """Each distinct ``line`` with its ``length`` and the packed MinHash ``samples`` of its ``words``.
 
-    Every distinct word votes on every bit with that bit of its hash. Every second word takes one from
-    all counters, so they hold the votes beyond half and stay small however long the line is.
+    Longer lines share more short n-grams by chance, so the size of a ``gram`` grows with the length. A line
+    has a row for every size that a like line of at least its own length can have.
     """
-    sums = -(-likeness.block_bits // _COUNTERS)
-    places = [(block, shift) for block in range(likeness.blocks) for shift in range(sums)]
-    words = top_rows(lines.select("line", "words"), ["line"], ["line"], 1).selectExpr(
-        "line", "posexplode(array_distinct(split(words, ' ')))"
-    )
-    hashes = words.selectExpr(
+
+    def gram(length: Column) -> Column:
+        return F.least(F.floor(F.log2(length + 0.5)), F.lit(likeness.longest_gram)).cast("int")
+
+    length, margin = F.length("words"), F.lit("^" * likeness.longest_gram)
+    texts = top_rows(lines.select("line", "words"), ["line"], ["line"], 1).select(
         "line",
-        f"pos % 2 * {_ONE_IN_EACH}L AS half",
-        *(f"xxhash64(col, {block}) AS hash_{block}" for block in range(likeness.blocks)),
+        length.alias("length"),
+        # Unlike a string, units of fixed width can be cut anywhere without counting from the start.
+        F.encode(F.concat(margin, "words", margin), "UTF-16BE").alias("units"),
+        F.explode(F.sequence(gram(length), gram(F.try_divide(length, F.lit(likeness.similarity))))),
     )
-    votes = (f"sum((shiftright(hash_{block}, {shift}) & {_ONE_IN_EACH}L) - half)" for block, shift in places)
-    # Lifted to just under a power of two, a counter reaches that bit exactly if it was positive.
-    top = _COUNTER_BITS - 2
-    bits = (
-        f"shiftleft(shiftright({total} + {_ONE_IN_EACH * (2**top - 1)}L, {top}) & {_ONE_IN_EACH}L, {shift})"
-        for total, (_, shift) in zip(votes, places)
+    texts = texts.withColumn("gram", F.greatest("col", F.lit(1)))
+    inside = likeness.longest_gram + 1
+    starts = f"sequence({inside} - gram, int(length(units) / 2) - {inside})"
+    hashes = texts.withColumn("start", F.explode(F.expr(starts))).selectExpr(
+        "line", "length", "gram", "xxhash64(substring(units, 2 * start + 1, 2 * gram)) >>> 33 AS hash"
     )
-    blocks = ", ".join(" | ".join(block) for block in batched(bits, sums))
-    return hashes.groupBy("line").agg(F.expr(f"array({blocks}) AS blocks"))
+    lowest = ", ".join(f"min(hash * {factor}L & {2**32 - 1}L)" for factor in _MULTIPLIERS)
+    packed = " | ".join(
+        f"shiftleft(lowest[at + {place}] & {2**_SAMPLE_BITS - 1}, {place * _SAMPLE_BITS})"
+        for place in range(_PER_LONG)
+    )
+    samples = f"transform(sequence(0, {_SAMPLES - 1}, {_PER_LONG}), at -> {packed}) AS samples"
+    sampled = hashes.groupBy("line", "length", "gram").agg(F.expr(f"array({lowest}) AS lowest"))
+    return sampled.selectExpr("line", "length", "gram", samples)
 
 
 def _groups(steps: Steps, lines: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``group`` of each ``line`` that links to another.
 
-    A bucket may hold any number of variants of one line, so its pairs are never listed. Its lines are
-    first compared with one of them. Only those that are then still outside the bucket's largest group
-    are compared with the lines of other groups, which finds every link that can join two groups.
+    A bucket may hold any number of variants of one line, so the lines of a crowded one are first compared
+    with one of them. Only those that are then still outside the bucket's largest group are compared with
+    the lines of other groups, which finds every link in a bucket that can join two groups.
     """
-    members = _shared_buckets(steps, lines, likeness)
-    wanted = steps.store(members.select("line").distinct())
-    texts = steps.store(look_up(lines, wanted, ["line"], "left_semi").select("line", "words").distinct())
-    stars = steps.store(_verified(members.selectExpr("line", "pivot AS other"), texts, likeness))
-    groups = steps.store(connected_components(stars).toDF("line", "group"))
-
-    members = look_up(members, groups, ["line"], "left").withColumn("group", F.coalesce("group", "line"))
-    divided = members.groupBy("bucket", "group").count().groupBy("bucket")
-    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-    divided = divided.agg(largest, F.count("*").alias("groups"))
-    members = steps.store(skew_safe_join(members, divided.where("groups > 1"), ["bucket"]))
-    outsiders = members.where("group != largest")
-    outsiders = outsiders.selectExpr("bucket", "line AS other", "group AS other_group")
-    across = skew_safe_join(members, outsiders, ["bucket"]).where("group = largest OR group < other_group")
-    bridges = steps.store(_verified(across.where("pivot NOT IN (line, other)"), texts, likeness))
+    with Steps() as briefly:
+        signed = briefly.store(signatures(lines, likeness))
+
+        def entries(rows: DataFrame, blocks: Sequence[int] = range(likeness.blocks)) -> DataFrame:
+            return _entries(rows, blocks, likeness)
+
+        # A large corpus takes a few blocks at a time, so that only their shuffles are on disk at once.
+        at_once = max(_FEWEST_BLOCKS_PER_PASS, _ENTRIES_PER_PASS // max(signed.count(), 1))
+        passes = list(batched(range(likeness.blocks), at_once))
+        shared = [briefly.store(_shared_buckets(entries(signed, blocks))) for blocks in passes]
+
+        crowded = briefly.store(reduce(DataFrame.union, shared).where("crowded").select("bucket"))
+        crowds = look_up(entries(signed), crowded, ["bucket"], "left_semi")
+        pivots = crowds.groupBy("bucket", "gram").agg(F.min("line").alias("line"))
+        pivots = skew_safe_join(pivots, _sketched(signed), ["line", "gram"])
+        pivots = briefly.store(pivots.selectExpr("bucket", *_AS_OTHER))
+        spokes = briefly.store(_candidates(look_up(entries(signed), pivots, ["bucket"]), likeness))
+        stars = steps.store(_verified(briefly, spokes, lines, likeness))
+        groups = steps.store(connected_components(stars).toDF("line", "group"))
+
+        grouped = look_up(entries(look_up(signed, groups, ["line"])), crowded, ["bucket"], "left_semi")
+        sizes = grouped.groupBy("bucket", "group").count().groupBy("bucket")
+        largest = briefly.store(sizes.agg(F.max(F.struct("count", "group"))["group"].alias("largest")))
+        placed = look_up(signed, groups, ["line"], "left").withColumn("group", F.coalesce("group", "line"))
+        found = []
+        for blocks, buckets in zip(passes, shared):
+            members = look_up(entries(placed, blocks), buckets, ["bucket"], "left_semi")
+            across = _across_groups(look_up(members, largest, ["bucket"], "left"))
+            found.append(steps.store(_candidates(across, likeness)))
+
+    bridges = steps.store(_verified(steps, reduce(DataFrame.union, found), lines, likeness))
     if bridges.isEmpty():
         return groups
     return steps.store(connected_components(stars.union(bridges)).toDF("line", "group"))
 
 
-def _shared_buckets(steps: Steps, lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``line`` in each ``bucket`` that holds more than one, with the bucket's ``pivot`` line."""
-    with Steps() as briefly:
-        blocks = briefly.store(signatures(lines, likeness)).select("line", F.posexplode("blocks"))
-        entries = blocks.select("line", F.xxhash64("pos", "col").alias("bucket"))
-        buckets = entries.groupBy("bucket").agg(F.min("line").alias("pivot"), F.count("*").alias("lines"))
-        shared = briefly.store(buckets.where("lines > 1").drop("lines"))
-        return steps.store(look_up(entries, shared, ["bucket"]))
+def _entries(signed: DataFrame, blocks: Sequence[int], likeness: Likeness) -> DataFrame:
+    """Each line, with its sketch, in the ``bucket`` of each of these blocks."""
+
+    def sample(ahead: int) -> str:
+        at = f"((block + {ahead}) % {_SAMPLES})"
+        bits = f"shiftright(samples[int({at} div {_PER_LONG})], {at} % {_PER_LONG} * {_SAMPLE_BITS})"
+        return f"{bits} & {2**_SAMPLE_BITS - 1}"
+
+    parts = (f"shiftleft({sample(ahead)}, {n * _SAMPLE_BITS})" for n, ahead in enumerate(_BLOCK_SAMPLES))
+    value = f"({' | '.join(parts)}) & {2 ** min(likeness.block_bits, 32) - 1}L"
+    bucket = F.expr(f"shiftleft(gram * {likeness.blocks}L + block, 32) | ({value})")
+    return _sketched(signed.withColumn("block", F.explode(F.lit(list(blocks)))).withColumn("bucket", bucket))
+
+
+def _sketched(signed: DataFrame) -> DataFrame:
+    low = sum(2**_SKETCH_BITS - 1 << place * _SAMPLE_BITS for place in range(_PER_LONG))
+    halves = [F.col("samples")[at].bitwiseAND(low) for at in range(_SAMPLES // _PER_LONG)]
+    parts = (one.bitwiseOR(F.shiftleft(two, _SKETCH_BITS)) for one, two in batched(halves, 2))
+    return signed.withColumns(dict(zip(_SKETCH, parts))).drop("samples")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of ``line`` and ``other`` that are similar enough, as edges."""
-    pairs = pairs.where("line != other")
-    pairs = pairs.selectExpr("least(line, other) AS source", "greatest(line, other) AS target")
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``bucket`` that holds more than one line, and whether it is ``crowded``."""
+    buckets = entries.groupBy("bucket").count().where("count > 1")
+    return buckets.selectExpr("bucket", f"count > {_CROWD} AS crowded")
+
+
+def _across_groups(members: DataFrame) -> DataFrame:
+    """The pairs in a bucket that are of two groups, without ever pairing the ``largest`` with itself."""
+    outsiders = members.where("NOT group <=> largest")
+    outsiders = outsiders.selectExpr("bucket", "group AS other_group", *_AS_OTHER)
+    pairs = skew_safe_join(members.hint("merge"), outsiders, ["bucket"])
+    return pairs.where("group = largest OR group < other_group")
+
+
+def _candidates(pairs: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs of ``line`` and ``other`` whose lengths and sketches are alike, as edges."""
+    lowest = sum(1 << place * _SKETCH_BITS for place in range(2 * _PER_LONG))
+
+    def differing(name: str) -> str:
+        folded = " | ".join(f"shiftright({name} ^ other_{name}, {bit})" for bit in range(_SKETCH_BITS))
+        return f"bit_count(({folded}) & {lowest}L)"
+
+    allowed = _allowed_edits(F.greatest("length", "other_length"), likeness)
+    pairs = pairs.where("line != other").where(F.expr("abs(length - other_length)") <= allowed)
+    unequal = F.expr(" + ".join(map(differing, _SKETCH)))
+    pairs = pairs.where(unequal <= int(_SAMPLES * (1 - likeness.agreement)))
+    return pairs.selectExpr("least(line, other) AS source", "greatest(line, other) AS target").distinct()
+
+
+def _allowed_edits(longer: Column, likeness: Likeness) -> Column:
+    return F.floor(longer * (1 - likeness.similarity) + 1e-9).cast("int")
+
+
+def _verified(steps: Steps, pairs: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """The stored edges whose two lines are similar enough."""
+    wanted = steps.store(pairs.select(F.explode(F.array("source", "target")).alias("line")).distinct())
+    texts = steps.store(look_up(lines, wanted, ["line"], "left_semi").select("line", "words").distinct())
     pairs = skew_safe_join(pairs.distinct(), texts.toDF("source", "one"), ["source"])
     pairs = skew_safe_join(pairs, texts.toDF("target", "two"), ["target"])
     longer = F.greatest(F.length("one"), F.length("two"))
-    pairs = pairs.withColumn("allowed", F.floor(longer * (1 - likeness.similarity) + 1e-9).cast("int"))
+    pairs = pairs.withColumn("allowed", _allowed_edits(longer, likeness))
     # The distance costs the square of the length. Deleting and inserting all but the common words is one
     # way from line to line, and is nearly always short enough already.
     words = (F.array(F.split(name, " ")) for name in ("one", "two"))

@@ -7,33 +7,47 @@ import duckdb
 import pytest
 import xxhash
 
+from matchlake.llm import line_dedup
 from matchlake.llm.line_dedup import Likeness, deduplicate_lines
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, assert_columns_pass, components, documents, edited, prose
 
 
 def plain_blocks(line: str, likeness: Likeness) -> set[tuple]:
-    blocks, bits = set(), [bit for bit in range(64) if bit % 16 < likeness.block_bits // 4]
-    for block in range(likeness.blocks):
-        seeds = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split())]
-        hashes = [xxhash.xxh64_intdigest(block.to_bytes(4, "little"), seed) for seed in seeds]
-        blocks.add((block, *(2 * sum(value >> bit & 1 for value in hashes) > len(hashes) for bit in bits)))
+    blocks = set()
+    for length in (len(line), int(len(line) / likeness.similarity + 0.5)):
+        size = max(1, min(length.bit_length() - 1, likeness.longest_gram))
+        padded = "^" * (size - 1) + line + "^" * (size - 1)
+        grams = (padded[at : at + size].encode("utf-16-be") for at in range(len(line) + size - 1))
+        hashes = [xxhash.xxh64_intdigest(gram, 42) >> 33 for gram in grams]
+        for block in range(likeness.blocks):
+            factors = (xxhash.xxh32_intdigest(b"", (block + ahead) % 72) | 1 for ahead in (0, 1, 3))
+            samples = (min(value * factor % 2**32 for value in hashes) % 1024 for factor in factors)
+            bits = sum(sample << 10 * place for place, sample in enumerate(samples))
+            blocks.add((size, block, bits % 2**likeness.block_bits))
     return blocks
 
 
 def plain_dedup(rows: list[tuple], likeness: Likeness) -> list[tuple]:
+    """The usual settings are held to all pairs, and others to all pairs that share one of their blocks."""
+
     def normalised(line: str) -> str:
         return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
     def is_close(one: str, other: str) -> bool:
+        allowed = (1 - likeness.similarity) * max(len(one), len(other)) + 1e-9
+        if abs(len(one) - len(other)) > allowed:
+            return False
         # This edit distance counts bytes, so the one letter outside ASCII is exchanged.
         pair = [line.replace("é", "E") for line in (one, other)]
         [distance] = duckdb.execute("SELECT levenshtein(?, ?)", pair).fetchone()
-        return distance <= (1 - likeness.similarity) * max(map(len, pair)) + 1e-9
+        return distance <= allowed
 
     lines = {normalised(line) for _, text in rows for line in (text or "").split("\n")} - {""}
-    blocks = {line: plain_blocks(line, likeness) for line in lines}
-    candidates = (pair for pair in combinations(lines, 2) if blocks[pair[0]] & blocks[pair[1]])
+    candidates = combinations(lines, 2)
+    if likeness != Likeness():
+        blocks = {line: plain_blocks(line, likeness) for line in lines}
+        candidates = (pair for pair in candidates if blocks[pair[0]] & blocks[pair[1]])
     groups = components(lines, (pair for pair in candidates if is_close(*pair)))
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
@@ -69,3 +83,15 @@ def test_groups_equal_those_of_all_pairs(spark, nothing_is_small, likeness, odd_
     assert_same_rows([(row.doc_id, row.text, row.n_removed_lines) for row in found], expected)
     assert sum(row.n_removed_lines for row in found) > len(lines) - len(set(lines)) + 5
     assert_columns_pass(found)
+
+
+def test_edited_lines_of_every_length_are_found(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_ENTRIES_PER_PASS", 5000)
+    lines = ["house", "mouse", "read more", "read mare", "contact our team", "contact our te"]
+    for n, (words, changes) in enumerate([(5, 1), (10, 1), (20, 1), (20, 4), (50, 10), (100, 20)] * 6):
+        lines += [prose(300 + n, words), edited(prose(300 + n, words), n, changes)]
+    lines += [edited(prose(400, 15), n, 1) for n in range(40)]
+    rows = list(enumerate(lines))
+    found = rows_of(deduplicate_lines(documents(spark, rows)), "doc_id", "text", "n_removed_lines")
+    assert_same_rows(found, plain_dedup(rows, Likeness()))
+    assert sum(removed for *_, removed in found) > 60
