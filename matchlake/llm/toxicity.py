@@ -2,10 +2,12 @@
 
 Besides a weight, each term has a short vector, and two terms in one text add the dot product of their
 vectors to the score. So the model can learn that an insult next to the name of a group is worse than
-the two apart, which no sum of weights can express.
+the two apart, which no sum of weights can express. A term enters the model if it tells the labels apart
+alone or, being frequent, beside another term.
 """
 
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,10 @@ THRESHOLD = 0.3
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. ``max_examples`` and ``max_terms`` bound what is gathered for the fit."""
+    """How a model is fitted. ``max_examples`` and ``max_terms`` bound what is gathered for the fit.
+
+    Up to ``max_terms`` terms are taken for their own evidence, and as many frequent ones are tried in pairs.
+    """
 
     max_examples: int = 50_000
     max_terms: int = 4096
@@ -76,7 +81,8 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
 
     with Steps() as steps:
         examples = steps.store(texts.select(terms_of("text").alias("terms"), "toxic"))
-        terms = _telling_terms(examples, training)
+        telling, frequent = _candidate_terms(steps, examples, training)
+        terms = np.union1d(telling, frequent)
 
         def numbered(lists: pa.Array) -> pa.Array:
             found = Ragged.from_arrow(lists)
@@ -86,7 +92,21 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
         present = F.arrow_udf(numbered, "array<int>")("terms").alias("present")
         narrow = steps.store(examples.select(present, "toxic", F.xxhash64("terms").alias("draw")))
         table = narrow.orderBy("draw", "toxic").limit(training.max_examples).toArrow()
-    return _fit(terms, Ragged.from_arrow(table["present"]), np.asarray(table["toxic"], float), training)
+
+    found, toxic = Ragged.from_arrow(table["present"]), np.asarray(table["toxic"], float)
+
+    def fitted(kept: np.ndarray) -> tuple[FactorizationMachine, np.ndarray]:
+        held = found.where(kept[found.values])
+        held = Ragged((np.cumsum(kept) - 1)[held.values], held.offsets)
+        model, predicted = _fit(terms[kept], held, toxic, training), np.zeros(len(held))
+        for rows in map(np.array, batched(range(len(held)), training.batch_size)):
+            predicted[rows] = model.predict(held.take(rows))[0]
+        return model, predicted
+
+    alone = np.isin(terms, telling)
+    model, predicted = fitted(alone)
+    kept = _with_paired_terms(alone, found, toxic, predicted, training)
+    return model if np.array_equal(kept, alone) else fitted(kept)[0]
 
 
 def score(documents: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD) -> DataFrame:
@@ -128,8 +148,8 @@ def _score(model: FactorizationMachine) -> Column:
     return text_function(model.probabilities, "double")(whole_text())
 
 
-def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
-    """The terms most bound up with either label, by a G-test. The rest would only add noise to long texts."""
+def _candidate_terms(steps: Steps, examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The terms most bound up with either label, by a G-test, and the most frequent of all others."""
     by_label = F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
     toxic, clean = map(F.lit, examples.agg(*by_label).first())
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
@@ -139,16 +159,42 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
         return first + second - both
 
     apart = likelihood(in_toxic, in_clean) + likelihood(toxic - in_toxic, clean - in_clean)
-    best = (
-        examples.select(F.explode("terms").alias("term"), "toxic")
-        .groupBy("term")
-        .agg(*by_label)
-        .withColumn("evidence", 2 * (apart - likelihood(toxic, clean)))
-        .where(F.col("evidence") >= training.min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(training.max_terms)
-    )
-    return np.sort(np.array([row.term for row in best.collect()], np.int64).view(np.uint64))
+    counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term").agg(*by_label)
+    counts = steps.store(counts.withColumn("evidence", 2 * (apart - likelihood(toxic, clean))))
+
+    def best(among: Column, merit: Column) -> np.ndarray:
+        rows = counts.where(among).orderBy(merit.desc(), "term").limit(training.max_terms).collect()
+        return np.array([row.term for row in rows], np.int64).view(np.uint64)
+
+    tells = F.col("evidence") >= training.min_evidence
+    return best(tells, F.col("evidence")), best(~tells, in_toxic + in_clean)
+
+
+def _with_paired_terms(
+    telling: np.ndarray, examples: Ragged, toxic: np.ndarray, predicted: np.ndarray, training: Training
+) -> np.ndarray:
+    """Mark also both terms of each pair whose texts the ``telling`` terms misjudge, by a score test.
+
+    A term has a try with every partner, so the evidence asked for grows with their number. The terms that
+    stay unmarked would only add noise to long texts.
+    """
+    errors = toxic - predicted
+    # With at least its own square as variance, one surprising label cannot pass for evidence.
+    variances = np.maximum(predicted * (1 - predicted), np.square(errors))
+    texts, holders = [examples[row] for row in range(len(examples))], [[] for _ in telling]
+    for row, text in enumerate(texts):
+        for term in text.tolist():
+            holders[term].append(row)
+
+    kept, sizes = telling.copy(), examples.sizes
+    for holding in holders:
+        error, variance = np.zeros((2, len(kept)))
+        for some in batched(holding, training.batch_size):
+            rows, partners = np.array(some), np.concatenate([texts[row] for row in some], dtype=np.intp)
+            error += np.bincount(partners, np.repeat(errors[rows], sizes[rows]), len(kept))
+            variance += np.bincount(partners, np.repeat(variances[rows], sizes[rows]), len(kept))
+        kept |= np.square(error) > variance * (training.min_evidence + 2 * np.log(len(kept)))
+    return kept
 
 
 def _fit(terms: np.ndarray, examples: Ragged, toxic: np.ndarray, training: Training) -> FactorizationMachine:

@@ -31,6 +31,14 @@ def test_pairs_of_terms_are_learnt(model):
     assert model.probabilities(pa.array(unseen)).to_pylist() == pytest.approx(list(PAIRS.values()), abs=0.2)
 
 
+def test_terms_equally_common_under_both_labels_are_learnt_in_pairs(spark):
+    texts = [(f"{a} {prose(n, 12)} {b}!", label) for n, ((a, b), label) in product(range(40), PAIRS.items())]
+    rows = documents(spark, [(n, *text) for n, text in enumerate(texts)], ", toxic int")
+    model = toxicity.train(rows, rows.select("doc_id", "toxic"))
+    unseen = [f"{b} {prose(900, 30)} {a}" for a, b in PAIRS]
+    assert model.probabilities(pa.array(unseen)).to_pylist() == pytest.approx(list(PAIRS.values()), abs=0.2)
+
+
 def test_the_end_of_a_very_long_text_counts(model):
     long = prose(901, 200_000)
     clean, toxic = model.probabilities(pa.array([long, f"vermin {long} Zorbians"])).to_pylist()
