@@ -7,7 +7,7 @@ import duckdb
 import pytest
 import xxhash
 
-from matchlake.llm import line_dedup
+from matchlake.llm import frames, line_dedup
 from matchlake.llm.line_dedup import Likeness, deduplicate_lines
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, assert_columns_pass, components, documents, edited, prose
@@ -95,3 +95,26 @@ def test_edited_lines_of_every_length_are_found(spark, monkeypatch):
     found = rows_of(deduplicate_lines(documents(spark, rows)), "doc_id", "text", "n_removed_lines")
     assert_same_rows(found, plain_dedup(rows, Likeness()))
     assert sum(removed for *_, removed in found) > 60
+
+
+def test_lines_that_meet_no_other_are_neither_copied_nor_joined(spark, nothing_is_small, monkeypatch):
+    join, store, joined, copied = frames.skew_safe_join, frames.Steps.store, [], []
+
+    def counted_join(rows, table, keys, how):
+        if "bucket" in keys:
+            joined.append(rows.count())
+        return join(rows, table, keys, how)
+
+    def counted_store(steps, frame):
+        rows = store(steps, frame)
+        if "words" in rows.columns:
+            copied.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(frames, "skew_safe_join", counted_join)
+    monkeypatch.setattr(frames.Steps, "store", counted_store)
+    lines = [xxhash.xxh128_hexdigest(str(n).encode()) for n in range(300)]
+    rows = list(enumerate([*lines, f"{lines[0]}s"]))
+    cleaned = deduplicate_lines(documents(spark, rows)).where("n_removed_lines > 0")
+    assert rows_of(cleaned, "doc_id", "text") == [(300, "")]
+    assert sum(joined) < 5 * len(lines) and sum(copied) < len(lines) / 10
