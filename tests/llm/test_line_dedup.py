@@ -9,7 +9,7 @@ import xxhash
 
 from matchlake.llm import frames, line_dedup
 from matchlake.llm.line_dedup import Likeness, deduplicate_lines
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, assert_columns_pass, components, documents, edited, prose
 
 
@@ -118,3 +118,17 @@ def test_lines_that_meet_no_other_are_neither_copied_nor_joined(spark, nothing_i
     cleaned = deduplicate_lines(documents(spark, rows)).where("n_removed_lines > 0")
     assert rows_of(cleaned, "doc_id", "text") == [(300, "")]
     assert sum(joined) < 5 * len(lines) and sum(copied) < len(lines) / 10
+
+
+def test_grams_taken_several_at_a_time_give_the_plain_signature(spark):
+    texts, likeness = [prose(500, 20)[:length] for length in range(1, 25)], Likeness()
+    lines = spark.createDataFrame(enumerate(texts), "line LONG, words STRING")
+    signed = line_dedup.signatures(lines, likeness)
+    assert "min(least(" in plan_of(signed)
+    expected = [
+        (line, (size * likeness.blocks + block) << 32 | bits)
+        for line, text in enumerate(texts)
+        for size, block, bits in plain_blocks(text, likeness)
+    ]
+    entries = line_dedup._entries(signed, range(likeness.blocks), likeness)
+    assert_same_rows(entries.select("line", "bucket"), expected)
