@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from matchlake.operators import joins, quality
 from matchlake.schemas import APPEARANCE
 from matchlake.session import defaults, settings
 from matchlake.sources.lake import Lake
+from tests.helpers import rows_of
 
 
 @pytest.fixture
@@ -39,3 +41,27 @@ def test_defaults_yield_to_the_user_and_outlast_an_earlier_writer(spark):
             first.__exit__(None, None, None)
             assert (spark.conf.get("test.chosen"), spark.conf.get("test.open")) == ("theirs", "ours")
         assert spark.conf.get("test.open", None) is None
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """The rows that went through shuffles when ``frame`` was collected."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_agreeing_weeks_are_compared_without_shuffling_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FEW_WEEKS_BYTES", -1)
+    week = ("if(id = 3, NULL, 7L) AS competition_id", "2024 AS season", "int(id % 20) AS week", "id")
+    in_lake = spark.range(0, 4000, 1, 1).selectExpr(*week, "'x' AS home", "string(NULL) AS away")
+    swapped = ("if(id IN (3, 5), NULL, 'x') AS home", "if(id IN (3, 5), 'x', NULL) AS away")
+    drift = quality.weekly_differences(in_lake, spark.range(0, 4000, 1, 1).selectExpr(*week, *swapped))
+    expected = [(7, 2024, 5, 200, 200, 1, 1), (None, 2024, 3, 1, 1, 1, 1)]
+    assert sorted(rows_of(drift), key=str) == expected
+    assert shuffled_rows(drift) < 500
