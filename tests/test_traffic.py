@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from matchlake.operators import joins, quality
+from matchlake.plans import layers, loads
 from matchlake.schemas import APPEARANCE
 from matchlake.session import defaults, settings
 from matchlake.sources.lake import Lake
-from tests.helpers import rows_of
+from tests.helpers import events, match, plan_of, player, rows_of, team, write_tables
 
 
 @pytest.fixture
@@ -65,3 +66,35 @@ def test_agreeing_weeks_are_compared_without_shuffling_their_rows(spark, monkeyp
     expected = [(7, 2024, 5, 200, 200, 1, 1), (None, 2024, 3, 1, 1, 1, 1)]
     assert sorted(rows_of(drift), key=str) == expected
     assert shuffled_rows(drift) < 500
+
+
+@pytest.fixture
+def league(spark, tmp_path):
+    return write_tables(
+        spark,
+        tmp_path / "input",
+        match_docs=[match("m", startings=["p1"], goals=events("Kato@10'"))],
+        players=[player("p1", "Ken Kato", club="Alder")],
+        teams=[team("1", "Alder")],
+        stadiums=[{"team_id": 1, "stadium": "Ground"}],
+    )
+
+
+@pytest.fixture
+def gathers(monkeypatch):
+    """By the last three parts of its path, whether the rows of a table were shuffled to be written."""
+    write, seen = DataFrameWriter.parquet, {}
+
+    def watched(writer, path):
+        plan = plan_of(writer._df)
+        seen["/".join(path.split("/")[-3:])] = "REBALANCE" in plan or "rangepartitioning" in plan
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
+def test_gold_reaches_the_warehouse_without_a_shuffle(spark, tmp_path, league, gathers):
+    loads.backfill(spark, league, str(tmp_path / "out"))
+    assert gathers["silver/football/appearance"]
+    assert not any(gathers[f"warehouse/gold/{name}"] for name in layers.WEEKLY_TABLES)
