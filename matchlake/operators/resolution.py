@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.lists import or_empty
 from matchlake.functions.names import identifies_player, last_name, name_core
 from matchlake.operators.facts import events
-from matchlake.operators.joins import Lookup, as_lookup
+from matchlake.operators.joins import Lookup, as_lookup, sieve
 from matchlake.runtime import materialize
 from matchlake.schemas import EVENT_KINDS, SCOPE, WEEK
 
@@ -91,7 +91,9 @@ def propose_name_repairs(
     squads = players.select(*SCOPE, "player_id", name_core(F.col("name")).alias("player_core"))
     distance = F.levenshtein("core", "player_core")
     close = F.when(distance <= max_distance, F.struct(distance.alias("distance"), "player_id"))
-    candidates = fielded(mentions.join(unmatched, name_key), "name", "core")
+    # A mention carries its whole line-up, so the many with a known name are dropped before the shuffle.
+    suspects = sieve(mentions, F.xxhash64(*name_key), unmatched.select(F.xxhash64(*name_key)))
+    candidates = fielded(suspects.join(as_lookup(unmatched), name_key), "name", "core")
     closest = (
         candidates.join(squads.distinct(), [*SCOPE, "player_id"], "left")
         .select(*name_key, close.alias("best"))

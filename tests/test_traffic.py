@@ -6,12 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from matchlake.operators import joins, quality
+from matchlake.operators import joins, quality, resolution
 from matchlake.plans import layers, loads
 from matchlake.schemas import APPEARANCE
 from matchlake.session import defaults, settings
 from matchlake.sources.lake import Lake
-from tests.helpers import events, match, plan_of, player, rows_of, team, write_tables
+from tests.helpers import events, match, plan_of, player, rows_of, table, team, write_tables
 
 
 @pytest.fixture
@@ -98,3 +98,11 @@ def test_gold_reaches_the_warehouse_without_a_shuffle(spark, tmp_path, league, g
     loads.backfill(spark, league, str(tmp_path / "out"))
     assert gathers["silver/football/appearance"]
     assert not any(gathers[f"warehouse/gold/{name}"] for name in layers.WEEKLY_TABLES)
+
+
+def test_known_names_do_not_take_their_lineups_through_a_shuffle(spark, many_partitions):
+    documents = [match(f"m{n}", startings=["p1"], goals=events("Kato@10'")) for n in range(300)]
+    documents = table(spark, "match_docs", [*documents, match("x", subs=["p1"], goals=events("Katto@1'"))])
+    repairs = resolution.propose_name_repairs(documents, table(spark, "players", [player("p1", "Ken Kato")]))
+    assert rows_of(repairs) == [(7, 2024, "Katto", "p1", 1)]
+    assert shuffled_rows(repairs) < 30
