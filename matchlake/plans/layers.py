@@ -70,7 +70,8 @@ class Load:
 
     def to_gold(self, name: str) -> WriteReport:
         """Derive a gold table from the stored silver tables and store it."""
-        return self.store("gold", name, gold_table(name, partial(self.stored, "silver")))
+        rows = gold_table(name, partial(self.stored, "silver"))
+        return self.lake.store("gold", name, rows, self.weeks_for(name), copied=name not in _CREDITED)
 
     def weeks_for(self, name: str) -> DataFrame | None:
         """The weeks to replace in a table: by default all that bronze has, none for a dimension."""

@@ -106,3 +106,9 @@ def test_known_names_do_not_take_their_lineups_through_a_shuffle(spark, many_par
     repairs = resolution.propose_name_repairs(documents, table(spark, "players", [player("p1", "Ken Kato")]))
     assert rows_of(repairs) == [(7, 2024, "Katto", "p1", 1)]
     assert shuffled_rows(repairs) < 30
+
+
+def test_unchanged_silver_reaches_gold_without_a_shuffle(spark, tmp_path, league, gathers):
+    report = layers.gold_publish_metrics(spark, league, str(tmp_path / "out"))
+    assert rows_of(report, "row_count") == [(1,)] * 4
+    assert not gathers["gold/football/appearance"] and not gathers["gold/football/match_score"]
