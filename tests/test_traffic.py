@@ -11,6 +11,7 @@ from matchlake.plans import layers, loads
 from matchlake.schemas import APPEARANCE
 from matchlake.session import defaults, settings
 from matchlake.sources.lake import Lake
+from matchlake.sources.warehouse import Warehouse
 from tests.helpers import events, match, plan_of, player, rows_of, table, team, write_tables
 
 
@@ -112,3 +113,9 @@ def test_unchanged_silver_reaches_gold_without_a_shuffle(spark, tmp_path, league
     report = layers.gold_publish_metrics(spark, league, str(tmp_path / "out"))
     assert rows_of(report, "row_count") == [(1,)] * 4
     assert not gathers["gold/football/appearance"] and not gathers["gold/football/match_score"]
+
+
+def test_appended_player_rows_are_clustered(spark, tmp_path, appearances):
+    gold = Warehouse.within(spark, str(tmp_path)).gold
+    assert gold.append("appearance", appearances).row_count == 20
+    assert_clustered(gold.read("appearance"), 20)
