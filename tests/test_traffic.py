@@ -119,3 +119,9 @@ def test_appended_player_rows_are_clustered(spark, tmp_path, appearances):
     gold = Warehouse.within(spark, str(tmp_path)).gold
     assert gold.append("appearance", appearances).row_count == 20
     assert_clustered(gold.read("appearance"), 20)
+
+
+def test_player_rows_that_replace_a_warehouse_table_are_clustered(spark, tmp_path, appearances):
+    gold = Warehouse.within(spark, str(tmp_path)).gold
+    assert gold.store("appearance", appearances).row_count == 20
+    assert_clustered(gold.read("appearance"), 20)
