@@ -6,13 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from matchlake.operators import joins, quality, resolution
+from matchlake.operators import joins, quality, resolution, versions
 from matchlake.plans import layers, loads
 from matchlake.schemas import APPEARANCE
 from matchlake.session import defaults, settings
 from matchlake.sources.lake import Lake
 from matchlake.sources.warehouse import Warehouse
-from tests.helpers import events, match, plan_of, player, rows_of, table, team, write_tables
+from tests.helpers import at, events, match, plan_of, player, rows_of, table, team, write_tables
 
 
 @pytest.fixture
@@ -125,3 +125,24 @@ def test_player_rows_that_replace_a_warehouse_table_are_clustered(spark, tmp_pat
     gold = Warehouse.within(spark, str(tmp_path)).gold
     assert gold.store("appearance", appearances).row_count == 20
     assert_clustered(gold.read("appearance"), 20)
+
+
+@pytest.fixture
+def versions_compared(monkeypatch):
+    """How many rows each choice of the latest version was given."""
+    latest, counts = versions.latest, []
+
+    def counted(rows, *by):
+        counts.append(rows.count())
+        return latest(rows, *by)
+
+    monkeypatch.setattr(versions, "latest", counted)
+    return counts
+
+
+def test_only_matches_with_several_crawls_are_compared(spark, versions_compared):
+    again = [match("m0", score="2 - 0", crawled_at=at(1)), match("m1"), match("undated", crawled_at=None)]
+    documents = table(spark, "match_docs", [*(match(f"m{n}") for n in range(50)), *again, match(None)])
+    found = versions.stored_latest_matches(documents)
+    assert versions_compared == [5]
+    assert rows_of(found.orderBy("id")) == rows_of(versions.latest_matches(documents).orderBy("id"))
