@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, Stru
 from matchlake.extraction import markup
 from matchlake.extraction.markup import WHOLE_PAGE, Page, Selector
 from matchlake.runtime import spread
+from matchlake.session import prefer_small_batches
 
 # Send the helper along with each task, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -94,7 +95,7 @@ def extract(
     """Add a column per field, read from ``html`` in one pass. Null html is an empty page.
 
     A field named in ``only_where`` is looked for only in the pages that meet its condition, and is null
-    for the others.
+    for the others. A worker holds only a few megabytes of pages, and what it found in them, at a time.
     """
     found = record(**fields).data_type
     readers, arrow_type = [field.read for field in fields.values()], to_arrow_type(found)
@@ -113,6 +114,7 @@ def extract(
             columns = batch.select(kept_names).columns + pa.array(values, arrow_type).flatten()
             yield pa.RecordBatch.from_arrays(columns, names)
 
+    prefer_small_batches(pages.sparkSession)
     conditions = F.array(*((only_where or {}).get(name, F.lit(True)) for name in fields))
     pages = spread(pages).withColumns({"html": F.make_valid_utf8("html"), "_wanted": conditions})
     return pages.mapInArrow(read_batches, StructType([*kept, *found]))

@@ -5,7 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.types import StringType
 
+from matchlake.extraction import selectors
 from matchlake.operators import joins, quality, resolution, versions
 from matchlake.plans import layers, loads
 from matchlake.schemas import APPEARANCE
@@ -146,3 +148,21 @@ def test_only_matches_with_several_crawls_are_compared(spark, versions_compared)
     found = versions.stored_latest_matches(documents)
     assert versions_compared == [5]
     assert rows_of(found.orderBy("id")) == rows_of(versions.latest_matches(documents).orderBy("id"))
+
+
+def test_a_worker_holds_few_large_pages_at_once(spark, monkeypatch):
+    class Held(str):
+        alive = 0
+
+        def __del__(self):
+            Held.alive -= 1
+
+    def count_held(*_) -> str:
+        Held.alive += 1
+        return Held(Held.alive)
+
+    monkeypatch.setattr(selectors, "spread", lambda pages: pages)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    pages = spark.range(0, 150, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS html")
+    found = selectors.extract(pages, held=selectors.Field(StringType(), count_held)).collect()
+    assert len(found) == 150 and max(int(row.held) for row in found) < 75
