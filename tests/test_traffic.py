@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StringType
 
 from matchlake.extraction import selectors
+from matchlake.models import graph
 from matchlake.operators import joins, quality, resolution, versions
 from matchlake.plans import layers, loads
 from matchlake.schemas import APPEARANCE
@@ -166,3 +167,10 @@ def test_a_worker_holds_few_large_pages_at_once(spark, monkeypatch):
     pages = spark.range(0, 150, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS html")
     found = selectors.extract(pages, held=selectors.Field(StringType(), count_held)).collect()
     assert len(found) == 150 and max(int(row.held) for row in found) < 75
+
+
+def test_no_step_towards_a_steady_state_goes_through_the_driver(spark):
+    nodes = spark.range(3).selectExpr("id AS source", "1L AS chunks", "0D AS value", "1D AS step_0")
+    links = spark.range(3).selectExpr("id AS source", "0L chunk", "0L target", "0.5D share", "id = 0 AS own")
+    pushed = graph._push(nodes, links, 0).select("source", "step_1")
+    assert rows_of(pushed) == [(0, 1.5)] and "Broadcast" not in plan_of(pushed)
