@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators import facts, match_events, resolution
-from matchlake.operators.versions import latest_matches
-from matchlake.runtime import materialize
+from matchlake.operators.versions import latest_matches, stored_latest_matches
 from matchlake.sources.inputs import Inputs
 
 
@@ -16,7 +15,8 @@ def season_calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_resolved_by_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each goal, assist and card, credited to at most one of the players who were in the match."""
     inputs = Inputs(spark, data_dir)
-    return resolution.credit_by_lineup(materialize(latest_matches(inputs["match_docs"])), inputs["players"])
+    matches = stored_latest_matches(inputs["match_docs"], by_season=False)
+    return resolution.credit_by_lineup(matches, inputs["players"])
 
 
 def unmatched_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:

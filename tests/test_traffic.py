@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 from matchlake.extraction import selectors
 from matchlake.models import graph
 from matchlake.operators import joins, quality, resolution, versions
-from matchlake.plans import layers, loads
+from matchlake.plans import layers, loads, matches
 from matchlake.schemas import APPEARANCE
 from matchlake.session import defaults, settings
 from matchlake.sources.lake import Lake
@@ -174,3 +174,8 @@ def test_no_step_towards_a_steady_state_goes_through_the_driver(spark):
     links = spark.range(3).selectExpr("id AS source", "0L chunk", "0L target", "0.5D share", "id = 0 AS own")
     pushed = graph._push(nodes, links, 0).select("source", "step_1")
     assert rows_of(pushed) == [(0, 1.5)] and "Broadcast" not in plan_of(pushed)
+
+
+def test_events_of_single_crawls_are_credited_as_they_stand(spark, league, versions_compared):
+    assert rows_of(matches.events_resolved_by_lineup(spark, league), "name", "player_id") == [("Kato", "p1")]
+    assert versions_compared == [0]
