@@ -100,7 +100,7 @@ def gathers(monkeypatch):
 
 def test_gold_reaches_the_warehouse_without_a_shuffle(spark, tmp_path, league, gathers):
     loads.backfill(spark, league, str(tmp_path / "out"))
-    assert gathers["silver/football/appearance"]
+    assert gathers["silver/football/match_score"] and not gathers["silver/football/appearance"]
     assert not any(gathers[f"warehouse/gold/{name}"] for name in layers.WEEKLY_TABLES)
 
 
@@ -179,3 +179,16 @@ def test_no_step_towards_a_steady_state_goes_through_the_driver(spark):
 def test_events_of_single_crawls_are_credited_as_they_stand(spark, league, versions_compared):
     assert rows_of(matches.events_resolved_by_lineup(spark, league), "name", "player_id") == [("Kato", "p1")]
     assert versions_compared == [0]
+
+
+def test_rows_joined_with_squads_are_appended_without_another_shuffle(spark, tmp_path, league, monkeypatch):
+    insert, plans = DataFrameWriter.insertInto, {}
+
+    def watched(writer, name):
+        plans[name] = plan_of(writer._df)
+        insert(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", watched)
+    loaded = loads.warehouse_append_load(spark, league, str(tmp_path / "out"))
+    assert {("appearance", 1), ("goals_assists", 1)} <= set(rows_of(loaded, "table_name", "loaded_rows"))
+    assert len(plans) == 6 and not any("rangepartitioning" in plan for plan in plans.values())
