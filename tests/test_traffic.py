@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 from matchlake.extraction import selectors
 from matchlake.models import graph
 from matchlake.operators import joins, quality, resolution, versions
-from matchlake.plans import layers, loads, matches
+from matchlake.plans import layers, loads, matches, upkeep
 from matchlake.schemas import APPEARANCE
 from matchlake.session import defaults, settings
 from matchlake.sources.lake import Lake
@@ -192,3 +192,11 @@ def test_rows_joined_with_squads_are_appended_without_another_shuffle(spark, tmp
     loaded = loads.warehouse_append_load(spark, league, str(tmp_path / "out"))
     assert {("appearance", 1), ("goals_assists", 1)} <= set(rows_of(loaded, "table_name", "loaded_rows"))
     assert len(plans) == 6 and not any("rangepartitioning" in plan for plan in plans.values())
+
+
+def test_squad_usage_shuffles_clubs_rather_than_players(spark):
+    columns = ("7 AS competition_id", "2024 AS season", "id % 2 AS team_id", "nullif(id, 1) AS player_id")
+    rows = spark.range(0, 400, 1, 2).selectExpr(*columns, "1 AS flag")
+    usage = spark.sql(upkeep.SQUAD_USAGE.replace("gold.appearance", "{rows}"), rows=rows)
+    assert sorted(rows_of(usage)) == [(7, 2024, 0, 200, 0, 200), (7, 2024, 1, 200, 0, 199)]
+    assert shuffled_rows(usage) == 4
