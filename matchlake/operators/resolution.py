@@ -7,7 +7,7 @@ from matchlake.functions.lists import or_empty
 from matchlake.functions.names import identifies_player, last_name, name_core
 from matchlake.operators.facts import events
 from matchlake.operators.joins import as_lookup, sieve
-from matchlake.operators.seasons import SeasonTasks
+from matchlake.operators.seasons import TASK, SeasonTasks
 from matchlake.runtime import materialize
 from matchlake.schemas import EVENT_KINDS, SCOPE, WEEK
 
@@ -46,6 +46,7 @@ def credit_by_lineup(matches: DataFrame, players: DataFrame) -> DataFrame:
     ``matches`` holds one document per match. Squads are joined by player id and events by match, so
     the work does not grow with the number of namesakes in a league. Each line-up row carries a 64-bit
     filter of its match's event names, which drops most uninvolved players before the second shuffle.
+    Both joins keep a league's season together, so that sums per player are mostly made before a shuffle.
     """
 
     def bit(name: Column) -> Column:
@@ -53,16 +54,17 @@ def credit_by_lineup(matches: DataFrame, players: DataFrame) -> DataFrame:
 
     mentioned = F.aggregate(_event_names(), F.lit(0).cast("bigint"), lambda bits, n: bits.bitwiseOR(bit(n)))
     lineups = fielded(matches, F.col("id").alias("match_id"), mentioned.alias("mentioned"))
-    # Spark underrates the size of exploded rows. The hints rule out their broadcast.
+    tasks, key = SeasonTasks(lineups), ["match_id", "name", TASK]
+    named = tasks.attach(_surnames(players).distinct(), "player_id").dropna(subset="name")
     candidates = (
-        lineups.join(as_lookup(_surnames(players).distinct()), [*SCOPE, "player_id"])
-        .where(F.col("mentioned").bitwiseAND(bit(F.col("name"))) != 0)
-        .groupBy("match_id", "name")
+        tasks.deal(named.where(F.col("mentioned").bitwiseAND(bit(F.col("name"))) != 0), "match_id")
+        .groupBy(*key)
         .agg(F.count("*").cast("int").alias("candidates"), F.min("player_id").alias("player_id"))
     )
+    # Spark underrates the size of exploded rows. The hint rules out their broadcast.
     return (
-        events(matches)
-        .join(candidates.hint("merge"), ["match_id", "name"], "left")
+        tasks.deal(events(matches), "match_id")
+        .join(candidates.hint("merge"), key, "left")
         .select(
             *SCOPE,
             "match_id",

@@ -43,7 +43,9 @@ def stored_latest_matches(documents: DataFrame, by_season: bool = True) -> DataF
     with stored_meanwhile(crawls.where("NOT single").select("id")) as contested:
         settled = sieve(named, key, contested, "left_anti")
         matches = settled.unionByName(latest_matches(sieve(named, key, contested)))
-        return materialize(matches.hint("rebalance", *SCOPE) if by_season else matches)
+        if by_season:
+            matches = matches.hint("rebalance", *SCOPE).sortWithinPartitions(*SCOPE, "home")
+        return materialize(matches)
 
 
 def as_first_crawls(documents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from matchlake.extraction import selectors
@@ -200,3 +201,11 @@ def test_squad_usage_shuffles_clubs_rather_than_players(spark):
     usage = spark.sql(upkeep.SQUAD_USAGE.replace("gold.appearance", "{rows}"), rows=rows)
     assert sorted(rows_of(usage)) == [(7, 2024, 0, 200, 0, 200), (7, 2024, 1, 200, 0, 199)]
     assert shuffled_rows(usage) == 4
+
+
+def test_a_players_credits_lie_in_one_task(spark, many_partitions):
+    documents = [match(f"m{n}", startings=["p1", "unlisted"], goals=events("Kato@10'")) for n in range(50)]
+    squads = table(spark, "players", [player("p1", "Ken Kato")] * 2)
+    credits = resolution.credit_by_lineup(table(spark, "match_docs", documents), squads)
+    placed = rows_of(credits.select("player_id", "candidates", F.spark_partition_id()))
+    assert placed == [("p1", 1, placed[0][2])] * 50
