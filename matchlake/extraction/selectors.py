@@ -6,9 +6,12 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,8 @@ from matchlake.extraction.markup import WHOLE_PAGE, Page, Selector
 from matchlake.runtime import spread
 from matchlake.session import prefer_small_batches
 
+PAGE_BYTES_AT_ONCE = 2**20
+
 # Send the helper along with each task, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
@@ -95,7 +100,8 @@ def extract(
     """Add a column per field, read from ``html`` in one pass. Null html is an empty page.
 
     A field named in ``only_where`` is looked for only in the pages that meet its condition, and is null
-    for the others. A worker holds only a few megabytes of pages, and what it found in them, at a time.
+    for the others. A worker hands on what it has found after each megabyte of pages, however large the
+    session's Arrow batches are.
     """
     found = record(**fields).data_type
     readers, arrow_type = [field.read for field in fields.values()], to_arrow_type(found)
@@ -107,8 +113,13 @@ def extract(
         page = Page(html)
         return tuple([read(page, WHOLE_PAGE) if here else None for read, here in zip(readers, wanted)])
 
+    def in_portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        portion = np.cumsum(np.asarray(pc.binary_length(batch["html"]).fill_null(0))) // PAGE_BYTES_AT_ONCE
+        starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
+        return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(in_portions, batches)):
             choices = batch["_wanted"].to_pylist()
             values = [read_page(html.as_py(), wanted) for html, wanted in zip(batch["html"], choices)]
             columns = batch.select(kept_names).columns + pa.array(values, arrow_type).flatten()

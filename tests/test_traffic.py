@@ -209,3 +209,21 @@ def test_a_players_credits_lie_in_one_task(spark, many_partitions):
     credits = resolution.credit_by_lineup(table(spark, "match_docs", documents), squads)
     placed = rows_of(credits.select("player_id", "candidates", F.spark_partition_id()))
     assert placed == [("p1", 1, placed[0][2])] * 50
+
+
+def test_values_leave_a_worker_early_even_if_batches_are_large(spark, monkeypatch):
+    class Held(str):
+        alive = 0
+
+        def __del__(self):
+            Held.alive -= 1
+
+    def count_held(*_) -> str:
+        Held.alive += 1
+        return Held(Held.alive)
+
+    monkeypatch.setattr(selectors, "spread", lambda pages: pages)
+    pages = spark.range(0, 150, 1, 1).selectExpr("id", "repeat(string(nullif(id % 10, 0)), 100000) AS html")
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        found = selectors.extract(pages, held=selectors.Field(StringType(), count_held)).collect()
+    assert [row.id for row in found] == list(range(150)) and max(int(row.held) for row in found) < 30
