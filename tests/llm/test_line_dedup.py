@@ -132,3 +132,16 @@ def test_grams_taken_several_at_a_time_give_the_plain_signature(spark):
     ]
     entries = line_dedup._entries(signed, range(likeness.blocks), likeness)
     assert_same_rows(entries.select("line", "bucket"), expected)
+
+
+def test_buckets_are_not_filled_anew_for_each_side_of_a_pair(spark, monkeypatch):
+    pair, plans = line_dedup._across_groups, []
+
+    def watched(members):
+        plans.append(plan_of(pair(members)))
+        return pair(members)
+
+    monkeypatch.setattr(line_dedup, "_across_groups", watched)
+    rows = [(1, prose(600, 30)), (2, edited(prose(600, 30), 1, 1))]
+    assert sorted(rows_of(deduplicate_lines(documents(spark, rows)), "doc_id", "text")) == [rows[0], (2, "")]
+    assert plans and not any("Generate" in plan for plan in plans)
