@@ -1,11 +1,14 @@
 """The factorization machine, by held-out accuracy. The insults and groups are made up for the tests."""
 
+import tracemalloc
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from matchlake.llm import jobs, toxicity
+from matchlake.llm.arrays import Ragged
 from tests.llm.corpus import ODD_ROWS, assert_columns_pass, documents, prose
 
 # No sum of weights fits these labels: each word is as often in a toxic pair as in a harmless one.
@@ -65,3 +68,13 @@ def test_held_out_accuracy_on_a_corpus(spark, medium_dir):
     held_out = jobs.toxicity_scores(spark, medium_dir).where("held_out").join(labels, "doc_id").toPandas()
     assert len(held_out) > 50 and (held_out.predicted == held_out.toxic).mean() >= 0.93
     assert held_out.predicted[held_out.toxic == 1].mean() >= 0.6
+
+
+def test_the_search_for_pairs_takes_little_more_memory_than_the_sample():
+    examples = Ragged(np.tile(np.arange(100, dtype=np.int32), 2000), np.arange(0, 200_001, 100))
+    telling, labels, training = np.zeros(100, bool), np.arange(2000) % 2, toxicity.Training(batch_size=32)
+    tracemalloc.start()
+    kept = toxicity._with_paired_terms(telling, examples, labels, np.full(2000, 0.5), training)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert not kept.any() and peak < 1.5 * examples.values.nbytes
