@@ -10,7 +10,7 @@ from matchlake.operators.facts import events
 from matchlake.operators.joins import outside_groups, skew_safe_join, within_groups
 from matchlake.operators.ordering import top_rows
 from matchlake.operators.reshape import union_by_name
-from matchlake.operators.resolution import credit_by_lineup, fielded
+from matchlake.operators.resolution import credit_by_lineup, fielded, match_tasks
 from matchlake.runtime import materialize
 from matchlake.schemas import EVENT_KINDS, SCOPE
 
@@ -91,14 +91,15 @@ def leaderboards(
 def season_totals(matches: DataFrame, players: DataFrame) -> DataFrame:
     """Each player's appearances, events and awards per season. Namesakes are never credited.
 
-    ``matches`` is read several times, and is best given as by ``versions.stored_latest_matches``.
+    ``matches`` is read twice, and is best given as by ``versions.stored_latest_matches``.
     """
-    player = (*SCOPE, "player_id")
+    player, tasks = (*SCOPE, "player_id"), match_tasks(matches, "motm")
+    by_season = tasks.dealt_once("id")
     started = F.array_contains("startings", F.col("player_id")).alias("started")
-    lineups = fielded(matches, "startings")
+    lineups = fielded(by_season, "startings")
     lineups = lineups.select(*player, F.lit(True).alias("appeared"), started)
-    credits = credit_by_lineup(matches, players).select(*player, "kind")
-    awards = matches.select(*SCOPE, F.col("motm").alias("player_id"), F.lit(True).alias("awarded"))
+    credits = credit_by_lineup(matches, players, tasks).select(*player, "kind")
+    awards = by_season.select(*SCOPE, F.col("motm").alias("player_id"), F.lit(True).alias("awarded"))
     return (
         union_by_name([lineups, credits, awards])
         .where(identifies_player(F.col("player_id")))

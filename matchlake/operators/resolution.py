@@ -40,30 +40,40 @@ def audit_surname_credits(documents: DataFrame, players: DataFrame) -> DataFrame
     )
 
 
-def credit_by_lineup(matches: DataFrame, players: DataFrame) -> DataFrame:
+def match_tasks(matches: DataFrame, *keep: str) -> SeasonTasks:
+    """Tasks for whole matches, sized by the entries of their line-ups and event lists."""
+    lists = ("startings", "subs", *EVENT_KINDS)
+    entries = sum(F.zeroifnull(F.array_size(name)) for name in lists)
+    return SeasonTasks(matches.select(*WEEK, "id", *lists, *keep), entries + 1)
+
+
+def credit_by_lineup(matches: DataFrame, players: DataFrame, tasks: SeasonTasks | None = None) -> DataFrame:
     """Each event with the number of ``candidates`` of its surname who played, and the only one.
 
     ``matches`` holds one document per match. Squads are joined by player id and events by match, so
-    the work does not grow with the number of namesakes in a league. Each line-up row carries a 64-bit
-    filter of its match's event names, which drops most uninvolved players before the second shuffle.
-    Both joins keep a league's season together, so that sums per player are mostly made before a shuffle.
+    the work does not grow with the number of namesakes in a league. A match is shuffled once, whole, and
+    the surnames of its players come to its task. There a 64-bit filter of its event names drops most
+    uninvolved players. A caller that reads the matches too shares that shuffle by giving its ``match_tasks``.
     """
 
     def bit(name: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(name))
 
+    tasks = tasks or match_tasks(matches)
+    matches, player, key = tasks.dealt_once("id"), [*SCOPE, "player_id"], ["match_id", "name", TASK]
+    surnames = fielded(matches, TASK).distinct().join(as_lookup(_surnames(players).distinct()), player)
+    surnames = tasks.send(surnames.dropna(subset="name"))
     mentioned = F.aggregate(_event_names(), F.lit(0).cast("bigint"), lambda bits, n: bits.bitwiseOR(bit(n)))
-    lineups = fielded(matches, F.col("id").alias("match_id"), mentioned.alias("mentioned"))
-    tasks, key = SeasonTasks(lineups), ["match_id", "name", TASK]
-    named = tasks.attach(_surnames(players).distinct(), "player_id").dropna(subset="name")
+    lineups = fielded(matches, TASK, F.col("id").alias("match_id"), mentioned.alias("mentioned"))
     candidates = (
-        tasks.deal(named.where(F.col("mentioned").bitwiseAND(bit(F.col("name"))) != 0), "match_id")
+        lineups.join(surnames.hint("shuffle_hash"), [*player, TASK])
+        .where(F.col("mentioned").bitwiseAND(bit(F.col("name"))) != 0)
         .groupBy(*key)
         .agg(F.count("*").cast("int").alias("candidates"), F.min("player_id").alias("player_id"))
     )
     # Spark underrates the size of exploded rows. The hint rules out their broadcast.
     return (
-        tasks.deal(events(matches), "match_id")
+        events(matches, TASK)
         .join(candidates.hint("merge"), key, "left")
         .select(
             *SCOPE,

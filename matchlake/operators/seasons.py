@@ -22,17 +22,19 @@ class SeasonTasks:
 
     A league stays whole in one of them, so that its rows travel side by side and compress well. A league
     that would take more than an eighth of a task is spread over all tasks of its season instead.
+    ``weight`` is the number of rows that one row unfolds into within its task.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, weight: Column | int = 1):
         self.rows = rows
         self._piece = MOST_ROWS_PER_TASK // _PIECES_PER_TASK
         large = F.collect_list(F.when(F.col("count") > self._piece, F.xxhash64(*SCOPE))).alias("large")
-        seasons = rows.groupBy(*SCOPE).count().groupBy("season").agg(F.sum("count").alias("size"), large)
-        seasons = seasons.collect()
+        leagues = rows.groupBy(*SCOPE).agg(F.sum(F.lit(weight)).alias("count"))
+        seasons = leagues.groupBy("season").agg(F.sum("count").alias("size"), large).collect()
         per_core = sum(one.size for one in seasons) / rows.sparkSession.sparkContext.defaultParallelism
         per_task = min(max(per_core, FEWEST_ROWS_PER_TASK), MOST_ROWS_PER_TASK)
         self._counts = {one.season: ceil(one.size / per_task) for one in seasons}
+        self._total = max(sum(self._counts.values()), 1)
         self._large = [league for one in seasons for league in one.large]
 
     def deal(self, rows: DataFrame, key: Column | str) -> DataFrame:
@@ -40,11 +42,17 @@ class SeasonTasks:
 
         Joins and aggregations that have ``TASK`` among their keys need no further shuffle.
         """
-        total = max(sum(self._counts.values()), 1)
-        first = _of_season(dict(zip(self._counts, accumulate(self._counts.values(), initial=0))), 0)
-        lot = F.when(self._is_large(), F.hash(key)).otherwise(F.hash("competition_id"))
-        task = first + F.pmod(lot, _of_season(self._counts, total))
-        return rows.withColumn(TASK, F.zeroifnull(task)).repartitionById(total, F.col(TASK))
+        return self.send(rows.withColumn(TASK, self._task(key)))
+
+    def dealt_once(self, key: Column | str) -> DataFrame:
+        """The rows as ``deal`` gives them, from one shuffle however many steps of a query read them."""
+        # Packed rows cannot be narrowed or filtered for each step, which would give each its own shuffle.
+        packed = self.rows.select(F.array(F.struct("*")).alias("packed"), self._task(key).alias(TASK))
+        return self.send(packed).select(F.inline("packed"), TASK)
+
+    def send(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the ``TASK`` that they name."""
+        return rows.repartitionById(self._total, F.col(TASK))
 
     def attach(self, squads: DataFrame, key: str) -> DataFrame:
         """The rows as ``Lookup.attach`` gives them for the scope and ``key``, lying by season.
@@ -65,6 +73,11 @@ class SeasonTasks:
         rest = rest.repartitionByRange("season", "competition_id", key, F.hash(*rest.columns))
         return self._joined(*sides("left_anti"), key).unionByName(rest)
 
+    def _task(self, key: Column | str) -> Column:
+        first = _of_season(dict(zip(self._counts, accumulate(self._counts.values(), initial=0))), 0)
+        lot = F.when(self._is_large(), F.hash(key)).otherwise(F.hash("competition_id"))
+        return F.zeroifnull(first + F.pmod(lot, _of_season(self._counts, self._total)))
+
     def _joined(self, rows: DataFrame, squads: DataFrame, key: str) -> DataFrame:
         # A row without a key meets nobody, and may go anywhere.
         place = F.when(F.isnull(key), F.hash(*rows.columns)).otherwise(F.hash(key))

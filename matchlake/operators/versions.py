@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.joins import sieve
 from matchlake.runtime import materialize, stored_meanwhile
-from matchlake.schemas import SCOPE
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -32,20 +31,16 @@ def latest_matches(documents: DataFrame) -> DataFrame:
     return latest(documents.where(F.col("id").isNotNull()), ["id"], order)
 
 
-def stored_latest_matches(documents: DataFrame, by_season: bool = True) -> DataFrame:
+def stored_latest_matches(documents: DataFrame) -> DataFrame:
     """``latest_matches`` worked out once, for jobs that read it several times.
 
     The ids alone tell which matches have a single dated crawl, and those need no sort and no aggregation.
-    With ``by_season`` a season's matches lie together, so most sums over them are made before a shuffle.
     """
     named, key = documents.dropna(subset="id"), F.col("id")
     crawls = named.groupBy("id").agg(((F.count("*") == 1) & (F.count("crawled_at") == 1)).alias("single"))
     with stored_meanwhile(crawls.where("NOT single").select("id")) as contested:
         settled = sieve(named, key, contested, "left_anti")
-        matches = settled.unionByName(latest_matches(sieve(named, key, contested)))
-        if by_season:
-            matches = matches.hint("rebalance", *SCOPE).sortWithinPartitions(*SCOPE, "home")
-        return materialize(matches)
+        return materialize(settled.unionByName(latest_matches(sieve(named, key, contested))))
 
 
 def as_first_crawls(documents: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def season_calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_resolved_by_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each goal, assist and card, credited to at most one of the players who were in the match."""
     inputs = Inputs(spark, data_dir)
-    matches = stored_latest_matches(inputs["match_docs"], by_season=False)
+    matches = stored_latest_matches(inputs["match_docs"])
     return resolution.credit_by_lineup(matches, inputs["players"])
 
 

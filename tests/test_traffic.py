@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from matchlake.extraction import selectors
 from matchlake.models import graph
-from matchlake.operators import joins, quality, resolution, versions
+from matchlake.operators import joins, player_totals, quality, resolution, seasons, versions
 from matchlake.plans import layers, loads, matches, upkeep
 from matchlake.schemas import APPEARANCE
 from matchlake.session import defaults, settings
@@ -227,3 +227,15 @@ def test_values_leave_a_worker_early_even_if_batches_are_large(spark, monkeypatc
     with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
         found = selectors.extract(pages, held=selectors.Field(StringType(), count_held)).collect()
     assert [row.id for row in found] == list(range(150)) and max(int(row.held) for row in found) < 30
+
+
+@pytest.mark.parametrize("rows_per_task", [1500, 1_000_000], ids=["spread league", "whole league"])
+def test_season_totals_shuffle_each_match_once(spark, many_partitions, monkeypatch, rows_per_task):
+    monkeypatch.setattr(seasons, "MOST_ROWS_PER_TASK", rows_per_task)
+    fields = {"startings": [f"p{n}" for n in range(22)], "goals": events("Kato@1'", "Lund@2'"), "motm": "p2"}
+    documents = table(spark, "match_docs", [match(f"m{n}", **fields) for n in range(200)])
+    squads = list(map(player, ("p1", "p2", "p3", "absent"), ("Ken Kato", "Al Lund", "Bo Lund", "Jo Kato")))
+    totals = player_totals.season_totals(documents, table(spark, "players", squads * 2))
+    expected = [(7, 2024, f"p{n}", 200, 200, 200 * (n == 1), 0, 0, 0, 200 * (n == 2)) for n in range(22)]
+    assert sorted(rows_of(totals)) == sorted(expected)
+    assert shuffled_rows(totals) < 3 * 200
