@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from matchlake.models.neighbours import nearest_neighbours
 from matchlake.operators.lineups import STARTERS_PER_SIDE
+from matchlake.operators.seasons import SeasonTasks
 from matchlake.runtime import materialize
+from matchlake.schemas import SCOPE
 
 MIN_APPEARANCES = 20
 PROFILE = ("starts", "goals", "assists", "yellow_cards")
@@ -66,17 +68,11 @@ def predict_positions(
         .groupBy("player_id")
         .agg(F.when(F.min("position") == F.max("position"), F.min("position")).alias("label"))
     )
-    slots = (
-        matches.where(F.array_size("startings") == 2 * STARTERS_PER_SIDE)
-        .select(F.posexplode("startings").alias("slot", "player_id"))
-        .groupBy("player_id")
-        .agg(F.avg(F.col("slot") % STARTERS_PER_SIDE).alias("slot"))
-    )
     split = F.when(F.col("label").isNull(), "unlabelled")
     split = split.when(F.right("player_id", F.lit(1)).isin("0", "5"), "test").otherwise("train")
     examples = materialize(
         _rates(careers, min_appearances)
-        .join(slots, "player_id", "left")
+        .join(_slots(matches), "player_id", "left")
         .join(labels, "player_id", "left")
         .withColumn("split", split)
     ).withColumns(
@@ -95,6 +91,19 @@ def predict_positions(
     return examples.select("player_id", "label", "split", predicted.alias("predicted"))
 
 
+def _slots(matches: DataFrame) -> DataFrame:
+    """Each starter's mean ``slot`` in the eleven. Leagues are gathered first, so a task sums few players."""
+    starters = 2 * STARTERS_PER_SIDE
+    complete = matches.where(F.array_size("startings") == starters).select(*SCOPE, "id", "startings")
+    return (
+        SeasonTasks(complete, starters)
+        .deal(complete, "id")
+        .select(F.posexplode("startings").alias("slot", "player_id"))
+        .groupBy("player_id")
+        .agg(F.avg(F.col("slot") % STARTERS_PER_SIDE).alias("slot"))
+    )
+
+
 def _rates(careers: DataFrame, min_appearances: int) -> DataFrame:
     appearances = F.col("appearances")
     rates = ((F.col(name) / appearances).alias(name) for name in PROFILE)

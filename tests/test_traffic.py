@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from matchlake.extraction import selectors
-from matchlake.models import graph
+from matchlake.models import graph, player_profiles
 from matchlake.operators import joins, player_totals, quality, resolution, seasons, versions
 from matchlake.plans import layers, loads, matches, upkeep
 from matchlake.schemas import APPEARANCE
@@ -239,3 +239,11 @@ def test_season_totals_shuffle_each_match_once(spark, many_partitions, monkeypat
     expected = [(7, 2024, f"p{n}", 200, 200, 200 * (n == 1), 0, 0, 0, 200 * (n == 2)) for n in range(22)]
     assert sorted(rows_of(totals)) == sorted(expected)
     assert shuffled_rows(totals) < 3 * 200
+
+
+def test_starting_slots_are_summed_by_league_before_their_shuffle(spark, many_partitions):
+    league = ("id % 100 AS competition_id", "2024 AS season", "string(id) AS id")
+    starters = "transform(sequence(0, 21), slot -> string(id % 100 * 22 + slot)) AS startings"
+    slots = player_profiles._slots(spark.range(0, 800, 1, 8).selectExpr(*league, starters))
+    assert dict(rows_of(slots)) == {str(n): n % 11 for n in range(2200)}
+    assert shuffled_rows(slots) == 800 + 2200
