@@ -34,7 +34,8 @@ class SeasonTasks:
         per_core = sum(one.size for one in seasons) / rows.sparkSession.sparkContext.defaultParallelism
         per_task = min(max(per_core, FEWEST_ROWS_PER_TASK), MOST_ROWS_PER_TASK)
         self._counts = {one.season: ceil(one.size / per_task) for one in seasons}
-        self._total = max(sum(self._counts.values()), 1)
+        # Spark may shuffle a lone partition anew for a join, so there are at least two.
+        self._total = max(sum(self._counts.values()), 2)
         self._large = [league for one in seasons for league in one.large]
 
     def deal(self, rows: DataFrame, key: Column | str) -> DataFrame:
