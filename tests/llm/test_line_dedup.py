@@ -145,3 +145,19 @@ def test_buckets_are_not_filled_anew_for_each_side_of_a_pair(spark, monkeypatch)
     rows = [(1, prose(600, 30)), (2, edited(prose(600, 30), 1, 1))]
     assert sorted(rows_of(deduplicate_lines(documents(spark, rows)), "doc_id", "text")) == [rows[0], (2, "")]
     assert plans and not any("Generate" in plan for plan in plans)
+
+
+def test_few_crowded_buckets_take_one_pass_however_many_the_counting_takes(spark, monkeypatch):
+    spokes, edges = line_dedup._spokes, []
+
+    def counted(*arguments):
+        found = spokes(*arguments)
+        edges.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "_spokes", counted)
+    monkeypatch.setattr(line_dedup, "_ENTRIES_PER_PASS", 1500)
+    rows = [(n, edited(prose(700, 60), n, 1)) for n in range(40)]
+    cleaned = deduplicate_lines(documents(spark, rows)).where("n_removed_lines = 0")
+    assert rows_of(cleaned, "doc_id", "text") == rows[:1]
+    assert len(edges) == 1 and edges[0] >= len({text for _, text in rows}) - 1
