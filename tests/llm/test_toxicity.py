@@ -1,5 +1,6 @@
 """The factorization machine, by held-out accuracy. The insults and groups are made up for the tests."""
 
+import os
 import tracemalloc
 from itertools import product
 
@@ -78,3 +79,16 @@ def test_the_search_for_pairs_takes_little_more_memory_than_the_sample():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert not kept.any() and peak < 1.5 * examples.values.nbytes
+
+
+def test_the_sample_is_fitted_outside_the_calling_process(spark, monkeypatch):
+    machine = toxicity.FactorizationMachine
+
+    def marked_with_its_process(terms, examples, toxic, training):
+        weights, factors = np.zeros(len(terms)), np.zeros((len(terms), training.rank))
+        return machine(terms, np.array([float(os.getpid())]), weights, factors)
+
+    monkeypatch.setattr(toxicity, "_fit", marked_with_its_process)
+    rows = documents(spark, [(n, prose(n, 5), n % 2) for n in range(10)], ", toxic int")
+    [process] = toxicity.train(rows, rows.select("doc_id", "toxic")).bias
+    assert process.is_integer() and process not in (0, os.getpid())
