@@ -1,11 +1,12 @@
 """Fuzzy line de-duplication against comparing all pairs."""
 
 import re
-from itertools import combinations
+from itertools import combinations, permutations
 
 import duckdb
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from matchlake.llm import frames, line_dedup
 from matchlake.llm.line_dedup import Likeness, deduplicate_lines
@@ -161,3 +162,13 @@ def test_few_crowded_buckets_take_one_pass_however_many_the_counting_takes(spark
     cleaned = deduplicate_lines(documents(spark, rows)).where("n_removed_lines = 0")
     assert rows_of(cleaned, "doc_id", "text") == rows[:1]
     assert len(edges) == 1 and edges[0] >= len({text for _, text in rows}) - 1
+
+
+def test_letter_counts_rule_out_unlike_lines_and_never_exceed_the_distance(spark):
+    lines = ["aaaa", "bbbbbb", "ab ba", "é1 一二", "一二三 \U00020000", "12 34"]
+    lines += [edited(prose(1000 + n % 2, 12), n, n % 5) for n in range(20)]
+    pairs = spark.createDataFrame(permutations(lines, 2), "one STRING, two STRING")
+    pairs = pairs.withColumns({f"tally_{name}": line_dedup._tally(pairs[name]) for name in pairs.columns})
+    found = pairs.select("one", "two", line_dedup._fewest_edits(), F.levenshtein("one", "two")).collect()
+    assert all(0 <= low <= distance for *_, low, distance in found)
+    assert {low for one, two, low, _ in found if {one, two} == {"aaaa", "bbbbbb"}} == {6}
