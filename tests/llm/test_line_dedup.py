@@ -167,8 +167,24 @@ def test_few_crowded_buckets_take_one_pass_however_many_the_counting_takes(spark
 def test_letter_counts_rule_out_unlike_lines_and_never_exceed_the_distance(spark):
     lines = ["aaaa", "bbbbbb", "ab ba", "é1 一二", "一二三 \U00020000", "12 34"]
     lines += [edited(prose(1000 + n % 2, 12), n, n % 5) for n in range(20)]
-    pairs = spark.createDataFrame(permutations(lines, 2), "one STRING, two STRING")
-    pairs = pairs.withColumns({f"tally_{name}": line_dedup._tally(pairs[name]) for name in pairs.columns})
-    found = pairs.select("one", "two", line_dedup._fewest_edits(), F.levenshtein("one", "two")).collect()
+    texts = spark.createDataFrame(permutations(lines, 2), "words STRING, other_words STRING")
+    pairs = texts.withColumns(dict(zip(("tally", "other_tally"), map(line_dedup._tally, texts))))
+    found = pairs.select(*texts.columns, line_dedup._fewest_edits(), F.levenshtein(*texts.columns)).collect()
     assert all(0 <= low <= distance for *_, low, distance in found)
     assert {low for one, two, low, _ in found if {one, two} == {"aaaa", "bbbbbb"}} == {6}
+
+
+def test_lines_around_one_passage_are_linked_without_listing_their_pairs(spark, monkeypatch):
+    verified, listed = line_dedup._verified, []
+
+    def counted(pairs, *arguments):
+        listed.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    monkeypatch.setattr(line_dedup, "_CHARACTERS_PER_STRIPE", 6000, raising=False)
+    rows = [(n, f"{prose(800 + n, 4 + n % 12)} {prose(799, 50)} {prose(900 + n, 9)}") for n in range(90)]
+    found = rows_of(deduplicate_lines(documents(spark, rows)), "doc_id", "text", "n_removed_lines")
+    assert_same_rows(found, plain_dedup(rows, Likeness()))
+    assert 0 < sum(removed for *_, removed in found) < len(rows) - 1
+    assert sum(listed) < 10 * len(rows)
